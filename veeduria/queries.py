@@ -17,7 +17,11 @@ from veeduria.plans import alerts as al
 from veeduria.plans import analytics as an
 from veeduria.plans import indicators as ind
 from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, normalize
-from veeduria.sources.exports import EVENTS_TABLE, read_export, typed_exports
+from veeduria.plans import jobs
+from veeduria.session import scratch_dir
+from veeduria.sources import lake
+from veeduria.sources.exports import EVENT_SCHEMA, EVENTS_TABLE, read_export, typed_exports
+from veeduria.streaming import events as ev
 
 BOGOTA = ZoneInfo("America/Bogota")
 
@@ -177,3 +181,92 @@ def supplier_risk_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_shortfall_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     return an.delivery_shortfall_by_supplier(short_delivery_contracts(spark, root))
+
+
+# ---------------------------------------------------------------- more normalisers
+
+SUPPLIERS_TABLE = "proveedores"
+
+
+def normalize_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the registered-supplier export, with the creation year."""
+    return normalize(read_export(spark, root, SUPPLIERS_TABLE), DATASETS["suppliers"], today())
+
+
+def normalize_pae_processes(spark: SparkSession, root: str) -> DataFrame:
+    """The school-meal programme layout applied to the process export (it shares the
+    process export format, less three columns)."""
+    return normalize(read_export(spark, root, "procesos"), DATASETS["pae_processes"], today())
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+def weekly_indicator_run(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots, indicators, stored results and the published serving table for today,
+    in a fresh lake under the cluster's shared folder."""
+    return jobs.weekly_run(spark, root, scratch_dir(spark, "weekly"), today())
+
+
+def rescreen_day(spark: SparkSession, root: str) -> DataFrame:
+    """Re-screens the newest event day against the newest registry snapshots."""
+    lake_root = scratch_dir(spark, "rescreen")
+    jobs.load_snapshots(spark, root, lake_root, today(), jobs.ALERT_REGISTRIES)
+    events = _events(spark, root)
+    return jobs.rescreen_day(spark, events, lake_root, jobs.newest_event_day(events), f"{lake_root}/alerts")
+
+
+def event_day_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the typed copy of the newest event day from the landed events."""
+    events = _events(spark, root)
+    return jobs.rewrite_event_day(spark, events, scratch_dir(spark, "event-days"), jobs.newest_event_day(events))
+
+
+# ---------------------------------------------------------------- streams
+
+def _event_stream(spark, root):
+    return ev.read_event_stream(spark, root, "parquet", pathGlobFilter=f"{EVENTS_TABLE}.parquet")
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the checkpointed ingest stream over the landed events until caught up and
+    returns the typed events it wrote."""
+    base = scratch_dir(spark, "ingest")
+    ev.run_to_end(ev.start_ingest(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/out")
+
+
+def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_dir(spark, "dedup")
+    ev.run_to_end(ev.start_dedup(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out")
+
+
+def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the one-query alert stream until caught up and returns the alerts written."""
+    base = scratch_dir(spark, "alerts")
+    registries = _typed(spark, root, "processes", *REGISTRIES)
+    ev.run_to_end(ev.start_alerts(_event_stream(spark, root), registries, f"{base}/out", f"{base}/checkpoint"))
+    return ev.read_alerts(spark, f"{base}/out")
+
+
+def alerts_with_fresh_registries(spark: SparkSession, root: str) -> DataFrame:
+    """Alert stream whose micro-batches read the newest registry snapshots of a lake."""
+    base = scratch_dir(spark, "fresh-alerts")
+    jobs.load_snapshots(spark, root, f"{base}/lake", today(), jobs.ALERT_REGISTRIES)
+
+    def newest():
+        return lake.latest_snapshots(spark, f"{base}/lake", jobs.ALERT_REGISTRIES)
+
+    ev.run_to_end(ev.start_alerts_with_fresh_registries(_event_stream(spark, root), newest, f"{base}/out",
+                                                        f"{base}/checkpoint"))
+    return spark.read.schema(ev.ALERT_SCHEMA).json(f"{base}/out").select(*al.ALERT_COLUMNS)
+
+
+def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract and 5-minute window totals: what the watermarked stream has emitted
+    once the watermark has passed every window."""
+    return ev.window_totals(_events(spark, root))
+
+
+def late_event_drops(spark: SparkSession, root: str) -> DataFrame:
+    return ev.late_events(_events(spark, root))
