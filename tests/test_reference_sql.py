@@ -52,3 +52,21 @@ def test_matches_reference(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same(job(spark, root), root, ref.statement(sql, q.today()))
+
+
+JOBS = {
+    "weekly_indicator_run": (q.weekly_indicator_run, ref.INDICATOR_REPORT),
+    "rescreen_day": (q.rescreen_day, ref.NEWEST_DAY_ALERTS),
+    "event_day_rewrite": (q.event_day_rewrite, ref.NEWEST_DAY_EVENTS),
+    "stream_ingest": (q.stream_ingest, ref.RAW_EVENTS),
+    "stream_dedup_events": (q.stream_dedup_events, ref.FIRST_EVENT_PER_CONTRACT),
+    "stream_alerts": (q.stream_alerts, ref.ALERT_FEED),
+    "alerts_with_fresh_registries": (q.alerts_with_fresh_registries, ref.ALERT_FEED),
+    "stream_window_totals": (q.stream_window_totals, ref.WINDOW_TOTALS),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference(spark, small_dir, name):
+    job, sql = JOBS[name]
+    assert_same(job(spark, small_dir), small_dir, ref.statement(sql, q.today()))

@@ -347,3 +347,26 @@ WHERE monto_total_adjudicado > 0 GROUP BY 1""")
 def statement(sql: str, as_of: dt.date) -> str:
     """The statement with its run date filled in."""
     return sql.replace("{as_of}", as_of.isoformat())
+
+# ---------------------------------------------------------------- streams and jobs
+
+RAW_EVENTS = """
+SELECT event_date, event_time, id_no_contrato, id_nit_entidad, id_nit_proveedor, id_nit_empresa, id_portafolio,
+       nombre_proveedor, nombre_responsable_fiscal, monto_contrato FROM eventos_contrato"""
+
+NEWEST_DAY_EVENTS = RAW_EVENTS + "\nWHERE event_date = (SELECT max(event_date) FROM eventos_contrato)"
+
+FIRST_EVENT_PER_CONTRACT = _with(EVENTS_BODY + """
+SELECT event_date, event_time, id_no_contrato, id_nit_entidad, id_nit_proveedor, id_nit_empresa, id_portafolio,
+       nombre_proveedor, nombre_responsable_fiscal, monto_contrato, hora AS hora_evento FROM E""")
+
+NEWEST_DAY_ALERTS = _with(EVENTS_BODY.replace(
+    "FROM eventos_contrato)", "FROM eventos_contrato WHERE event_date = (SELECT max(event_date) FROM eventos_contrato))", 1)
+    + "\nSELECT * FROM ALERTS")
+
+WINDOW_TOTALS = _with(EVENTS_BODY + """
+SELECT id_no_contrato,
+       struct_pack(start := time_bucket(INTERVAL 5 MINUTE, hora),
+                   "end" := time_bucket(INTERVAL 5 MINUTE, hora) + INTERVAL 5 MINUTE) AS "window",
+       count(*) AS eventos, CAST(sum(monto_contrato) AS DECIMAL(38,3)) AS monto_total, max(hora) AS ultima_hora
+FROM EV WHERE hora IS NOT NULL GROUP BY id_no_contrato, time_bucket(INTERVAL 5 MINUTE, hora)""")

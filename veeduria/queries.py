@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veeduria.plans import alerts as al
+from veeduria.plans import audits
 from veeduria.plans import analytics as an
 from veeduria.plans import indicators as ind
 from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, normalize
@@ -270,3 +271,11 @@ def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_drops(spark: SparkSession, root: str) -> DataFrame:
     return ev.late_events(_events(spark, root))
+
+
+# ---------------------------------------------------------------- audits
+
+def parse_failures_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Unparseable raw values per dataset and typed column, over the ten exports."""
+    raw = {name: (table, read_export(spark, root, table)) for name, table in EXPORT_TABLES.items()}
+    return audits.parse_failures_report(raw)
