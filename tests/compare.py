@@ -46,6 +46,7 @@ def duck(folder: str, sql: str):
 
 def assert_same(spark_df, folder: str, sql: str):
     cols, expected = duck(folder, sql)
+    assert sorted(spark_df.columns) == sorted(cols), f"columns {spark_df.columns} != {cols}"
     got_df = spark_df.select(*cols)
     got = got_df.collect()
     a, b = normalise(got), normalise(expected)

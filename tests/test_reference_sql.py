@@ -70,3 +70,25 @@ JOBS = {
 def test_job_matches_reference(spark, small_dir, name):
     job, sql = JOBS[name]
     assert_same(job(spark, small_dir), small_dir, ref.statement(sql, q.today()))
+
+
+NORMALIZERS = {
+    "processes": (q.normalize_processes, ref.NORMALIZED_PROCESSES),
+    "offers": (q.normalize_offers, ref.NORMALIZED_OFFERS),
+    "cancelled_contracts": (q.normalize_cancelled_contracts, ref.NORMALIZED_CANCELLED_CONTRACTS),
+    "companies": (q.normalize_companies, ref.NORMALIZED_COMPANIES),
+    "pep": (q.normalize_pep, ref.NORMALIZED_PEP),
+    "sensitive_posts": (q.normalize_sensitive_posts, ref.NORMALIZED_SENSITIVE_POSTS),
+    "fines": (q.normalize_fines, ref.NORMALIZED_FINES),
+    "unfinished_works": (q.normalize_unfinished_works, ref.NORMALIZED_UNFINISHED_WORKS),
+    "fiscal_liability": (q.normalize_fiscal_liability, ref.NORMALIZED_FISCAL_LIABILITY),
+    "deliveries": (q.normalize_deliveries, ref.NORMALIZED_DELIVERIES),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NORMALIZERS))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_normalizer_matches_reference(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    job, sql = NORMALIZERS[name]
+    assert_same(job(spark, root), root, ref.statement(sql, q.today()))

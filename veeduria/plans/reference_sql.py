@@ -370,3 +370,206 @@ SELECT id_no_contrato,
                    "end" := time_bucket(INTERVAL 5 MINUTE, hora) + INTERVAL 5 MINUTE) AS "window",
        count(*) AS eventos, CAST(sum(monto_contrato) AS DECIMAL(38,3)) AS monto_total, max(hora) AS ultima_hora
 FROM EV WHERE hora IS NOT NULL GROUP BY id_no_contrato, time_bucket(INTERVAL 5 MINUTE, hora)""")
+
+# ---------------------------------------------------------------- normalisers
+
+_DIGITS_TIME = "[0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+
+
+def _shape(x, pattern, value):
+    return f"(CASE WHEN regexp_full_match({_t(x)}, '{pattern}') THEN {value} END)"
+
+
+def _dec(x, p, s):
+    return f"(CASE WHEN regexp_full_match({_t(x)}, {_PLAIN}) THEN TRY_CAST({_t(x)} AS DECIMAL({p},{s})) END)"
+
+
+def _grouped(x):
+    return _money(f"replace({x}, ',', '')")
+
+
+def _int(x):
+    return _shape(x, "[+-]?[0-9]+", f"TRY_CAST({_t(x)} AS INTEGER)")
+
+
+def _code(x):
+    return (f"(CASE WHEN regexp_full_match({_t(x)}, {_PLAIN}) THEN "
+            f"CAST(TRY_CAST(trunc(TRY_CAST({_t(x)} AS DECIMAL(38,10))) AS INTEGER) AS VARCHAR) END)")
+
+
+def _iso_only(x):
+    return _iso(x)
+
+
+def _ymd8(x):
+    d = _shape(x, "[0-9]{8}", f"TRY_CAST(try_strptime({_t(x)}, '%Y%m%d') AS DATE)")
+    return f"(CASE WHEN year({d}) >= 1959 THEN {d} END)"
+
+
+def _ts(x, pattern, fmt):
+    return _shape(x, pattern, f"try_strptime({_t(x)}, '{fmt}')")
+
+
+def _fraction_ts(x, sep, digits):
+    pattern = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{sep}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,{digits}}})?"
+    base = f"try_strptime(substr({_t(x)}, 1, 19), '%Y-%m-%d{sep}%H:%M:%S')"
+    micros = (f"coalesce(TRY_CAST(rpad(substr(regexp_extract({_t(x)}, '[.]([0-9]+)$', 1), 1, 6), 6, '0') AS BIGINT), 0)")
+    return _shape(x, pattern, f"{base} + to_microseconds({micros})")
+
+
+def _mdy24(x):
+    return _ts(x, f"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} {_DIGITS_TIME}", "%m/%d/%Y %H:%M:%S")
+
+
+def _mdy12(x):
+    return _ts(x, f"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} {_DIGITS_TIME} (AM|PM)", "%m/%d/%Y %I:%M:%S %p")
+
+
+def _dmy24(x):
+    return _ts(x, f"[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} {_DIGITS_TIME}", "%d/%m/%Y %H:%M:%S")
+
+
+def _url(x):
+    return f"(CASE WHEN {x} IS NULL THEN NULL ELSE trim('{{' || coalesce({x}.url, 'null') || '}}', ' ') END)"
+
+
+def _scrub(x):
+    return f"regexp_replace({_t(x)}, '[A-Za-z_/.,*\t ' || chr(65533) || '-]', '', 'g')"
+
+
+def _select(table: str, cols: list[tuple[str, str]], where: str = "") -> str:
+    body = ",\n       ".join(f"{expr} AS {name}" for name, expr in cols)
+    return f"SELECT {body},\n       DATE '{{as_of}}' AS fecha_corte_datos\nFROM {table}{where}"
+
+
+NORMALIZED_PROCESSES = _select("procesos", [
+    ("nombre_entidad", _t("entidad")), ("id_nit_entidad", _t("nit_entidad")),
+    ("nombre_depto_entidad", _t("departamento_entidad")), ("nombre_ciudad_entidad", _t("ciudad_entidad")),
+    ("tipo_orden_territorial_entidad", _t("ordenentidad")), ("id_proceso", _t("id_del_proceso")),
+    ("id_referencia", _t("referencia_del_proceso")), ("id_portafolio", _t("id_del_portafolio")),
+    ("nombre_contrato", _t("nombre_del_procedimiento")), ("desc_contrato", _t("descripci_n_del_procedimiento")),
+    ("tipo_fase", _t("fase")), ("fecha_publicacion", _mdy("fecha_de_publicacion_del")),
+    ("fecha_actualizacion", _mdy("fecha_de_ultima_publicaci")), ("monto_precio_base", _money("precio_base")),
+    ("tipo_contratacion", _t("modalidad_de_contratacion")), ("cantidad_duracion", _t("duracion")),
+    ("tipo_duracion", _t("unidad_de_duracion")), ("cantidad_prov_invitados", _t("proveedores_invitados")),
+    ("cantidad_resp_proced", _t("respuestas_al_procedimiento")),
+    ("tipo_estado_proced", _t("estado_del_procedimiento")), ("tipo_respuesta_adjudicado", _t("adjudicado")),
+    ("id_adjudicado", _t("id_adjudicacion")), ("id_proveedor_secop", _t("codigoproveedor")),
+    ("fecha_adjudicacion", _mdy("fecha_adjudicacion")),
+    ("monto_total_adjudicado", _money("valor_total_adjudicacion")),
+    ("nombre_usuario_adjor", _t("nombre_del_adjudicador")), ("nombre_proveedor", _name("nombre_del_proveedor")),
+    ("id_nit_proveedor", _t("nit_del_proveedor_adjudicado")),
+    ("id_codigo_categoria", _t("codigo_principal_de_categoria")),
+    ("tipo_estado_apertura", _t("estado_de_apertura_del_proceso")), ("tipo_contrato", _t("tipo_de_contrato")),
+    ("desc_url_proceso", _url("urlproceso")), ("id_entidad", _t("codigo_entidad")),
+    ("tipo_estado_resumen", _t("estadoresumen")),
+])
+
+NORMALIZED_OFFERS = _select("ofertas", [
+    ("fecha_registro_oferta", _dmy("fecha_de_registro")), ("desc_oferta", _t("referencia_de_la_oferta")),
+    ("id_oferta", _t("identificador_de_la_oferta")), ("monto_oferta", _money("valor_de_la_oferta")),
+    ("nombre_entidad", _t("entidad_compradora")), ("id_nit_entidad", _t("nit_entidad_compradora")),
+    ("desc_moneda_monto", _t("moneda")), ("desc_contrato", _t("descripcion_del_procedimiento")),
+    ("id_proceso_compra", _t("id_del_proceso_de_compra")), ("tipo_contratacion", _t("modalidad")),
+    ("tipo_invitacion_directa", _t("invitacion_directa")), ("nombre_proveedor", _name("nombre_proveedor")),
+    ("id_nit_proveedor", _t("nit_del_proveedor")), ("id_entidad", _t("codigo_entidad")),
+    ("id_proveedor_secop", _t("codigo_proveedor")),
+])
+
+NORMALIZED_CANCELLED_CONTRACTS = _select("contratos_cancelados", [
+    ("id_contrato", _t("id_contrato")), ("nombre_entidad", _t("nombre_entidad")),
+    ("id_nit_entidad", _t("nit_entidad")), ("nombre_depto_entidad", _t("departamento")),
+    ("nombre_ciudad_datos", _t("ciudad")), ("id_proceso_compra", _t("proceso_de_compra")),
+    ("id_ref_contrato", _t("referencia_del_contrato")), ("tipo_estado_contrato", _t("estado_contrato")),
+    ("tipo_contrato", _t("tipo_de_contrato")), ("tipo_modalidad_contrato", _t("modalidad_de_contratacion")),
+    ("fecha_firma", _dmy("fecha_de_firma")), ("fecha_inicio_contrato", _dmy("fecha_de_inicio_del_contrato")),
+    ("id_proveedor", _t("documento_proveedor")), ("nombre_proveedor", _name("proveedor_adjudicado")),
+    ("monto_contrato", _money("valor_del_contrato")), ("monto_pagado", _money("valor_pagado")),
+    ("monto_facturado", _money("valor_facturado")),
+    ("nombre_representante_legal", _name("nombre_representante_legal")),
+    ("id_nit_rep_legal", _t("identificaci_n_representante")), ("desc_url_proceso", _url("urlproceso")),
+    ("fecha_modificacion", f"coalesce({_dmy24('fechamodificacion')}, {_fraction_ts('fechamodificacion', 'T', 9)})"),
+])
+
+NORMALIZED_COMPANIES = _select("camara_comercio", [
+    ("id_camara", _t("codigo_camara")), ("nombre_camara", _name("camara_comercio")),
+    ("id_matricula_mercantil", _t("matricula")), ("nombre_razon_social", _name("razon_social")),
+    ("nombre_primer_apellido", _name("primer_apellido")), ("nombre_segundo_apellido", _name("segundo_apellido")),
+    ("nombre_primero", _name("primer_nombre")), ("tipo_identificacion", _t("clase_identificacion")),
+    ("id_empresa", _t("numero_identificacion")), ("id_nit_empresa", _t("nit")),
+    ("id_digito_verificacion", _t("digito_verificacion")), ("id_ciiu_principal", _t("cod_ciiu_act_econ_pri")),
+    ("fecha_matricula", _ymd8("fecha_matricula")), ("fecha_ultima_renovacion", _ymd8("fecha_renovacion")),
+    ("fecha_anio_renovado", _t("ultimo_ano_renovado")), ("fecha_cancelacion", _ymd8("fecha_cancelacion")),
+    ("tipo_organizacion", _t("organizacion_juridica")), ("tipo_estado_matricula", _t("estado_matricula")),
+    ("tipo_identificacion_rep_leg", _t("clase_identificacion_rl")),
+    ("id_nit_rep_leg", _t("num_identificacion_representante_legal")),
+    ("nombre_rep_leg", _name("representante_legal")),
+    ("fecha_acutalizacion", _ts("fecha_actualizacion", f"[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}",
+                                "%Y/%m/%d %H:%M:%S")),
+])
+
+NORMALIZED_PEP = _select("pep_registro", [
+    ("id_nit_pep", _t("numero_documento")), ("nombre_pep", _name("nombre_pep")),
+    ("nombre_cargo_pep", _t("denominacion_cargo")), ("nombre_entidad", _t("nombre_entidad")),
+    ("fecha_vinculacion", f"coalesce({_mdy24('fecha_vinculacion')}, {_mdy12('fecha_vinculacion')})"),
+    ("fecha_desvinculacion", f"coalesce({_mdy24('fecha_desvinculacion')}, {_mdy12('fecha_desvinculacion')})"),
+    ("desc_url_hoja_vida_pep", _t("enlace_hoja_vida_sigep")),
+])
+
+NORMALIZED_SENSITIVE_POSTS = _select("puestos_sensibles", [
+    ("tipo_identificacion", _t("tipo_dcto")), ("id_nit_identificacion", _t("identificacion_funcionario")),
+    ("nombre_empleado", _name("nombre_completo")), ("desc_sexo_empleado", _t("sexo")),
+    ("nombre_nacionalidad_empleado", _t("nacionalidad")), ("nombre_mcpio_empleado", _t("municipio_nacimiento")),
+    ("numero_meses_exp_pub", _t("meses_experiencia_publico")),
+    ("numero_meses_exp_priv", _t("meses_experiencia_privado")),
+    ("tipo_nivel_educativo", _t("nivel_academico")), ("id_entidad", _t("cod_institucion")),
+    ("nombre_entidad", _t("nombre_institucion")), ("tipo_orden_territorial_entidad", _t("orden")),
+    ("tipo_nivel_jerarquico", _t("nivel_jerarquico_empleo")),
+    ("tipo_nombramiento", f"coalesce({_t('tipo_nombramiento')}, 'NO DEFINIDO')"),
+    ("nombre_cargo", _t("denominacion_empleo_actual")), ("monto_asignacion_salarial", _grouped("asig_basica")),
+    ("fecha_vinculacion", _mdy24("fecha_vinculacion")),
+])
+
+NORMALIZED_FINES = _select("multas", [
+    ("numero_registro", _t("_c0")), ("id_proceso", _t("id_proceso")), ("id_referencia", _t("referencia_proceso")),
+    ("id_contrato", _t("id_contrato")), ("id_entidad", _t("codigo_entidad_creadora")),
+    ("nombre_entidad", _name("nombre_entidad_creadora")),
+    ("id_contratista", _t("codigo_proveedor_objeto_de_la_multa")),
+    ("nombre_contratista_sancionado", _name("nombre_proveedor_objeto_de_la_multa")),
+    ("monto_sancion", _money("valor")), ("monto_sancion_pagado", _money("valor_pagado")),
+    ("fecha_registro_sanacion", _mdy24("fecha_evento")), ("tipo_aplica_garantia", _t("aplico_garantias")),
+    ("codigo_acto", _t("numero_de_acto")), ("tipo_sancion", _t("tipo_de_sancion")), ("tipo_estado", _t("estado")),
+])
+
+NORMALIZED_UNFINISHED_WORKS = _select("obras_inconclusas", [
+    ("id_entidad", _t("cod_entidad")), ("id_obra", _t("cod_obra")), ("id_consecutivo", _t("consecutivo")),
+    ("id_acta", _t("numero_acta_2011")), ("fecha_acta", _iso_only("fecha_2011")),
+    ("id_nit_entidad", _scrub("entidad_2010")), ("id_proceso", _t("numero_proceso_2010")),
+    ("tipo_obra_inconclusa", _t("tipo_2010")), ("tipo_estado_contrato", _t("estado_2010")),
+    ("monto_asegurado", _money("valor_asegurado_2009")), ("nombre_rol", _t("rol_2006")),
+    ("id_rol", _t("identificacion_2006")), ("nombre_rol_1", _t("nombre_2006")),
+    ("id_departamento", _code("cod_departamento_2004")), ("id_ciudad", _code("cod_ciudad_2004")),
+    ("monto_contrato", _money("valor_contrato_2002")), ("numero_dias_plazo", _int("plazo_en_dias_2002")),
+    ("desc_obra_inconclusa", _t("descripcion_2007")), ("numero_area_predio", _dec("area_predio_2000", 10, 5)),
+    ("por_ultimo_avance", _dec("ultimo_avance_2000", 7, 4)),
+    ("numero_latitud_inicial", _dec("latitudinicial_2000", 10, 5)),
+    ("numero_longitud_inicial", _dec("longitudinicial_2000", 10, 5)),
+    ("fecha_modificacion", _iso_only("fecha_inicio_2002")), ("id_nit_entidad_1", _scrub("nit_2001")),
+])
+
+NORMALIZED_FISCAL_LIABILITY = _select("responsables_fiscales", [
+    ("nombre_responsable_fiscal", "responsable_fiscal"), ("id_responsable_fiscal", "tipo_y_num_docuemento"),
+    ("nombre_entidad_afectada", "entidad_afectada"), ("tipo_respons_responsable_fiscal", "tr"),
+    ("cant_registros_responsable_fiscal", _int("r")), ("desc_apertura_sancion_colusion", "ente_que_reporta"),
+    ("nombre_depto_entidad", "departamento"), ("nombre_mcpio_entidad", "municipio"),
+], where=" WHERE r IS NULL")
+
+_REAL = _fraction_ts("fechadeentregareal", " ", 7)
+NORMALIZED_DELIVERIES = _select("entregas", [
+    ("id_contrato", _t("identificadorcontrato")), ("nombre_plan", _t("nombreplan")),
+    ("tipo_ejecucion", _t("tipoejecucion")), ("porc_avance_esper", _dec("porcentajedeavanceesperado", 7, 4)),
+    ("fecha_entrega_real", f"(CASE WHEN year({_REAL}) NOT IN (18, 202, 218, 219, 221) THEN {_REAL} END)"),
+    ("fecha_entrega_esperada", _fraction_ts("fechadeentregaesperada", " ", 7)),
+    ("cant_recibir", _t("cantidadporrecibir")), ("cant_recibida", _t("cantidadrecibida")),
+    ("fecha_creacion", _fraction_ts("fechacreacion", " ", 7)), ("id_nit_entidad", _t("nit_entidad")),
+])
