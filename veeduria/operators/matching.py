@@ -49,23 +49,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The check runs one small job over the key set; at most ``max_rows + 1`` rows are
     counted, so the cost is bounded even when the set is large.
     """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return bounded_broadcasts({"k": df}, max_rows)["k"]
 
 
-def semi_join(df: DataFrame, column: str, keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``keys`` (a one-column ``key`` frame)."""
-    k = bounded_broadcast(keys, max_rows)
-    return df.join(k, df[column] == k["key"], "left_semi")
+def bounded_broadcasts(frames: dict, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+    """:func:`bounded_broadcast` for several key sets, checked together in one job."""
+    static = {k: v for k, v in frames.items() if not v.isStreaming}
+    if not static:
+        return dict(frames)
+    sizes = None
+    for i, (name, df) in enumerate(static.items()):
+        part = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        sizes = part if sizes is None else sizes.unionByName(part)
+    counts = {row["i"]: row["n"] for row in sizes.collect()}
+    out = dict(frames)
+    for i, name in enumerate(static):
+        if counts[i] <= max_rows:
+            out[name] = F.broadcast(static[name])
+    return out
 
 
-def flag(df: DataFrame, column: str, keys: DataFrame, flag_name: str,
-         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def semi_join(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys`` (a one-column ``key`` frame,
+    already sized with :func:`bounded_broadcasts`)."""
+    return df.join(keys, df[column] == keys["key"], "left_semi")
+
+
+def flag(df: DataFrame, column: str, keys: DataFrame, flag_name: str) -> DataFrame:
     """Adds boolean ``flag_name``: true when ``column`` is among ``keys``; every row kept."""
-    k = bounded_broadcast(keys, max_rows).select(F.col("key").alias(f"_{flag_name}_key"),
-                                                  F.lit(True).alias(f"_{flag_name}_hit"))
+    k = keys.select(F.col("key").alias(f"_{flag_name}_key"), F.lit(True).alias(f"_{flag_name}_hit"))
     out = df.join(k, df[column] == k[f"_{flag_name}_key"], "left")
     return (out.withColumn(flag_name, F.coalesce(F.col(f"_{flag_name}_hit"), F.lit(False)))
                .drop(f"_{flag_name}_key", f"_{flag_name}_hit"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veeduria.functions.cleaning import event_time, is_supplier_sentinel
-from veeduria.operators.matching import DEFAULT_BROADCAST_ROWS, asc, bounded_broadcast, desc, flag, keep_first
+from veeduria.operators.matching import DEFAULT_BROADCAST_ROWS, asc, bounded_broadcasts, desc, flag, keep_first
 from veeduria.plans import indicators as ind
 
 EVENT_COLUMNS = [
@@ -70,8 +70,9 @@ def repeat_pairs(processes: DataFrame, history: int = REPEAT_AWARD_HISTORY) -> D
             .select(F.col("id_nit_entidad").alias("_pair_buyer"), F.col("id_nit_proveedor").alias("_pair_supplier")))
 
 
-def registry_keys(t: dict, rules=None) -> dict:
-    """Key set of every rule, from typed tables keyed by dataset name."""
+def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+    """Key set of every rule, from typed tables keyed by dataset name; each is broadcast
+    when proven small, all sizes checked in one job."""
     rules = list(RULES) if rules is None else rules
     build = {
         "repeat_awards": lambda: repeat_pairs(t["processes"]),
@@ -83,21 +84,21 @@ def registry_keys(t: dict, rules=None) -> dict:
         "unfinished_works": lambda: ind.unfinished_work_names(t["unfinished_works"]),
         "fiscal_liability": lambda: ind.fiscal_names(t["fiscal_liability"]),
     }
-    return {r: build[r]() for r in rules}
+    return bounded_broadcasts({r: build[r]() for r in rules}, max_rows)
 
 
-def flag_events(events: DataFrame, keys: dict, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flag_events(events: DataFrame, keys: dict) -> DataFrame:
     """Adds one boolean column ``hit_<rule>`` per rule in ``keys``."""
     out = events
     for rule, key_df in keys.items():
         if rule == "repeat_awards":
-            pairs = bounded_broadcast(key_df, max_rows).withColumn("_pair_hit", F.lit(True))
+            pairs = key_df.withColumn("_pair_hit", F.lit(True))
             out = (out.join(pairs, (out["id_nit_entidad"] == pairs["_pair_buyer"])
                             & (out["id_nit_proveedor"] == pairs["_pair_supplier"]), "left")
                    .withColumn("hit_repeat_awards", F.coalesce(F.col("_pair_hit"), F.lit(False)))
                    .drop("_pair_buyer", "_pair_supplier", "_pair_hit"))
         else:
-            out = flag(out, RULES[rule][1], key_df, f"hit_{rule}", max_rows)
+            out = flag(out, RULES[rule][1], key_df, f"hit_{rule}")
     return out
 
 
@@ -130,7 +131,7 @@ def screen(events: DataFrame, t: dict, rules=None, deduplicate: bool = True,
     """
     rules = list(RULES) if rules is None else list(rules)
     e = dedup_events(events) if deduplicate else events
-    return alert_rows(flag_events(e, registry_keys(t, rules), max_rows), rules)
+    return alert_rows(flag_events(e, registry_keys(t, rules, max_rows)), rules)
 
 
 def alert_feed(events: DataFrame, t: dict) -> DataFrame:

@@ -113,17 +113,18 @@ LISTS = ("inactivo", "pep", "puesto_sensible", "rep_cancelado", "multado", "obra
 def supplier_risk_profile(t: dict) -> DataFrame:
     """Each awarded supplier with its awards, base amount and the watchlists it is on."""
     rows = ind.awarded(t["processes"])
+    keys = ind.watchlist_keys(t)
     checks = [
-        ("inactivo", "id_nit_proveedor", ind.cancelled_company_ids(t["companies"])),
-        ("pep", "id_nit_proveedor", ind.key_set(t["pep"], "id_nit_pep")),
-        ("puesto_sensible", "id_nit_proveedor", ind.key_set(t["sensitive_posts"], "id_nit_identificacion")),
-        ("rep_cancelado", "id_nit_proveedor", ind.legal_rep_ids(t["cancelled_contracts"])),
-        ("multado", "nombre_proveedor", ind.sanctioned_names(t["fines"])),
-        ("obra_inconclusa", "nombre_proveedor", ind.unfinished_work_names(t["unfinished_works"])),
-        ("resp_fiscal", "nombre_proveedor", ind.fiscal_names(t["fiscal_liability"])),
+        ("inactivo", "id_nit_proveedor", "inactive_suppliers"),
+        ("pep", "id_nit_proveedor", "pep_suppliers"),
+        ("puesto_sensible", "id_nit_proveedor", "sensitive_posts"),
+        ("rep_cancelado", "id_nit_proveedor", "cancelled_contractors"),
+        ("multado", "nombre_proveedor", "fined_suppliers"),
+        ("obra_inconclusa", "nombre_proveedor", "unfinished_works"),
+        ("resp_fiscal", "nombre_proveedor", "fiscal_liability"),
     ]
-    for name, column, keys in checks:
-        rows = flag(rows, column, keys, name)
+    for name, column, indicator_name in checks:
+        rows = flag(rows, column, keys[indicator_name], name)
     prof = rows.groupBy("id_nit_proveedor").agg(
         F.count(F.lit(1)).alias("procesos"),
         F.sum("monto_precio_base").cast("decimal(38,3)").alias("monto_precio_base_total"),

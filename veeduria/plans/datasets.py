@@ -601,14 +601,18 @@ def rule_type(rule: str) -> str:
     return "string" if rule == "tax_id" else RULE_TYPES[rule]
 
 
-def normalize(df: DataFrame, dataset: str | Dataset, as_of: dt.date) -> DataFrame:
+def normalize(df: DataFrame, dataset: str | Dataset, as_of: dt.date, columns=None) -> DataFrame:
     """Type one raw export: one projection of the column map, stamped ``fecha_corte_datos``.
 
     One output row per input row (repeats kept), except that the fiscal registry keeps
-    only rows whose record-count column is NULL.
+    only rows whose record-count column is NULL. ``columns`` limits the output to those
+    typed columns (jobs that read a few columns keep their plans small).
     """
     ds = DATASETS[dataset] if isinstance(dataset, str) else dataset
     fields = resolved_fields(ds, df)
+    if columns is not None:
+        wanted = set(columns) | {d[3] for d in ds.derived if d[0] in columns}
+        fields = [(f, src) for f, src in fields if f.out in wanted]
     if ds.keep_if_null is not None:
         available = _resolve(df)
         src = available.get(key_form(ds.keep_if_null))

@@ -35,7 +35,16 @@ from veeduria.functions.cleaning import (
     parse_decimal,
     serial_from,
 )
-from veeduria.operators.matching import asc, desc, keep_first, key_set, multiplicity, semi_join
+from veeduria.operators.matching import (
+    DEFAULT_BROADCAST_ROWS,
+    asc,
+    bounded_broadcasts,
+    desc,
+    keep_first,
+    key_set,
+    multiplicity,
+    semi_join,
+)
 
 OTHERS = "otros indicadores"
 NON_COMPLIANCE = "indicadores incumplimiento"
@@ -243,31 +252,51 @@ def fiscal_names(fiscal_liability: DataFrame) -> DataFrame:
     return key_set(fiscal_liability, "nombre_responsable_fiscal")
 
 
-def inactive_supplier_rows(processes: DataFrame, companies: DataFrame) -> DataFrame:
+# indicator -> (registry dataset, key set builder). The PEP and sensitive-post lists
+# keep how often each id is listed, because those indicators count every listing.
+WATCHLISTS = {
+    "inactive_suppliers": ("companies", cancelled_company_ids),
+    "pep_suppliers": ("pep", lambda d: multiplicity(d, "id_nit_pep")),
+    "sensitive_posts": ("sensitive_posts", lambda d: multiplicity(d, "id_nit_identificacion")),
+    "cancelled_contractors": ("cancelled_contracts", legal_rep_ids),
+    "fined_suppliers": ("fines", sanctioned_names),
+    "unfinished_works": ("unfinished_works", unfinished_work_names),
+    "fiscal_liability": ("fiscal_liability", fiscal_names),
+}
+
+
+def watchlist_keys(t: dict, names=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+    """Key sets of the watchlist indicators whose registry is in ``t``, each broadcast
+    when proven small; all sizes are checked in one job."""
+    frames = {n: build(t[ds]) for n, (ds, build) in WATCHLISTS.items()
+              if ds in t and (names is None or n in names)}
+    return bounded_broadcasts(frames, max_rows)
+
+
+def inactive_supplier_rows(processes: DataFrame, company_ids: DataFrame) -> DataFrame:
     """Processes awarded to a cancelled company, one row per supplier."""
-    hits = semi_join(process_facts(processes), "id_nit_proveedor", cancelled_company_ids(companies))
+    hits = semi_join(process_facts(processes), "id_nit_proveedor", company_ids)
     return keep_first(hits, ["id_nit_proveedor"], process_order())
 
 
-def inactive_suppliers(processes: DataFrame, companies: DataFrame, as_of: dt.date) -> DataFrame:
-    rows = inactive_supplier_rows(processes, companies)
+def inactive_suppliers(processes: DataFrame, company_ids: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = inactive_supplier_rows(processes, company_ids)
     measures = rows.agg(F.count(F.lit(1)).alias("i"), F.count("id_proceso").alias("c"),
                         F.sum("monto_precio_base").alias("m"))
     return _summary(measures, _row_count(processes), "inactive_suppliers", as_of)
 
 
-def _listed_pairs(facts: DataFrame, column: str, registry: DataFrame, registry_column: str) -> DataFrame:
+def _listed_pairs(facts: DataFrame, column: str, listings: DataFrame) -> DataFrame:
     """Fact rows matched to a registry, with how often the registry lists the key."""
-    counts = multiplicity(registry, registry_column)
-    return facts.join(counts, facts[column] == counts["key"], "inner").drop("key")
+    return facts.join(listings, facts[column] == listings["key"], "inner").drop("key")
 
 
-def pep_pairs(processes: DataFrame, pep: DataFrame) -> DataFrame:
-    return _listed_pairs(dedup_processes(processes), "id_nit_proveedor", pep, "id_nit_pep")
+def pep_pairs(processes: DataFrame, pep_listings: DataFrame) -> DataFrame:
+    return _listed_pairs(dedup_processes(processes), "id_nit_proveedor", pep_listings)
 
 
-def sensitive_post_pairs(processes: DataFrame, sensitive_posts: DataFrame) -> DataFrame:
-    return _listed_pairs(process_facts(processes), "id_nit_proveedor", sensitive_posts, "id_nit_identificacion")
+def sensitive_post_pairs(processes: DataFrame, post_listings: DataFrame) -> DataFrame:
+    return _listed_pairs(process_facts(processes), "id_nit_proveedor", post_listings)
 
 
 def _pair_summary(pairs: DataFrame, processes: DataFrame, name: str, as_of: dt.date) -> DataFrame:
@@ -276,32 +305,30 @@ def _pair_summary(pairs: DataFrame, processes: DataFrame, name: str, as_of: dt.d
     return _summary(measures, _row_count(processes), name, as_of)
 
 
-def pep_suppliers(processes: DataFrame, pep: DataFrame, as_of: dt.date) -> DataFrame:
+def pep_suppliers(processes: DataFrame, pep_listings: DataFrame, as_of: dt.date) -> DataFrame:
     """Processes awarded to politically exposed persons; each listing of a person counts."""
-    return _pair_summary(pep_pairs(processes, pep), processes, "pep_suppliers", as_of)
+    return _pair_summary(pep_pairs(processes, pep_listings), processes, "pep_suppliers", as_of)
 
 
-def sensitive_posts(processes: DataFrame, sensitive: DataFrame, as_of: dt.date) -> DataFrame:
+def sensitive_posts(processes: DataFrame, post_listings: DataFrame, as_of: dt.date) -> DataFrame:
     """Process rows x registry rows of officials in sensitive posts; nothing de-duplicated."""
-    return _pair_summary(sensitive_post_pairs(processes, sensitive), processes, "sensitive_posts", as_of)
+    return _pair_summary(sensitive_post_pairs(processes, post_listings), processes, "sensitive_posts", as_of)
 
 
-def cancelled_contractor_rows(processes: DataFrame, cancelled_contracts: DataFrame) -> DataFrame:
-    return semi_join(dedup_processes(processes, "id_portafolio"), "id_nit_proveedor",
-                     legal_rep_ids(cancelled_contracts))
+def cancelled_contractor_rows(processes: DataFrame, rep_ids: DataFrame) -> DataFrame:
+    return semi_join(dedup_processes(processes, "id_portafolio"), "id_nit_proveedor", rep_ids)
 
 
-def fined_supplier_rows(processes: DataFrame, fines: DataFrame) -> DataFrame:
-    return semi_join(dedup_processes(processes, "id_portafolio"), "nombre_proveedor", sanctioned_names(fines))
+def fined_supplier_rows(processes: DataFrame, names: DataFrame) -> DataFrame:
+    return semi_join(dedup_processes(processes, "id_portafolio"), "nombre_proveedor", names)
 
 
-def unfinished_work_rows(processes: DataFrame, unfinished_works: DataFrame) -> DataFrame:
-    return semi_join(dedup_processes(processes, "id_portafolio"), "nombre_proveedor",
-                     unfinished_work_names(unfinished_works))
+def unfinished_work_rows(processes: DataFrame, names: DataFrame) -> DataFrame:
+    return semi_join(dedup_processes(processes, "id_portafolio"), "nombre_proveedor", names)
 
 
-def fiscal_liability_rows(processes: DataFrame, fiscal_liability: DataFrame) -> DataFrame:
-    return semi_join(process_facts(processes), "nombre_proveedor", fiscal_names(fiscal_liability))
+def fiscal_liability_rows(processes: DataFrame, names: DataFrame) -> DataFrame:
+    return semi_join(process_facts(processes), "nombre_proveedor", names)
 
 
 def _distinct_summary(rows: DataFrame, who: str, processes: DataFrame, name: str, as_of: dt.date) -> DataFrame:
@@ -310,23 +337,23 @@ def _distinct_summary(rows: DataFrame, who: str, processes: DataFrame, name: str
     return _summary(measures, _row_count(processes), name, as_of)
 
 
-def cancelled_contractors(processes: DataFrame, cancelled_contracts: DataFrame, as_of: dt.date) -> DataFrame:
-    rows = cancelled_contractor_rows(processes, cancelled_contracts)
+def cancelled_contractors(processes: DataFrame, rep_ids: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = cancelled_contractor_rows(processes, rep_ids)
     return _distinct_summary(rows, "id_nit_proveedor", processes, "cancelled_contractors", as_of)
 
 
-def fined_suppliers(processes: DataFrame, fines: DataFrame, as_of: dt.date) -> DataFrame:
-    rows = fined_supplier_rows(processes, fines)
+def fined_suppliers(processes: DataFrame, names: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = fined_supplier_rows(processes, names)
     return _distinct_summary(rows, "nombre_proveedor", processes, "fined_suppliers", as_of)
 
 
-def unfinished_works(processes: DataFrame, works: DataFrame, as_of: dt.date) -> DataFrame:
-    rows = unfinished_work_rows(processes, works)
+def unfinished_works(processes: DataFrame, names: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = unfinished_work_rows(processes, names)
     return _distinct_summary(rows, "nombre_proveedor", processes, "unfinished_works", as_of)
 
 
-def fiscal_liability(processes: DataFrame, fiscal: DataFrame, as_of: dt.date) -> DataFrame:
-    rows = fiscal_liability_rows(processes, fiscal)
+def fiscal_liability(processes: DataFrame, names: DataFrame, as_of: dt.date) -> DataFrame:
+    rows = fiscal_liability_rows(processes, names)
     return _distinct_summary(rows, "nombre_proveedor", processes, "fiscal_liability", as_of)
 
 
@@ -369,36 +396,32 @@ def short_deliveries(processes: DataFrame, deliveries: DataFrame, as_of: dt.date
 
 # ---------------------------------------------------------------- report
 
-def indicator(name: str, t: dict, as_of: dt.date) -> DataFrame:
-    """One indicator's summary row from typed tables keyed by dataset name."""
+def indicator(name: str, t: dict, as_of: dt.date, keys: dict | None = None) -> DataFrame:
+    """One indicator's summary row from typed tables keyed by dataset name. ``keys`` are
+    watchlist key sets from :func:`watchlist_keys` (built here when not given)."""
     p = t["processes"]
     if name == "repeat_awards":
         return repeat_awards(p, as_of)
     if name == "costly_offers":
         return costly_offers(p, t["offers"], as_of)
-    if name == "inactive_suppliers":
-        return inactive_suppliers(p, t["companies"], as_of)
-    if name == "pep_suppliers":
-        return pep_suppliers(p, t["pep"], as_of)
-    if name == "sensitive_posts":
-        return sensitive_posts(p, t["sensitive_posts"], as_of)
-    if name == "cancelled_contractors":
-        return cancelled_contractors(p, t["cancelled_contracts"], as_of)
     if name == "short_deliveries":
         return short_deliveries(p, t["deliveries"], as_of)
-    if name == "fined_suppliers":
-        return fined_suppliers(p, t["fines"], as_of)
-    if name == "unfinished_works":
-        return unfinished_works(p, t["unfinished_works"], as_of)
-    if name == "fiscal_liability":
-        return fiscal_liability(p, t["fiscal_liability"], as_of)
-    raise KeyError(name)
+    if keys is None or name not in keys:
+        keys = watchlist_keys(t, [name])
+    measure = {
+        "inactive_suppliers": inactive_suppliers, "pep_suppliers": pep_suppliers,
+        "sensitive_posts": sensitive_posts, "cancelled_contractors": cancelled_contractors,
+        "fined_suppliers": fined_suppliers, "unfinished_works": unfinished_works,
+        "fiscal_liability": fiscal_liability,
+    }[name]
+    return measure(p, keys[name], as_of)
 
 
 def indicator_report(t: dict, as_of: dt.date) -> DataFrame:
     """The ten summary rows of one run as one table (a union of the ten plans; shared
     de-duplication stages are planned once and their shuffles reused)."""
-    return reduce(DataFrame.unionByName, [indicator(n, t, as_of) for n in ORDER])
+    keys = watchlist_keys(t)
+    return reduce(DataFrame.unionByName, [indicator(n, t, as_of, keys) for n in ORDER])
 
 
 # ---------------------------------------------------------------- evidence
@@ -418,13 +441,14 @@ def watchlist_matches(t: dict) -> DataFrame:
     def repeat(pairs):
         return pairs.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("listed").cast("int")))).drop("_n")
 
+    keys = watchlist_keys(t)
     parts = [
-        tag(inactive_supplier_rows(p, t["companies"]), "inactive_suppliers"),
-        tag(repeat(pep_pairs(p, t["pep"])), "pep_suppliers"),
-        tag(repeat(sensitive_post_pairs(p, t["sensitive_posts"])), "sensitive_posts"),
-        tag(cancelled_contractor_rows(p, t["cancelled_contracts"]), "cancelled_contractors"),
-        tag(fined_supplier_rows(p, t["fines"]), "fined_suppliers"),
-        tag(unfinished_work_rows(p, t["unfinished_works"]), "unfinished_works"),
-        tag(fiscal_liability_rows(p, t["fiscal_liability"]), "fiscal_liability"),
+        tag(inactive_supplier_rows(p, keys["inactive_suppliers"]), "inactive_suppliers"),
+        tag(repeat(pep_pairs(p, keys["pep_suppliers"])), "pep_suppliers"),
+        tag(repeat(sensitive_post_pairs(p, keys["sensitive_posts"])), "sensitive_posts"),
+        tag(cancelled_contractor_rows(p, keys["cancelled_contractors"]), "cancelled_contractors"),
+        tag(fined_supplier_rows(p, keys["fined_suppliers"]), "fined_suppliers"),
+        tag(unfinished_work_rows(p, keys["unfinished_works"]), "unfinished_works"),
+        tag(fiscal_liability_rows(p, keys["fiscal_liability"]), "fiscal_liability"),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -239,7 +239,8 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "dedup")
     ev.run_to_end(ev.start_dedup(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out")
+    return (spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out")
+            .select(*[f.name for f in ev.TIMED_EVENT_SCHEMA.fields]))
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:

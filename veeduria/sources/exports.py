@@ -62,7 +62,27 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).json(path)
 
 
-def typed_exports(spark: SparkSession, root: str, as_of: dt.date, datasets=None) -> dict:
-    """Typed frames of the raw exports under ``root``, keyed by dataset name."""
+# The typed columns the indicators, alerts and analyses read from each dataset.
+ANALYSIS_COLUMNS = {
+    "processes": ["id_proceso", "id_portafolio", "id_nit_entidad", "id_nit_proveedor", "nombre_proveedor",
+                  "nombre_contrato", "fecha_publicacion", "monto_precio_base", "monto_total_adjudicado"],
+    "offers": ["id_proceso_compra", "id_oferta", "id_nit_proveedor", "nombre_proveedor", "fecha_registro_oferta",
+               "monto_oferta", "id_nit_entidad"],
+    "deliveries": ["id_contrato", "cant_recibir", "cant_recibida"],
+    "companies": ["id_empresa", "id_nit_empresa", "tipo_estado_matricula"],
+    "pep": ["id_nit_pep"],
+    "sensitive_posts": ["id_nit_identificacion"],
+    "cancelled_contracts": ["id_nit_rep_legal"],
+    "fines": ["nombre_contratista_sancionado"],
+    "unfinished_works": ["nombre_rol_1"],
+    "fiscal_liability": ["nombre_responsable_fiscal"],
+}
+
+
+def typed_exports(spark: SparkSession, root: str, as_of: dt.date, datasets=None,
+                  columns: dict | None = ANALYSIS_COLUMNS) -> dict:
+    """Typed frames of the raw exports under ``root``, keyed by dataset name. By default
+    only the columns the analyses read are typed; pass ``columns=None`` for all."""
     names = list(EXPORT_TABLES) if datasets is None else datasets
-    return {n: normalize(read_export(spark, root, EXPORT_TABLES[n]), DATASETS[n], as_of) for n in names}
+    return {n: normalize(read_export(spark, root, EXPORT_TABLES[n]), DATASETS[n], as_of,
+                         None if columns is None else columns.get(n)) for n in names}

@@ -4,10 +4,11 @@
   checkpointed file sink; a restart resumes from the checkpoint).
 * :func:`start_routing` writes events into one folder per ``event_date`` and events
   without a date into a separate error output (two checkpointed sinks).
-* :func:`first_event_per_contract` keeps one event per contract id with a custom
-  stateful operator (``applyInPandasWithState``): within a micro-batch it picks the
-  earliest event (then the larger amount), emits it once and remembers the id so later
-  repeats are ignored; the memory of an id expires with the event-time watermark.
+* :func:`first_events` keeps one event per contract id across a stream: within a
+  micro-batch (``foreachBatch``) the earliest copy wins (then the larger amount), and
+  ids already emitted by earlier batches are removed with an anti-join against a small
+  store of emitted ids. Everything runs as JVM DataFrame operations; each batch writes
+  into its own ``lote=<batch id>`` partitions, so a replayed batch replaces itself.
 * :func:`start_alerts` runs all eight alert rules in one checkpointed query and appends
   alert rows as JSON partitioned by indicator.
 * :func:`window_totals` sums events per contract and 5-minute event-time window; as a
@@ -21,24 +22,24 @@ the streaming answers come from the same code.
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from veeduria.plans import alerts as al
 from veeduria.plans.alerts import EVENT_COLUMNS, WINDOW
 from veeduria.sources.exports import EVENT_SCHEMA
 
 WATERMARK = "5 minutes"
-# How far behind the newest event time a copy of a contract event may arrive and still
-# be considered, and how long an emitted contract id is remembered after that.
-ALLOWED_LATENESS = "24 hours"
-DEFAULT_RETENTION_MS = 24 * 3600 * 1000
+# How many event days an emitted contract id is remembered, so that later copies of it
+# are not emitted again.
+RETENTION_DAYS = 30
 
 TIMED_EVENT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("hora_evento", T.TimestampNTZType())])
-_SEEN_SCHEMA = T.StructType([T.StructField("emitted", T.BooleanType())])
+SEEN_SCHEMA = T.StructType([T.StructField("id_no_contrato", T.StringType()), T.StructField("dia", T.DateType()),
+                            T.StructField("lote", T.LongType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("id_no_contrato", T.StringType()),
     T.StructField("nombre_grupo_indicador", T.StringType()),
@@ -80,61 +81,73 @@ def start_routing(events: DataFrame, out_dir: str, error_dir: str, checkpoint: s
     return [_trigger(dated, once, interval).start(), _trigger(errors, once, interval).start()]
 
 
-def first_event_per_contract(events: DataFrame, allowed_lateness: str = ALLOWED_LATENESS,
-                             retention_ms: int = DEFAULT_RETENTION_MS) -> DataFrame:
-    """One event per contract id (with ``hora_evento``), for a streaming ``events``.
+def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """The contract events of one micro-batch that are new: the best copy per id within
+    the batch (earliest, then larger amount), minus ids emitted by earlier batches.
 
-    Within a micro-batch the earliest event wins, then the larger amount, then the
-    other columns ascending (unknown values last). The id is then remembered, so later
-    copies are ignored, until the event-time watermark (latest event time minus
-    ``allowed_lateness``) has moved ``retention_ms`` past the moment of emission; events
-    older than the watermark are discarded by the stateful operator. The result is
-    exactly the batch answer when all copies of an id arrive in the same micro-batch,
-    or the best copy arrives first.
+    Earlier emissions are read from ``seen_dir`` (Parquet partitioned by ``lote``, the
+    batch id), restricted to batches before this one, so a replayed batch sees exactly
+    what it saw the first time, and to event days within ``retention_days`` of the
+    batch's earliest day, which bounds the lookup like a watermark would.
     """
-    timed = (al.timed_events(events.select(*EVENT_COLUMNS))
-             .withColumn("_instant", F.col("hora_evento").cast("timestamp"))
-             .withWatermark("_instant", allowed_lateness))
-    # everything the state function needs is captured here, so executors need nothing
-    # but pandas to run it
-    keys = ["hora_evento", "monto_contrato"] + [c for c in EVENT_COLUMNS
-                                                 if c not in ("id_no_contrato", "monto_contrato")]
-    ascending = [True, False] + [True] * (len(keys) - 2)
-    out_cols = [f.name for f in TIMED_EVENT_SCHEMA.fields]
-    retention = int(retention_ms)
-
-    def emit_once(key, pdfs, state):
-        if state.hasTimedOut or state.exists:
-            if state.hasTimedOut:
-                state.remove()
-            for _ in pdfs:
-                pass
-            return
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if batch.empty:
-            return
-        state.update((True,))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 0) + retention)
-        best = batch.sort_values(keys, ascending=ascending, na_position="last", kind="mergesort").head(1)
-        yield best[out_cols]
-
-    return timed.groupBy("id_no_contrato").applyInPandasWithState(
-        emit_once, TIMED_EVENT_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True, interval: str = "30 seconds"):
-    writer = (first_event_per_contract(events).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    best = al.dedup_events(batch)
+    spark = batch.sparkSession
+    if not lake_exists(spark, seen_dir):
+        return best
+    first_day = best.agg(F.min("event_date")).first()[0]
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("lote") < F.lit(batch_id))
+    if first_day is not None:
+        seen = seen.where(F.col("dia") >= F.lit(first_day - dt.timedelta(days=retention_days)))
+    return best.join(seen.select("id_no_contrato"), "id_no_contrato", "left_anti")
+
+
+def _remember(fresh: DataFrame, seen_dir: str, batch_id: int) -> None:
+    (fresh.select("id_no_contrato", F.col("event_date").alias("dia"), F.lit(batch_id).alias("lote"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(seen_dir))
+
+
+def lake_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True, interval: str = "30 seconds",
+                retention_days: int = RETENTION_DAYS):
+    """One event per contract id, appended as Parquet under ``lote=<batch>`` folders.
+    Each batch overwrites only its own folder, so a replay after a failure replaces
+    what the failed attempt wrote."""
+    seen_dir = f"{checkpoint.rstrip('/')}_seen"
+
+    def process(batch: DataFrame, batch_id: int):
+        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
+        (fresh.withColumn("lote", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(out_dir))
+        _remember(fresh, seen_dir, batch_id)
+        fresh.unpersist()
+
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
 def start_alerts(events: DataFrame, registries: dict, out_dir: str, checkpoint: str, once: bool = True,
-                 interval: str = "30 seconds"):
-    """All eight alert rules over the event stream in one checkpointed query; alert rows
-    are appended as JSON partitioned by ``nombre_indicador``."""
-    alerts = al.screen(first_event_per_contract(events), registries, deduplicate=False)
-    writer = (alerts.writeStream.format("json").outputMode("append").partitionBy("nombre_indicador")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
+                 interval: str = "30 seconds", retention_days: int = RETENTION_DAYS):
+    """All eight alert rules over the event stream in one checkpointed query. Alert rows
+    are written as JSON partitioned by ``nombre_indicador`` (and by batch), each batch
+    replacing only its own partitions; registry key sets are built and sized once."""
+    keys = al.registry_keys(registries)
+    rules = list(al.RULES)
+    seen_dir = f"{checkpoint.rstrip('/')}_seen"
+
+    def process(batch: DataFrame, batch_id: int):
+        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
+        alerts = al.alert_rows(al.flag_events(fresh, keys), rules).withColumn("lote", F.lit(batch_id))
+        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("nombre_indicador", "lote").json(out_dir))
+        _remember(fresh, seen_dir, batch_id)
+        fresh.unpersist()
+
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
