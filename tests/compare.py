@@ -55,3 +55,8 @@ def assert_same(spark_df, folder: str, sql: str):
         extra = list((a - b).elements())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; unexpected {extra}")
+
+
+def same_rows(first, second) -> bool:
+    """True when two lists of rows are equal as multisets (NULLs allowed)."""
+    return normalise(first) == normalise(second)

@@ -69,8 +69,15 @@ def write_snapshot(df: DataFrame, root: str, dataset: str, as_of: dt.date) -> st
     """Writes typed rows as the ``as_of`` snapshot of ``dataset``, replacing that date's
     whole folder."""
     path = f"{snapshot_path(root, dataset)}/{SNAPSHOT_COLUMN}={as_of.isoformat()}"
-    parts = [c for c in DATASETS[dataset].partitions if c in df.columns]
-    (df.drop(SNAPSHOT_COLUMN).write.mode("overwrite").partitionBy(*parts).parquet(path))
+    ds = DATASETS[dataset]
+    types = {f.out: rule_type(f.rule) for f in ds.fields}
+    types.update({d[0]: d[2] for d in ds.derived})
+    # every snapshot of a dataset has the same folder layout, even when an export lacks
+    # a partition column
+    for c in ds.partitions:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(types.get(c, "string")))
+    (df.drop(SNAPSHOT_COLUMN).write.mode("overwrite").partitionBy(*ds.partitions).parquet(path))
     return path
 
 
