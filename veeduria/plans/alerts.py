@@ -71,8 +71,8 @@ def repeat_pairs(processes: DataFrame, history: int = REPEAT_AWARD_HISTORY) -> D
 
 
 def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
-    """Key set of every rule, from typed tables keyed by dataset name; each is broadcast
-    when proven small, all sizes checked in one job."""
+    """Key set of every rule, from typed tables keyed by dataset name. Registry key sets
+    are broadcast when proven small (all sizes checked in one job)."""
     rules = list(RULES) if rules is None else rules
     build = {
         "repeat_awards": lambda: repeat_pairs(t["processes"]),
@@ -84,7 +84,13 @@ def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -
         "unfinished_works": lambda: ind.unfinished_work_names(t["unfinished_works"]),
         "fiscal_liability": lambda: ind.fiscal_names(t["fiscal_liability"]),
     }
-    return bounded_broadcasts({r: build[r]() for r in rules}, max_rows)
+    keys = bounded_broadcasts({r: build[r]() for r in rules if r != "repeat_awards"}, max_rows)
+    if "repeat_awards" in rules:
+        # the pair table grows with the process data: it is joined by shuffle, and
+        # adaptive execution turns the join into a broadcast only when the measured
+        # pair table turns out small
+        keys["repeat_awards"] = build["repeat_awards"]()
+    return {r: keys[r] for r in rules}
 
 
 def flag_events(events: DataFrame, keys: dict) -> DataFrame:
