@@ -83,6 +83,8 @@ NORMALIZERS = {
     "unfinished_works": (q.normalize_unfinished_works, ref.NORMALIZED_UNFINISHED_WORKS),
     "fiscal_liability": (q.normalize_fiscal_liability, ref.NORMALIZED_FISCAL_LIABILITY),
     "deliveries": (q.normalize_deliveries, ref.NORMALIZED_DELIVERIES),
+    "suppliers": (q.normalize_suppliers, ref.NORMALIZED_SUPPLIERS),
+    "parse_failures": (q.parse_failures_audit, ref.PARSE_FAILURES),
 }
 
 

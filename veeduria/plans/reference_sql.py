@@ -437,7 +437,12 @@ def _scrub(x):
     return f"regexp_replace({_t(x)}, '[A-Za-z_/.,*\t ' || chr(65533) || '-]', '', 'g')"
 
 
+# table -> (column expressions, filter) of each normaliser statement
+_NORMALIZED: dict = {}
+
+
 def _select(table: str, cols: list[tuple[str, str]], where: str = "") -> str:
+    _NORMALIZED[table] = (dict(cols), where)
     body = ",\n       ".join(f"{expr} AS {name}" for name, expr in cols)
     return f"SELECT {body},\n       DATE '{{as_of}}' AS fecha_corte_datos\nFROM {table}{where}"
 
@@ -573,3 +578,69 @@ NORMALIZED_DELIVERIES = _select("entregas", [
     ("cant_recibir", _t("cantidadporrecibir")), ("cant_recibida", _t("cantidadrecibida")),
     ("fecha_creacion", _fraction_ts("fechacreacion", " ", 7)), ("id_nit_entidad", _t("nit_entidad")),
 ])
+
+
+NORMALIZED_SUPPLIERS = _select("proveedores", [
+    ("nombre_proveedor", _t("nombre")), ("id_proveedor", _t("nit")), ("tipo_empresa", _t("tipo_empresa")),
+    ("tipo_marca_pyme", _t("espyme")), ("desc_ubicacion", _t("ubicacion")), ("fecha_creacion", _mdy("fecha_creacion")),
+    ("fecha_anio_creacion", f"CAST(year({_mdy('fecha_creacion')}) AS INTEGER)"), ("nombre_pais", _t("pais")),
+    ("nombre_depto_proveedor", _t("departamento")), ("nombre_mcpio_proveedor", _t("municipio")),
+    ("id_unspsc_proveedor", _t("codigo_categoria_principal")),
+    ("desc_unspsc_proveedor", _t("descripcion_categoria_principal")),
+    ("tipo_identificacion_rep_legal", _t("tipo_doc_representante_legal")),
+    ("id_representante_legal", _t("num_doc_representante_legal")),
+    ("nombre_representante_legal", _t("nombre_representante_legal")), ("id_registro_provedor", _t("codigo")),
+])
+
+# ---------------------------------------------------------------- audits and stored outputs
+
+# Typed output columns of the ten normalisers and the raw column each is parsed from.
+TYPED_SOURCES = {
+    "procesos": [("fecha_publicacion", "fecha_de_publicacion_del"), ("fecha_actualizacion", "fecha_de_ultima_publicaci"),
+                 ("monto_precio_base", "precio_base"), ("fecha_adjudicacion", "fecha_adjudicacion"),
+                 ("monto_total_adjudicado", "valor_total_adjudicacion")],
+    "ofertas": [("fecha_registro_oferta", "fecha_de_registro"), ("monto_oferta", "valor_de_la_oferta")],
+    "contratos_cancelados": [("fecha_firma", "fecha_de_firma"), ("fecha_inicio_contrato", "fecha_de_inicio_del_contrato"),
+                             ("monto_contrato", "valor_del_contrato"), ("monto_pagado", "valor_pagado"),
+                             ("monto_facturado", "valor_facturado"), ("fecha_modificacion", "fechamodificacion")],
+    "camara_comercio": [("fecha_matricula", "fecha_matricula"), ("fecha_ultima_renovacion", "fecha_renovacion"),
+                        ("fecha_cancelacion", "fecha_cancelacion"), ("fecha_acutalizacion", "fecha_actualizacion")],
+    "pep_registro": [("fecha_vinculacion", "fecha_vinculacion"), ("fecha_desvinculacion", "fecha_desvinculacion")],
+    "puestos_sensibles": [("monto_asignacion_salarial", "asig_basica"), ("fecha_vinculacion", "fecha_vinculacion")],
+    "multas": [("monto_sancion", "valor"), ("monto_sancion_pagado", "valor_pagado"),
+               ("fecha_registro_sanacion", "fecha_evento")],
+    "obras_inconclusas": [("fecha_acta", "fecha_2011"), ("monto_asegurado", "valor_asegurado_2009"),
+                          ("monto_contrato", "valor_contrato_2002"), ("numero_dias_plazo", "plazo_en_dias_2002"),
+                          ("numero_area_predio", "area_predio_2000"), ("por_ultimo_avance", "ultimo_avance_2000"),
+                          ("numero_latitud_inicial", "latitudinicial_2000"),
+                          ("numero_longitud_inicial", "longitudinicial_2000"), ("fecha_modificacion", "fecha_inicio_2002")],
+    "responsables_fiscales": [("cant_registros_responsable_fiscal", "r")],
+    "entregas": [("porc_avance_esper", "porcentajedeavanceesperado"), ("fecha_entrega_real", "fechadeentregareal"),
+                 ("fecha_entrega_esperada", "fechadeentregaesperada"), ("fecha_creacion", "fechacreacion")],
+}
+
+
+def _failures(table: str) -> str:
+    exprs, where = _NORMALIZED[table]
+    parts = []
+    for out, raw in TYPED_SOURCES[table]:
+        present = f"{raw} IS NOT NULL AND trim(CAST({raw} AS VARCHAR), ' ') <> ''"
+        parts.append(f"SELECT '{table}' AS tabla, '{out}' AS columna, count(*) FILTER (WHERE {present}) AS valores, "
+                     f"count(*) FILTER (WHERE {present} AND ({exprs[out]}) IS NULL) AS fallidos FROM {table}{where}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PARSE_FAILURES = "\nUNION ALL\n".join(_failures(t) for t in TYPED_SOURCES)
+
+EVENTS_PER_DAY = "SELECT event_date, count(*) AS filas FROM eventos_contrato GROUP BY event_date"
+
+# Ten snapshots stored on 2024-01-07, processes and offers again on 2024-01-14.
+NEWEST_SNAPSHOT_ROWCOUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabla, DATE '{'2024-01-14' if t in ('procesos', 'ofertas') else '2024-01-07'}' AS fecha_corte_datos, "
+    f"count(*) AS filas FROM {t}{' WHERE r IS NULL' if t == 'responsables_fiscales' else ''}"
+    for t in TYPED_SOURCES)
+
+_PROCESS_OUTPUTS = list(_NORMALIZED["procesos"][0]) + ["fecha_corte_datos"]
+DIALECT_PARITY = "SELECT columna, CAST(CASE WHEN columna = 'desc_url_proceso' THEN 2 * (SELECT count(*) FROM procesos " \
+                 "WHERE urlproceso.url IS NOT NULL) ELSE 0 END AS BIGINT) AS filas_distintas FROM (VALUES " + \
+                 ", ".join(f"('{c}')" for c in _PROCESS_OUTPUTS) + ") AS v(columna)"
