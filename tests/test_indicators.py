@@ -110,3 +110,14 @@ def test_report_is_union_of_separate_runs(spark, small_dir):
     for name in ind.ORDER:
         single = row(ind.indicator(name, t, AS_OF))
         assert report[single.nombre_indicador] == single
+
+
+def test_name_normalisation_switch(spark):
+    p = processes(spark, [process("CO1.REQ.00000001", name="Ana Gómez")])
+    fiscal = spark.createDataFrame([("ANA GÓMEZ ", None)], "responsable_fiscal string, r string")
+    from veeduria.plans.datasets import normalize
+    t = {"fiscal_liability": normalize(fiscal, "fiscal_liability", AS_OF)}
+    plain = ind.watchlist_keys(t)["fiscal_liability"]
+    assert row(ind.fiscal_liability(p, plain, AS_OF)).cantidad_irregularidades == 0
+    normalized = ind.watchlist_keys(t, normalize_names=True)["fiscal_liability"]
+    assert row(ind.fiscal_liability(p, normalized, AS_OF)).cantidad_irregularidades == 1

@@ -94,3 +94,18 @@ def test_late_events_match_a_row_by_row_watermark(spark, small_dir):
             expected.add(r.id_no_contrato + str(r.hora_evento))
         newest = r.hora_evento if newest is None else max(newest, r.hora_evento)
     assert got == expected and expected
+
+
+def test_rules_run_as_stream_static_joins(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-static-")
+    raw = read_export(spark, small_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)
+    raw.write.json(f"{base}/landing")
+    registries = q._typed(spark, small_dir, "processes", *q.REGISTRIES)
+    stream = al.timed_events(ev.read_event_stream(spark, f"{base}/landing", "json"))
+    alerts = al.screen(stream, registries, deduplicate=False)
+    assert alerts.isStreaming
+    query = alerts.writeStream.format("memory").queryName("static_join_alerts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.table("static_join_alerts")
+    expected = al.screen(al.timed_events(raw), registries, deduplicate=False)
+    assert same_rows(got.collect(), expected.collect())

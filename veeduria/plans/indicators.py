@@ -244,12 +244,19 @@ def sanctioned_names(fines: DataFrame) -> DataFrame:
     return key_set(fines, "nombre_contratista_sancionado")
 
 
-def unfinished_work_names(unfinished_works: DataFrame) -> DataFrame:
-    return key_set(unfinished_works, "nombre_rol_1")
+def unfinished_work_names(unfinished_works: DataFrame, normalize_names: bool = False) -> DataFrame:
+    """Role-holder names of unfinished works. They are stored trimmed but not
+    upper-cased, so by default case matters when they meet upper-cased supplier names;
+    ``normalize_names`` upper-cases them first."""
+    col = F.upper(F.trim("nombre_rol_1")) if normalize_names else F.col("nombre_rol_1")
+    return key_set(unfinished_works, col)
 
 
-def fiscal_names(fiscal_liability: DataFrame) -> DataFrame:
-    return key_set(fiscal_liability, "nombre_responsable_fiscal")
+def fiscal_names(fiscal_liability: DataFrame, normalize_names: bool = False) -> DataFrame:
+    """Names of fiscally liable parties, copied untrimmed from the registry (a trailing
+    space prevents a match); ``normalize_names`` trims and upper-cases them first."""
+    col = F.upper(F.trim("nombre_responsable_fiscal")) if normalize_names else F.col("nombre_responsable_fiscal")
+    return key_set(fiscal_liability, col)
 
 
 # indicator -> (registry dataset, key set builder). The PEP and sensitive-post lists
@@ -265,10 +272,16 @@ WATCHLISTS = {
 }
 
 
-def watchlist_keys(t: dict, names=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+def watchlist_keys(t: dict, names=None, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   normalize_names: bool = False) -> dict:
     """Key sets of the watchlist indicators whose registry is in ``t``, each broadcast
-    when proven small; all sizes are checked in one job."""
-    frames = {n: build(t[ds]) for n, (ds, build) in WATCHLISTS.items()
+    when proven small; all sizes are checked in one job. ``normalize_names`` trims and
+    upper-cases the unfinished-works and fiscal-liability names before matching."""
+    builders = dict(WATCHLISTS)
+    if normalize_names:
+        builders["unfinished_works"] = ("unfinished_works", lambda d: unfinished_work_names(d, True))
+        builders["fiscal_liability"] = ("fiscal_liability", lambda d: fiscal_names(d, True))
+    frames = {n: build(t[ds]) for n, (ds, build) in builders.items()
               if ds in t and (names is None or n in names)}
     return bounded_broadcasts(frames, max_rows)
 
