@@ -109,3 +109,17 @@ def test_rules_run_as_stream_static_joins(spark, small_dir):
     got = spark.table("static_join_alerts")
     expected = al.screen(al.timed_events(raw), registries, deduplicate=False)
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_continuous_and_one_shot_ingest_agree(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-triggers-")
+    raw = read_export(spark, small_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)
+    raw.write.json(f"{base}/landing")
+    stream = ev.read_event_stream(spark, f"{base}/landing", "json")
+    ev.run_to_end(ev.start_ingest(stream, f"{base}/once", f"{base}/ck-once"))
+    query = ev.start_ingest(stream, f"{base}/cont", f"{base}/ck-cont", once=False, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    once = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/once").collect()
+    cont = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/cont").collect()
+    assert same_rows(once, cont) and len(once) == raw.count()

@@ -94,7 +94,10 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of: dt.date |
             raise FileNotFoundError(f"no snapshot of {dataset} under {root}")
         as_of = dates[-1]
     path = snapshot_path(root, dataset)
-    inferred = spark.read.parquet(path).schema
+    folder = f"{path}/{SNAPSHOT_COLUMN}={as_of.isoformat()}"
+    # only the requested date's folder is listed and read; the base path keeps the
+    # date (and any sub-partitions) as columns
+    inferred = spark.read.option("basePath", path).parquet(folder).schema
     # sub-partition values are text in the path; pin them to their declared types
     ds = DATASETS[dataset]
     part_types = {f.out: rule_type(f.rule) for f in ds.fields}
@@ -103,13 +106,12 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of: dt.date |
     for f in inferred.fields:
         if f.name == SNAPSHOT_COLUMN:
             fields.append(T.StructField(f.name, T.DateType()))
-        elif f.name in DATASETS[dataset].partitions:
+        elif f.name in ds.partitions:
             kind = T.IntegerType() if part_types.get(f.name) == "int" else T.StringType()
             fields.append(T.StructField(f.name, kind))
         else:
             fields.append(f)
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
-    return df.where(F.col(SNAPSHOT_COLUMN) == F.lit(as_of))
+    return spark.read.option("basePath", path).schema(T.StructType(fields)).parquet(folder)
 
 
 def latest_snapshots(spark: SparkSession, root: str, datasets) -> dict:
