@@ -104,9 +104,13 @@ def awarded(processes: DataFrame) -> DataFrame:
     return dedup_processes(processes).where(~is_supplier_sentinel("id_nit_proveedor"))
 
 
-def _summary(measures: DataFrame, total: DataFrame, name: str, as_of: dt.date) -> DataFrame:
+def _summary(measures: DataFrame, total: DataFrame | None, name: str, as_of: dt.date) -> DataFrame:
+    """The labelled summary row. ``measures`` holds ``i``, ``c``, ``m`` (and ``t`` when
+    ``total`` is None); ``total`` is a one-row count joined on when the denominator
+    comes from another table."""
     group, label = LABELS[name]
-    return measures.crossJoin(total).select(
+    both = measures if total is None else measures.crossJoin(total)
+    return both.select(
         F.lit(group).alias("nombre_grupo_indicador"),
         F.lit(label).alias("nombre_indicador"),
         F.coalesce(F.col("i"), F.lit(0)).cast("bigint").alias("cantidad_irregularidades"),
@@ -147,7 +151,7 @@ def repeat_awards(processes: DataFrame, as_of: dt.date, threshold: int = REPEAT_
         F.sum(F.when(hit, F.col("monto_precio_base_total"))).alias("m"),
         F.count(F.lit(1)).alias("t"),
     )
-    return _summary(measures.drop("t"), measures.select("t"), "repeat_awards", as_of)
+    return _summary(measures, None, "repeat_awards", as_of)
 
 
 # ---------------------------------------------------------------- costly offers
@@ -225,7 +229,7 @@ def costly_offers(processes: DataFrame, offers: DataFrame, as_of: dt.date, nulls
         F.sum(F.when(hit, F.col("monto_precio_base"))).alias("m"),
         F.sum("pares").alias("t"),
     )
-    return _summary(measures.drop("t"), measures.select("t"), "costly_offers", as_of)
+    return _summary(measures, None, "costly_offers", as_of)
 
 
 # ---------------------------------------------------------------- watchlists
