@@ -237,7 +237,9 @@ def costly_offers(processes: DataFrame, offers: DataFrame, as_of: dt.date, nulls
 def cancelled_company_ids(companies: DataFrame) -> DataFrame:
     """Both ids of every company whose registration is cancelled (exact status)."""
     k = companies.where(F.col("tipo_estado_matricula") == CANCELLED_STATUS)
-    return key_set(k, "id_empresa").union(key_set(k, "id_nit_empresa")).distinct()
+    # both ids unpivoted in one pass, then one membership test (an OR of two equalities
+    # would force a nested-loop join)
+    return key_set(k.select(F.explode(F.array("id_empresa", "id_nit_empresa")).alias("id")), "id")
 
 
 def legal_rep_ids(cancelled_contracts: DataFrame) -> DataFrame:
