@@ -8,6 +8,7 @@ import pytest
 
 from veeduria.plans import indicators as ind
 
+from compare import same_rows
 from rows import AS_OF, companies, deliveries, offers, one_column, process, processes
 
 
@@ -121,3 +122,11 @@ def test_name_normalisation_switch(spark):
     assert row(ind.fiscal_liability(p, plain, AS_OF)).cantidad_irregularidades == 0
     normalized = ind.watchlist_keys(t, normalize_names=True)["fiscal_liability"]
     assert row(ind.fiscal_liability(p, normalized, AS_OF)).cantidad_irregularidades == 1
+
+
+def test_report_does_not_depend_on_partitioning_or_row_order(spark, small_dir):
+    from veeduria.sources.exports import typed_exports
+    t = typed_exports(spark, small_dir, AS_OF)
+    base = ind.indicator_report(t, AS_OF).collect()
+    shuffled = {name: df.repartition(7).sortWithinPartitions(df.columns[-2]) for name, df in t.items()}
+    assert same_rows(base, ind.indicator_report(shuffled, AS_OF).collect())
