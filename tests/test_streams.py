@@ -123,3 +123,45 @@ def test_continuous_and_one_shot_ingest_agree(spark, small_dir):
     once = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/once").collect()
     cont = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/cont").collect()
     assert same_rows(once, cont) and len(once) == raw.count()
+
+
+def test_routing_stream_separates_undated_events(spark):
+    base = tempfile.mkdtemp(prefix="run-route-")
+    rows = [event("CO1.REQ.1", day=dt.date(2024, 2, 5)), event("CO1.REQ.2", day=dt.date(2024, 2, 6)),
+            event("CO1.REQ.3", day=None)]
+    events(spark, rows).write.json(f"{base}/landing")
+    stream = ev.read_event_stream(spark, f"{base}/landing", "json")
+    ev.run_to_end(ev.start_routing(stream, f"{base}/by_day", f"{base}/errors", f"{base}/ck"))
+    dated = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/by_day")
+    assert sorted((r.event_date, r.id_no_contrato) for r in dated.collect()) == [
+        (dt.date(2024, 2, 5), "CO1.REQ.1"), (dt.date(2024, 2, 6), "CO1.REQ.2")]
+    assert [r.id_no_contrato for r in spark.read.schema(EVENT_SCHEMA).json(f"{base}/errors").collect()] == ["CO1.REQ.3"]
+
+
+def test_new_registry_snapshot_is_used_by_the_next_batch(spark, tiny_dir):
+    from veeduria.plans import jobs
+    from veeduria.plans.datasets import normalize
+    from veeduria.sources import lake
+    from rows import AS_OF
+    base = tempfile.mkdtemp(prefix="run-fresh-")
+    lake_root = f"{base}/lake"
+    jobs.load_snapshots(spark, tiny_dir, lake_root, AS_OF, jobs.ALERT_REGISTRIES)
+
+    def newest():
+        return lake.latest_snapshots(spark, lake_root, jobs.ALERT_REGISTRIES)
+
+    def run():
+        stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
+        ev.run_to_end(ev.start_alerts_with_fresh_registries(stream, newest, f"{base}/out", f"{base}/ck"))
+
+    # made-up supplier id that no registry lists yet
+    events(spark, [event("CO1.REQ.1", supplier="111222333")]).write.json(f"{base}/landing/a")
+    run()
+    later = AS_OF + dt.timedelta(days=7)
+    pep = spark.createDataFrame([("111222333",)], "numero_documento string")
+    lake.write_snapshot(normalize(pep, "pep", later), lake_root, "pep", later)
+    events(spark, [event("CO1.REQ.2", supplier="111222333")]).write.json(f"{base}/landing/b")
+    run()
+    got = spark.read.schema(ev.ALERT_SCHEMA).json(f"{base}/out").where(
+        "nombre_indicador = 'contratos con proveedores PEP'").collect()
+    assert {(r.id_no_contrato, r.tipo_alerta_irregularidad) for r in got} == {("CO1.REQ.1", "No"), ("CO1.REQ.2", "Si")}
