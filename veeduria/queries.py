@@ -92,19 +92,23 @@ def indicator_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_processes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per process id: the copy with the highest base price (a total order breaks ties)."""
     return ind.dedup_processes(_typed(spark, root, "processes")["processes"])
 
 
 def repeat_award_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer-supplier-year groups with three or more awards, largest first."""
     return ind.repeat_award_groups(_typed(spark, root, "processes")["processes"])
 
 
 def costly_offer_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolios whose cheapest bid came from another supplier below the awarded amount."""
     t = _typed(spark, root, "processes", "offers")
     return ind.costly_offer_evidence(t["processes"], t["offers"])
 
 
 def short_delivery_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts with short delivery lines, joined by serial to their processes."""
     t = _typed(spark, root, "processes", "deliveries")
     return ind.short_delivery_contracts(t["processes"], t["deliveries"])
 
@@ -114,6 +118,7 @@ REGISTRIES = ("companies", "pep", "sensitive_posts", "cancelled_contracts", "fin
 
 
 def watchlist_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every process row a watchlist indicator counts, tagged with the indicator label."""
     return ind.watchlist_matches(_typed(spark, root, "processes", *REGISTRIES))
 
 
@@ -143,44 +148,54 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts per event day and indicator: events screened, 'Si' alerts and their amount."""
     return al.daily_summary(alert_feed(spark, root))
 
 
 # ---------------------------------------------------------------- analytics
 
 def cheapest_offer_per_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest bid of every portfolio (unknown amounts last) with the bid count."""
     return an.cheapest_offer_per_portfolio(_typed(spark, root, "offers")["offers"])
 
 
 def portfolio_bid_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Bids, distinct bidders and bid range per portfolio."""
     return an.portfolio_bid_summary(_typed(spark, root, "offers")["offers"])
 
 
 def top_bidders(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers with the most bids (rank <= 20, ties at the cut kept)."""
     return an.top_bidders(_typed(spark, root, "offers")["offers"])
 
 
 def approx_distinct_bidders_per_buyer(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bidders per buying entity (sketch estimate, exact when small)."""
     return an.approx_distinct_bidders_per_buyer(_typed(spark, root, "offers")["offers"])
 
 
 def co_bidding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers grouped into connected components of co-bidding on portfolios."""
     return an.co_bidding_groups(_typed(spark, root, "offers")["offers"])
 
 
 def buyer_supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer and year: awards, suppliers and the top supplier's share."""
     return an.buyer_supplier_concentration(_typed(spark, root, "processes")["processes"])
 
 
 def award_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile awarded amount per year."""
     return an.award_amount_quantiles(_typed(spark, root, "processes")["processes"])
 
 
 def supplier_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each awarded supplier with its awards, base amount and watchlist flags."""
     return an.supplier_risk_profile(_typed(spark, root, "processes", *REGISTRIES))
 
 
 def delivery_shortfall_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Short-delivery contracts, lines and distinct amounts per supplier."""
     return an.delivery_shortfall_by_supplier(short_delivery_contracts(spark, root))
 
 
@@ -237,6 +252,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the deduplicating event stream until caught up and returns one event per contract."""
     base = scratch_dir(spark, "dedup")
     ev.run_to_end(ev.start_dedup(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
     return (spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out")
@@ -271,6 +287,7 @@ def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Events a 5-minute event-time watermark would discard as late, with the watermark."""
     return ev.late_events(_events(spark, root))
 
 
