@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from veeduria.functions.cleaning import (
     NOT_DEFINED,
+    clamped_difference,
     differs,
     is_supplier_sentinel,
     parse_decimal,
@@ -216,7 +217,7 @@ def costly_offer_evidence(processes: DataFrame, offers: DataFrame, nulls_first:
             .select("id_proceso_compra", "id_proceso", "id_nit_proveedor", "nombre_proveedor",
                     "monto_precio_base", "monto_total_adjudicado", "id_oferta", "oferta_id_nit_proveedor",
                     "oferta_nombre_proveedor", "monto_oferta",
-                    (F.col("monto_total_adjudicado") - F.col("monto_oferta")).cast("decimal(30,3)")
+                    clamped_difference("monto_total_adjudicado", "monto_oferta").cast("decimal(30,3)")
                     .alias("monto_diferencia_valor")))
 
 
