@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veeduria.operators.matching import bounded_broadcast, flag
+from veeduria.operators.matching import flag
 from veeduria.plans import indicators as ind
 from veeduria.session import shared_dir
 
@@ -74,7 +74,9 @@ def approx_distinct_bidders_per_buyer(offers: DataFrame, rsd: float = APPROX_RSD
     bids = offers.where(F.col("id_nit_entidad").isNotNull() & F.col("id_nit_proveedor").isNotNull())
     est = bids.groupBy("id_nit_entidad").agg(F.approx_count_distinct("id_nit_proveedor", rsd).alias("est"))
     small = est.where(F.col("est") <= exact_limit).select(F.col("id_nit_entidad").alias("_e"))
-    exact = (bids.join(bounded_broadcast(small), bids["id_nit_entidad"] == F.col("_e"), "left_semi")
+    # the small-buyer list grows with the data: adaptive execution picks the join
+    # strategy from its measured size
+    exact = (bids.join(small, bids["id_nit_entidad"] == F.col("_e"), "left_semi")
              .select("id_nit_entidad", "id_nit_proveedor").distinct()
              .groupBy("id_nit_entidad").agg(F.count(F.lit(1)).alias("exact")))
     return (est.join(exact, "id_nit_entidad", "left")

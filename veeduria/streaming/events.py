@@ -195,6 +195,7 @@ def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
     the whole table.
     """
     timed = (al.timed_events(events.select(*EVENT_COLUMNS))
+             .select("id_no_contrato", "hora_evento", "event_date", "event_time", "monto_contrato")
              .withColumn("_part", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id()))
     per_part = timed.groupBy("_part").agg(F.max("hora_evento").alias("_pmax"))
