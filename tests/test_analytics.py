@@ -1,4 +1,7 @@
-"""Analyses without a SQL statement, checked against brute force or tolerances."""
+"""Analyses without a SQL statement, checked against brute force or tolerances.
+
+Hand-written bids in these tests are made up.
+"""
 
 from __future__ import annotations
 

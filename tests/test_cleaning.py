@@ -1,4 +1,7 @@
-"""Parsing rules: every bad value becomes NULL, good values parse exactly."""
+"""Parsing rules: every bad value becomes NULL, good values parse exactly.
+
+All inputs, including the deliberately broken values, are made up for these tests.
+"""
 
 from __future__ import annotations
 

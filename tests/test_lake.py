@@ -1,5 +1,5 @@
 """Snapshot, result and serving-table writes are idempotent and never touch what they
-do not own."""
+do not own. Hand-written rows in these tests are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams end with the batch answer and survive a restart from their checkpoint."""
+"""Streams end with the batch answer and survive a restart from their checkpoint.
+
+Hand-written events and ids in these tests are made up.
+"""
 
 from __future__ import annotations
 
