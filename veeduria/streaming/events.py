@@ -85,10 +85,11 @@ def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days:
     """The contract events of one micro-batch that are new: the best copy per id within
     the batch (earliest, then larger amount), minus ids emitted by earlier batches.
 
-    Earlier emissions are read from ``seen_dir`` (Parquet partitioned by ``lote``, the
-    batch id), restricted to batches before this one, so a replayed batch sees exactly
-    what it saw the first time, and to event days within ``retention_days`` of the
-    batch's earliest day, which bounds the lookup like a watermark would.
+    Earlier emissions are read from ``seen_dir`` (Parquet partitioned by event day
+    ``dia`` and batch id ``lote``), restricted to batches before this one, so a
+    replayed batch sees exactly what it saw the first time, and to event days within
+    ``retention_days`` of the batch's earliest day; both filters prune whole folders,
+    which bounds the lookup like a watermark would.
     """
     best = al.dedup_events(batch)
     spark = batch.sparkSession
@@ -103,7 +104,7 @@ def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days:
 
 def _remember(fresh: DataFrame, seen_dir: str, batch_id: int) -> None:
     (fresh.select("id_no_contrato", F.col("event_date").alias("dia"), F.lit(batch_id).alias("lote"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(seen_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "lote").parquet(seen_dir))
 
 
 def lake_exists(spark: SparkSession, path: str) -> bool:
