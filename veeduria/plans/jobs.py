@@ -9,6 +9,7 @@ date, one result date, one event day), so any job can be rerun after a failure.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,23 @@ ALERT_REGISTRIES = ("processes", "companies", "pep", "sensitive_posts", "cancell
                     "unfinished_works", "fiscal_liability")
 
 
-def load_snapshots(spark: SparkSession, raw_root: str, lake_root: str, as_of: dt.date, datasets=None) -> list[str]:
-    """Normalises raw exports and stores each as the ``as_of`` snapshot of its dataset."""
+def load_snapshots(spark: SparkSession, raw_root: str, lake_root: str, as_of: dt.date, datasets=None,
+                   parallel: int = 4) -> list[str]:
+    """Normalises raw exports and stores each as the ``as_of`` snapshot of its dataset.
+
+    The datasets are independent map-only jobs, so up to ``parallel`` of them are
+    submitted at once: small registries then share the cluster with the large exports
+    instead of running one after another. Each write replaces only its own date folder,
+    so a failed run can simply be repeated.
+    """
     names = list(EXPORT_TABLES) if datasets is None else list(datasets)
-    paths = []
-    for name in names:
+
+    def load(name):
         typed = normalize(read_export(spark, raw_root, EXPORT_TABLES[name]), DATASETS[name], as_of)
-        paths.append(lake.write_snapshot(typed, lake_root, name, as_of))
-    return paths
+        return lake.write_snapshot(typed, lake_root, name, as_of)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(load, names))
 
 
 def weekly_run(spark: SparkSession, raw_root: str, lake_root: str, as_of: dt.date) -> DataFrame:
