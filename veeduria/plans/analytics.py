@@ -64,6 +64,7 @@ def top_bidders(offers: DataFrame, k: int = TOP_BIDDERS) -> DataFrame:
     above = Window.orderBy(F.col("ofertas").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (hist.withColumn("rango", (F.lit(1) + F.coalesce(F.sum("n").over(above), F.lit(0))).cast("int"))
              .where(F.col("rango") <= k).select("ofertas", "rango"))
+    # ranks holds at most k rows (one per distinct count ranked <= k)
     return counts.join(F.broadcast(ranks), "ofertas").select("id_nit_proveedor", "ofertas", "rango")
 
 

@@ -204,6 +204,7 @@ def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
     before = per_part.withColumn("_prev", F.max("_pmax").over(earlier)).select("_part", "_prev")
     running = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("_prev"), F.max("hora_evento").over(running))
+    # one row per input partition
     marked = (timed.join(F.broadcast(before), "_part", "left")
               .withColumn("marca_agua", seen - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")))
     return (marked.where(F.col("hora_evento") < F.col("marca_agua"))
