@@ -52,20 +52,46 @@ def test_alert_stream_in_two_batches_equals_batch_feed(spark, small_dir):
         stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
         ev.run_to_end(ev.start_alerts(stream, registries, f"{base}/out", f"{base}/ck"))
         rest.write.mode("ignore").json(f"{base}/landing/b")
-    got = ev.read_alerts(spark, f"{base}/out")
+    got = ev.read_alerts(spark, f"{base}/out", f"{base}/ck")
     assert same_rows(got.collect(), al.alert_feed(raw, registries).collect())
 
 
-def test_later_copy_of_an_emitted_contract_is_ignored(spark):
+def test_a_better_later_copy_replaces_the_emitted_one(spark):
     base = tempfile.mkdtemp(prefix="run-dedup-")
+
+    def run():
+        stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
+        ev.run_to_end(ev.start_dedup(stream, f"{base}/out", f"{base}/ck"))
+
+    def current():
+        return [(r.id_no_contrato, str(r.monto_contrato))
+                for r in ev.read_first_events(spark, f"{base}/out", f"{base}/ck").collect()]
+
     events(spark, [event("CO1.REQ.1", time="101500", amount="5")]).write.json(f"{base}/landing/a")
-    stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
-    ev.run_to_end(ev.start_dedup(stream, f"{base}/out", f"{base}/ck"))
-    events(spark, [event("CO1.REQ.1", time="101000", amount="9")]).write.json(f"{base}/landing/b")
-    stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
-    ev.run_to_end(ev.start_dedup(stream, f"{base}/out", f"{base}/ck"))
-    got = spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out").collect()
-    assert [(r.id_no_contrato, str(r.monto_contrato)) for r in got] == [("CO1.REQ.1", "5.000")]
+    run()
+    assert current() == [("CO1.REQ.1", "5.000")]
+    # a later, worse copy changes nothing; an earlier-timed copy arriving late wins
+    events(spark, [event("CO1.REQ.1", time="102000", amount="8")]).write.json(f"{base}/landing/b")
+    run()
+    assert current() == [("CO1.REQ.1", "5.000")]
+    events(spark, [event("CO1.REQ.1", time="101000", amount="9")]).write.json(f"{base}/landing/c")
+    run()
+    assert current() == [("CO1.REQ.1", "9.000")]
+
+
+def test_alert_stream_is_exact_whatever_the_arrival_order(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-order-")
+    raw = read_export(spark, small_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)
+    registries = q._typed(spark, small_dir, "processes", *q.REGISTRIES)
+    # three landings in an order unrelated to contract ids, so copies of one contract
+    # arrive in different micro-batches
+    third = F.abs(F.hash("id_nit_proveedor", "event_time")) % 3
+    for i in range(3):
+        raw.where(third == i).write.json(f"{base}/landing/{i}")
+        stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
+        ev.run_to_end(ev.start_alerts(stream, registries, f"{base}/out", f"{base}/ck"))
+    got = ev.read_alerts(spark, f"{base}/out", f"{base}/ck")
+    assert same_rows(got.collect(), al.alert_feed(raw, registries).collect())
 
 
 def test_window_totals_stream_emits_windows_once_the_watermark_passes(spark):
@@ -165,6 +191,6 @@ def test_new_registry_snapshot_is_used_by_the_next_batch(spark, tiny_dir):
     lake.write_snapshot(normalize(pep, "pep", later), lake_root, "pep", later)
     events(spark, [event("CO1.REQ.2", supplier="111222333")]).write.json(f"{base}/landing/b")
     run()
-    got = spark.read.schema(ev.ALERT_SCHEMA).json(f"{base}/out").where(
+    got = ev.read_alerts(spark, f"{base}/out", f"{base}/ck").where(
         "nombre_indicador = 'contratos con proveedores PEP'").collect()
     assert {(r.id_no_contrato, r.tipo_alerta_irregularidad) for r in got} == {("CO1.REQ.1", "No"), ("CO1.REQ.2", "Si")}

@@ -255,8 +255,7 @@ def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Runs the deduplicating event stream until caught up and returns one event per contract."""
     base = scratch_dir(spark, "dedup")
     ev.run_to_end(ev.start_dedup(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
-    return (spark.read.schema(ev.TIMED_EVENT_SCHEMA).parquet(f"{base}/out")
-            .select(*[f.name for f in ev.TIMED_EVENT_SCHEMA.fields]))
+    return ev.read_first_events(spark, f"{base}/out", f"{base}/checkpoint")
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +263,7 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "alerts")
     registries = _typed(spark, root, "processes", *REGISTRIES)
     ev.run_to_end(ev.start_alerts(_event_stream(spark, root), registries, f"{base}/out", f"{base}/checkpoint"))
-    return ev.read_alerts(spark, f"{base}/out")
+    return ev.read_alerts(spark, f"{base}/out", f"{base}/checkpoint")
 
 
 def alerts_with_fresh_registries(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +276,7 @@ def alerts_with_fresh_registries(spark: SparkSession, root: str) -> DataFrame:
 
     ev.run_to_end(ev.start_alerts_with_fresh_registries(_event_stream(spark, root), newest, f"{base}/out",
                                                         f"{base}/checkpoint"))
-    return spark.read.schema(ev.ALERT_SCHEMA).json(f"{base}/out").select(*al.ALERT_COLUMNS)
+    return ev.read_alerts(spark, f"{base}/out", f"{base}/checkpoint")
 
 
 def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:

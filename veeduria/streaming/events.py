@@ -6,8 +6,9 @@
   without a date into a separate error output (two checkpointed sinks).
 * :func:`first_events` keeps one event per contract id across a stream: within a
   micro-batch (``foreachBatch``) the earliest copy wins (then the larger amount), and
-  ids already emitted by earlier batches are removed with an anti-join against a small
-  store of emitted ids. Everything runs as JVM DataFrame operations; each batch writes
+  it is emitted only when it beats the copy emitted by an earlier batch (compared
+  against a store of emitted events). Readers take each id's latest emission
+  (:func:`current_view`). Everything runs as JVM DataFrame operations; each batch writes
   into its own ``lote=<batch id>`` partitions, so a replayed batch replaces itself.
 * :func:`start_alerts` runs all eight alert rules in one checkpointed query and appends
   alert rows as JSON partitioned by indicator.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veeduria.plans import alerts as al
+from veeduria.operators.matching import keep_first
 from veeduria.plans.alerts import EVENT_COLUMNS, WINDOW
 from veeduria.sources.exports import EVENT_SCHEMA
 
@@ -37,9 +39,10 @@ WATERMARK = "5 minutes"
 # are not emitted again.
 RETENTION_DAYS = 30
 
-TIMED_EVENT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("hora_evento", T.TimestampNTZType())])
-SEEN_SCHEMA = T.StructType([T.StructField("id_no_contrato", T.StringType()), T.StructField("dia", T.DateType()),
-                            T.StructField("lote", T.LongType())])
+TIMED_EVENT_SCHEMA_FIELDS = EVENT_SCHEMA.fields + [T.StructField("hora_evento", T.TimestampNTZType())]
+TIMED_EVENT_SCHEMA = T.StructType(TIMED_EVENT_SCHEMA_FIELDS)
+SEEN_SCHEMA = T.StructType(TIMED_EVENT_SCHEMA_FIELDS + [T.StructField("dia", T.DateType()),
+                                                        T.StructField("lote", T.LongType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("id_no_contrato", T.StringType()),
     T.StructField("nombre_grupo_indicador", T.StringType()),
@@ -82,14 +85,16 @@ def start_routing(events: DataFrame, out_dir: str, error_dir: str, checkpoint: s
 
 
 def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """The contract events of one micro-batch that are new: the best copy per id within
-    the batch (earliest, then larger amount), minus ids emitted by earlier batches.
-
-    Earlier emissions are read from ``seen_dir`` (Parquet partitioned by event day
-    ``dia`` and batch id ``lote``), restricted to batches before this one, so a
-    replayed batch sees exactly what it saw the first time, and to event days within
-    ``retention_days`` of the batch's earliest day; both filters prune whole folders,
-    which bounds the lookup like a watermark would.
+    """The contract events one micro-batch has to emit: per contract id, the best copy
+    in the batch (earliest, then larger amount, then the other columns), kept only when
+    the id was never emitted or the new copy beats the one emitted before.
+
+    Earlier emissions are read from ``seen_dir`` (the emitted events, partitioned by
+    event day ``dia`` and batch id ``lote``), restricted to batches before this one, so
+    a replayed batch decides exactly as the first attempt did, and to event days within
+    ``retention_days`` of the batch's earliest day; both filters prune whole folders.
+    Readers take each id's latest emission (:func:`current_view`), so the result equals
+    the batch answer whatever order the copies arrive in.
     """
     best = al.dedup_events(batch)
     spark = batch.sparkSession
@@ -99,14 +104,29 @@ def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days:
     seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("lote") < F.lit(batch_id))
     if first_day is not None:
         seen = seen.where(F.col("dia") >= F.lit(first_day - dt.timedelta(days=retention_days)))
-    return best.join(seen.select("id_no_contrato"), "id_no_contrato", "left_anti")
+    emitted = keep_first(seen.join(best.select("id_no_contrato"), "id_no_contrato", "left_semi"),
+                         ["id_no_contrato"], [F.col("lote").desc()])
+    candidates = (best.withColumn("_nuevo", F.lit(1))
+                  .unionByName(emitted.select(*best.columns).withColumn("_nuevo", F.lit(0))))
+    # an identical copy keeps the earlier emission (the old row sorts first on ties)
+    winners = keep_first(candidates, ["id_no_contrato"], al.event_order() + [F.col("_nuevo").asc()])
+    return winners.where(F.col("_nuevo") == 1).drop("_nuevo")
 
 
 def _remember(fresh: DataFrame, seen_dir: str, batch_id: int) -> None:
-    (fresh.select("id_no_contrato", F.col("event_date").alias("dia"), F.lit(batch_id).alias("lote"))
+    (fresh.withColumn("dia", F.col("event_date")).withColumn("lote", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "lote").parquet(seen_dir))
 
 
+def current_view(rows: DataFrame, seen_dir: str) -> DataFrame:
+    """Rows of a batch-partitioned output (with ``id_no_contrato`` and ``lote``) that
+    belong to each contract's latest emission."""
+    spark = rows.sparkSession
+    latest = (spark.read.schema(SEEN_SCHEMA).parquet(seen_dir)
+              .groupBy("id_no_contrato").agg(F.max("lote").alias("lote")))
+    return rows.join(latest, ["id_no_contrato", "lote"], "left_semi")
+
+
 def lake_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,11 +138,11 @@ def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = T
     """One event per contract id, appended as Parquet under ``lote=<batch>`` folders.
     Each batch overwrites only its own folder, so a replay after a failure replaces
     what the failed attempt wrote."""
-    seen_dir = f"{checkpoint.rstrip('/')}_seen"
+    seen_dir = emitted_dir(checkpoint)
 
     def process(batch: DataFrame, batch_id: int):
         fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
-        (fresh.withColumn("lote", F.lit(batch_id)).write.mode("overwrite")
+        (fresh.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(out_dir))
         _remember(fresh, seen_dir, batch_id)
         fresh.unpersist()
@@ -138,11 +158,11 @@ def start_alerts(events: DataFrame, registries: dict, out_dir: str, checkpoint:
     replacing only its own partitions; registry key sets are built and sized once."""
     keys = al.registry_keys(registries)
     rules = list(al.RULES)
-    seen_dir = f"{checkpoint.rstrip('/')}_seen"
+    seen_dir = emitted_dir(checkpoint)
 
     def process(batch: DataFrame, batch_id: int):
         fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
-        alerts = al.alert_rows(al.flag_events(fresh, keys), rules).withColumn("lote", F.lit(batch_id))
+        alerts = al.alert_rows(al.flag_events(fresh, keys), rules).withColumn("lote", F.lit(batch_id).cast("long"))
         (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("nombre_indicador", "lote").json(out_dir))
         _remember(fresh, seen_dir, batch_id)
@@ -152,8 +172,21 @@ def start_alerts(events: DataFrame, registries: dict, out_dir: str, checkpoint:
     return _trigger(writer, once, interval).start()
 
 
-def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).json(out_dir).select(*al.ALERT_COLUMNS)
+def emitted_dir(checkpoint: str) -> str:
+    """Where a stream started with ``checkpoint`` keeps the events it emitted."""
+    return f"{checkpoint.rstrip('/')}_seen"
+
+
+def read_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The current alerts of :func:`start_alerts`: each contract's latest emission."""
+    rows = spark.read.schema(T.StructType(ALERT_SCHEMA.fields + [T.StructField("lote", T.LongType())])).json(out_dir)
+    return current_view(rows, emitted_dir(checkpoint)).select(*al.ALERT_COLUMNS)
+
+
+def read_first_events(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The current output of :func:`start_dedup`: one event per contract id."""
+    rows = spark.read.schema(T.StructType(TIMED_EVENT_SCHEMA_FIELDS + [T.StructField("lote", T.LongType())])).parquet(out_dir)
+    return current_view(rows, emitted_dir(checkpoint)).select(*[f.name for f in TIMED_EVENT_SCHEMA_FIELDS])
 
 
 def window_totals(events: DataFrame) -> DataFrame:
@@ -216,18 +249,23 @@ def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
 
 
 def start_alerts_with_fresh_registries(events: DataFrame, load_registries, out_dir: str, checkpoint: str,
-                                       once: bool = True, interval: str = "30 seconds"):
+                                       once: bool = True, interval: str = "30 seconds",
+                                       retention_days: int = RETENTION_DAYS):
     """Alerts where every micro-batch screens against the registries that
     ``load_registries()`` returns at that moment (e.g. the newest snapshots), so a new
-    snapshot is picked up between batches without restarting. Each batch is written to
-    its own ``batch=<id>`` folder in overwrite mode, so a replayed batch replaces itself.
-    Repeats of a contract id are removed within each batch."""
+    snapshot is picked up between batches without restarting. Contracts are emitted as
+    in :func:`start_alerts`; read the result with :func:`read_alerts`."""
+    seen_dir = emitted_dir(checkpoint)
 
     def screen_batch(batch: DataFrame, batch_id: int):
-        alerts = al.screen(batch, load_registries())
-        alerts.write.mode("overwrite").json(f"{out_dir}/batch={batch_id:012d}")
+        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
+        alerts = al.screen(fresh, load_registries(), deduplicate=False).withColumn("lote", F.lit(batch_id).cast("long"))
+        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("nombre_indicador", "lote").json(out_dir))
+        _remember(fresh, seen_dir, batch_id)
+        fresh.unpersist()
 
-    writer = (events.writeStream.foreachBatch(screen_batch).option("checkpointLocation", checkpoint))
+    writer = events.writeStream.foreachBatch(screen_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
