@@ -13,8 +13,6 @@ when the key set is proven small), and the eight flags are turned into rows with
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,6 +152,3 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
                  F.sum(F.when(si, F.col("monto_contrato"))).cast("decimal(38,3)").alias("monto_si"))
             .select("dia", "nombre_grupo_indicador", "nombre_indicador", "eventos", "alertas_si", "monto_si"))
 
-
-def union_all(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -174,6 +174,8 @@ def co_bidding_groups(offers: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"co-bidding groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamano_grupo"))
     return (labels.join(sizes, "label")
             .select(F.col("s").alias("id_nit_proveedor"), F.col("label").alias("grupo"), "tamano_grupo"))

@@ -635,9 +635,3 @@ def normalize(df: DataFrame, dataset: str | Dataset, as_of: dt.date, columns=Non
             out = out.select(*out.columns[:pos], expr, *out.columns[pos:])
     return out.withColumn(SNAPSHOT_COLUMN, F.lit(as_of).cast("date"))
 
-
-def output_schema(dataset: str, df: DataFrame) -> list[tuple[str, str]]:
-    """(name, type) of the normalised columns for the columns ``df`` carries."""
-    ds = DATASETS[dataset]
-    cols = [(f.out, rule_type(f.rule)) for f, _ in resolved_fields(ds, df)]
-    return cols
