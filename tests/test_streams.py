@@ -53,7 +53,12 @@ def test_alert_stream_in_two_batches_equals_batch_feed(spark, small_dir):
         ev.run_to_end(ev.start_alerts(stream, registries, f"{base}/out", f"{base}/ck"))
         rest.write.mode("ignore").json(f"{base}/landing/b")
     got = ev.read_alerts(spark, f"{base}/out", f"{base}/ck")
-    assert same_rows(got.collect(), al.alert_feed(raw, registries).collect())
+    expected = al.alert_feed(raw, registries).collect()
+    assert same_rows(got.collect(), expected)
+    served = ev.publish_alerts(spark, f"{base}/out", f"{base}/ck", f"{base}/serving")
+    assert same_rows(served.collect(), expected)
+    again = ev.publish_alerts(spark, f"{base}/out", f"{base}/ck", f"{base}/serving")
+    assert same_rows(again.collect(), expected)
 
 
 def test_a_better_later_copy_replaces_the_emitted_one(spark):

@@ -189,6 +189,15 @@ def read_first_events(spark: SparkSession, out_dir: str, checkpoint: str) -> Dat
     return current_view(rows, emitted_dir(checkpoint)).select(*[f.name for f in TIMED_EVENT_SCHEMA_FIELDS])
 
 
+def publish_alerts(spark: SparkSession, out_dir: str, checkpoint: str, serving_dir: str) -> DataFrame:
+    """Materialises the current alerts as a serving table partitioned by event day
+    (``dia``); each run replaces exactly the days it carries, in one write."""
+    current = read_alerts(spark, out_dir, checkpoint).withColumn("dia", F.to_date("fecha_ejecucion"))
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia")
+     .parquet(serving_dir))
+    return spark.read.parquet(serving_dir).select(*al.ALERT_COLUMNS)
+
+
 def window_totals(events: DataFrame) -> DataFrame:
     """Events per contract and 5-minute event-time window (repeats included): count,
     summed amount and latest event time. On a stream the 5-minute watermark closes
