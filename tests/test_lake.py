@@ -76,3 +76,22 @@ def test_event_day_rewrite_is_idempotent_and_local(spark, lake_root, tiny_dir):
     assert once == twice == events.where(events.event_date == days[1]).count()
     first_day = spark.read.parquet(lake_root).where(f"event_date = '{days[0]}'").count()
     assert first_day == events.where(events.event_date == days[0]).count()
+
+
+def test_weekly_run_reads_delivered_csv_and_json_exports(spark, lake_root, tiny_dir):
+    from veeduria.plans.datasets import PROCESSES_FIELDS, key_form
+    from veeduria.sources.exports import EXPORT_TABLES, read_export
+    raw_root = tempfile.mkdtemp(prefix="run-exports-")
+    headers = {key_form(f.key or f.header): f.header for f in PROCESSES_FIELDS}
+    for dataset, table in EXPORT_TABLES.items():
+        df = read_export(spark, tiny_dir, table)
+        if dataset == "processes":
+            cols = [(F.col(c).getField("url") if c == "urlproceso" else F.col(c)).alias(headers.get(key_form(c), c))
+                    for c in df.columns]
+            df.select(*cols).coalesce(1).write.option("header", True).csv(os.path.join(raw_root, f"{table}.csv"))
+        else:
+            df.write.parquet(os.path.join(raw_root, f"{table}.parquet"))
+    via_csv = {r.nombre_indicador: r for r in jobs.weekly_run(spark, raw_root, lake_root, AS_OF).collect()}
+    other = tempfile.mkdtemp(prefix="run-lake-")
+    direct = {r.nombre_indicador: r for r in jobs.weekly_run(spark, tiny_dir, other, AS_OF).collect()}
+    assert via_csv == direct and len(direct) == 10

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, normalize
+from veeduria.sources.fs import path_exists
 
 # The fixed schema of a contract event, as producers send it.
 EVENT_SCHEMA = T.StructType([
@@ -30,13 +31,24 @@ EVENT_SCHEMA = T.StructType([
 EVENTS_TABLE = "eventos_contrato"
 
 
-def export_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}.parquet"
+def export_path(root: str, table: str, kind: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{table}.{kind}"
 
 
 def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One raw export stored as Parquet under ``root``."""
-    return spark.read.parquet(export_path(root, table))
+    """One raw export under ``root``, as Parquet (``<table>.parquet``), as delivered
+    header CSV (``<table>.csv``) or as a JSON array (``<table>.json``), whichever
+    exists, in that order."""
+    for kind in ("parquet", "csv", "json"):
+        path = export_path(root, table, kind)
+        if not path_exists(spark, path):
+            continue
+        if kind == "csv":
+            return read_csv_export(spark, path)
+        if kind == "json":
+            return read_json_export(spark, path, partitions=spark.sparkContext.defaultParallelism)
+        return spark.read.parquet(path)
+    raise FileNotFoundError(f"no export {table} under {root}")
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:

@@ -33,6 +33,7 @@ from veeduria.plans import alerts as al
 from veeduria.operators.matching import keep_first
 from veeduria.plans.alerts import EVENT_COLUMNS, WINDOW
 from veeduria.sources.exports import EVENT_SCHEMA
+from veeduria.sources.fs import path_exists
 
 WATERMARK = "5 minutes"
 # How many event days an emitted contract id is remembered, so that later copies of it
@@ -98,7 +99,7 @@ def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days:
     """
     best = al.dedup_events(batch)
     spark = batch.sparkSession
-    if not lake_exists(spark, seen_dir):
+    if not path_exists(spark, seen_dir):
         return best
     first_day = best.agg(F.min("event_date")).first()[0]
     seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("lote") < F.lit(batch_id))
@@ -127,12 +128,6 @@ def current_view(rows: DataFrame, seen_dir: str) -> DataFrame:
     return rows.join(latest, ["id_no_contrato", "lote"], "left_semi")
 
 
-def lake_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True, interval: str = "30 seconds",
                 retention_days: int = RETENTION_DAYS):
     """One event per contract id, appended as Parquet under ``lote=<batch>`` folders.
