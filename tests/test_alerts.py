@@ -84,3 +84,11 @@ def test_feed_does_not_depend_on_repeats_or_order(spark, small_dir):
     base = al.alert_feed(ev, t).collect()
     shuffled = ev.unionByName(ev.sample(0.3, seed=3)).repartition(5)
     assert same_rows(al.alert_feed(shuffled, t).collect(), base)
+
+
+def test_salted_registry_keys_give_the_same_alerts(spark, small_dir):
+    from veeduria import queries as q
+    from veeduria.sources.exports import read_export
+    t = q._typed(spark, small_dir, "processes", *q.REGISTRIES)
+    ev = read_export(spark, small_dir, "eventos_contrato")
+    assert same_rows(al.screen(ev, t, max_rows=0).collect(), al.screen(ev, t).collect())

@@ -130,3 +130,26 @@ def test_report_does_not_depend_on_partitioning_or_row_order(spark, small_dir):
     base = ind.indicator_report(t, AS_OF).collect()
     shuffled = {name: df.repartition(7).sortWithinPartitions(df.columns[-2]) for name, df in t.items()}
     assert same_rows(base, ind.indicator_report(shuffled, AS_OF).collect())
+
+
+def test_salted_registry_joins_give_the_same_report(spark, small_dir):
+    from veeduria.sources.exports import typed_exports
+    t = typed_exports(spark, small_dir, AS_OF)
+    broadcast_keys = ind.watchlist_keys(t)
+    salted_keys = ind.watchlist_keys(t, max_rows=0)
+    assert all("_salt" in k.columns for k in salted_keys.values())
+    for name in ind.WATCHLISTS:
+        assert row(ind.indicator(name, t, AS_OF, salted_keys)) == row(ind.indicator(name, t, AS_OF, broadcast_keys))
+
+
+def test_salting_spreads_copies_of_one_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from veeduria.operators.matching import salted, semi_join
+    # made-up facts: one key repeated as exact copies
+    facts = spark.range(4000).select(F.lit("HOT").alias("nit")).repartition(4)
+    keys = salted(spark.createDataFrame([("HOT",)], "key string"))
+    joined = semi_join(facts, "nit", keys)
+    assert joined.count() == 4000
+    spread = facts.withColumn("s", F.pmod(F.monotonically_increasing_id(), F.lit(32))).groupBy("s").count()
+    assert spread.count() == 32

@@ -8,8 +8,8 @@ size-checked broadcasting.
 * :func:`key_set` reduces a registry to its distinct non-NULL keys before any join, so a
   registry listing a person twice never multiplies the fact rows.
 * :func:`bounded_broadcast` broadcasts a key set only after proving it is small (a
-  ``limit(n + 1).count()`` on the key set); otherwise the join stays a shuffle join and
-  adaptive execution may still pick a broadcast or split skewed partitions at run time.
+  ``limit(n + 1).count()`` on the key set); otherwise the key set is salted (replicated
+  over a fixed number of salt values) so the shuffle join spreads hot keys.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Key sets at most this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Larger key sets are replicated this many times so hot keys spread over as many tasks.
+SALTS = 32
 
 
 def asc(name: str) -> Column:
@@ -64,23 +66,48 @@ def bounded_broadcasts(frames: dict, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     counts = {row["i"]: row["n"] for row in sizes.collect()}
     out = dict(frames)
     for i, name in enumerate(static):
-        if counts[i] <= max_rows:
-            out[name] = F.broadcast(static[name])
+        out[name] = F.broadcast(static[name]) if counts[i] <= max_rows else salted(static[name])
     return out
 
 
+def salted(keys: DataFrame, salts: int = SALTS) -> DataFrame:
+    """A key set too large to broadcast, replicated once per salt value (``_salt``).
+
+    Joining it with :func:`_keyed_join` spreads the fact rows of every key over
+    ``salts`` tasks, so one key holding a third of the fact rows (even as exact copies)
+    no longer lands in a single task. Each fact row matches exactly one replica, so the
+    result is the same as the plain join.
+    """
+    return keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def _keyed_join(df: DataFrame, column: str, keys: DataFrame, how: str) -> DataFrame:
+    if "_salt" not in keys.columns:
+        return df.join(keys, df[column] == keys["key"], how)
+    salts = SALTS
+    spread = df.withColumn("_fact_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    joined = spread.join(keys, (spread[column] == keys["key"]) & (spread["_fact_salt"] == keys["_salt"]), how)
+    return joined.drop("_fact_salt", "_salt")
+
+
 def semi_join(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``keys`` (a one-column ``key`` frame,
-    already sized with :func:`bounded_broadcasts`)."""
-    return df.join(keys, df[column] == keys["key"], "left_semi")
+    sized with :func:`bounded_broadcasts`: broadcast when small, salted otherwise)."""
+    return _keyed_join(df, column, keys, "left_semi")
 
 
 def flag(df: DataFrame, column: str, keys: DataFrame, flag_name: str) -> DataFrame:
     """Adds boolean ``flag_name``: true when ``column`` is among ``keys``; every row kept."""
-    k = keys.select(F.col("key").alias(f"_{flag_name}_key"), F.lit(True).alias(f"_{flag_name}_hit"))
-    out = df.join(k, df[column] == k[f"_{flag_name}_key"], "left")
+    k = keys.withColumn(f"_{flag_name}_hit", F.lit(True))
+    k = k.select(*[c for c in k.columns if c in ("key", "_salt", f"_{flag_name}_hit")])
+    out = _keyed_join(df, column, k, "left")
     return (out.withColumn(flag_name, F.coalesce(F.col(f"_{flag_name}_hit"), F.lit(False)))
-               .drop(f"_{flag_name}_key", f"_{flag_name}_hit"))
+               .drop("key", f"_{flag_name}_hit"))
+
+
+def listed_join(df: DataFrame, column: str, listings: DataFrame) -> DataFrame:
+    """Fact rows matched to per-key listing counts (``key``, ``listed``), inner join."""
+    return _keyed_join(df, column, listings, "inner").drop("key")
 
 
 def multiplicity(df: DataFrame, column: str) -> DataFrame:

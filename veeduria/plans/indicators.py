@@ -43,6 +43,7 @@ from veeduria.operators.matching import (
     desc,
     keep_first,
     key_set,
+    listed_join,
     multiplicity,
     semi_join,
 )
@@ -308,7 +309,7 @@ def inactive_suppliers(processes: DataFrame, company_ids: DataFrame, as_of: dt.d
 
 def _listed_pairs(facts: DataFrame, column: str, listings: DataFrame) -> DataFrame:
     """Fact rows matched to a registry, with how often the registry lists the key."""
-    return facts.join(listings, facts[column] == listings["key"], "inner").drop("key")
+    return listed_join(facts, column, listings)
 
 
 def pep_pairs(processes: DataFrame, pep_listings: DataFrame) -> DataFrame:
