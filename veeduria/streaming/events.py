@@ -115,8 +115,9 @@ def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days:
 
 
 def _remember(fresh: DataFrame, seen_dir: str, batch_id: int) -> None:
+    # one file per event day and batch keeps the store's file count small
     (fresh.withColumn("dia", F.col("event_date")).withColumn("lote", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "lote").parquet(seen_dir))
+     .repartition("dia").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "lote").parquet(seen_dir))
 
 
 def current_view(rows: DataFrame, seen_dir: str) -> DataFrame:
