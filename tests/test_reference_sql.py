@@ -43,6 +43,7 @@ CASES = {
     "buyer_supplier_concentration": (q.buyer_supplier_concentration, ref.BUYER_SUPPLIER_CONCENTRATION),
     "supplier_risk_profile": (q.supplier_risk_profile, ref.SUPPLIER_RISK_PROFILE),
     "delivery_shortfall_by_supplier": (q.delivery_shortfall_by_supplier, ref.DELIVERY_SHORTFALL_BY_SUPPLIER),
+    "co_bidding_groups": (q.co_bidding_groups, ref.CO_BIDDING_GROUPS),
 }
 
 

@@ -644,3 +644,14 @@ _PROCESS_OUTPUTS = list(_NORMALIZED["procesos"][0]) + ["fecha_corte_datos"]
 DIALECT_PARITY = "SELECT columna, CAST(CASE WHEN columna = 'desc_url_proceso' THEN 2 * (SELECT count(*) FROM procesos " \
                  "WHERE urlproceso.url IS NOT NULL) ELSE 0 END AS BIGINT) AS filas_distintas FROM (VALUES " + \
                  ", ".join(f"('{c}')" for c in _PROCESS_OUTPUTS) + ") AS v(columna)"
+
+# Suppliers linked through shared portfolios: reachability by a recursive query, the
+# group is the smallest reachable supplier id.
+CO_BIDDING_GROUPS = "WITH RECURSIVE " + PRELUDE.strip() + """,
+E AS (SELECT DISTINCT id_nit_proveedor AS s, id_proceso_compra AS p FROM O
+      WHERE id_nit_proveedor IS NOT NULL AND id_proceso_compra IS NOT NULL),
+N AS (SELECT DISTINCT id_nit_proveedor AS s FROM O WHERE id_nit_proveedor IS NOT NULL),
+ADJ AS (SELECT a.s AS x, b.s AS y FROM E a JOIN E b ON a.p = b.p UNION SELECT s, s FROM N),
+R(a, b) AS (SELECT x, y FROM ADJ UNION SELECT R.a, ADJ.y FROM R JOIN ADJ ON R.b = ADJ.x),
+G AS (SELECT a AS id_nit_proveedor, min(b) AS grupo FROM R GROUP BY a)
+SELECT id_nit_proveedor, grupo, count(*) OVER (PARTITION BY grupo) AS tamano_grupo FROM G"""
