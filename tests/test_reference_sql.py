@@ -44,6 +44,7 @@ CASES = {
     "supplier_risk_profile": (q.supplier_risk_profile, ref.SUPPLIER_RISK_PROFILE),
     "delivery_shortfall_by_supplier": (q.delivery_shortfall_by_supplier, ref.DELIVERY_SHORTFALL_BY_SUPPLIER),
     "co_bidding_groups": (q.co_bidding_groups, ref.CO_BIDDING_GROUPS),
+    "award_amount_quantiles": (q.award_amount_quantiles, ref.AWARD_AMOUNT_QUANTILES),
 }
 
 

@@ -655,3 +655,15 @@ ADJ AS (SELECT a.s AS x, b.s AS y FROM E a JOIN E b ON a.p = b.p UNION SELECT s,
 R(a, b) AS (SELECT x, y FROM ADJ UNION SELECT R.a, ADJ.y FROM R JOIN ADJ ON R.b = ADJ.x),
 G AS (SELECT a AS id_nit_proveedor, min(b) AS grupo FROM R GROUP BY a)
 SELECT id_nit_proveedor, grupo, count(*) OVER (PARTITION BY grupo) AS tamano_grupo FROM G"""
+
+# Lower quantiles: the value at rank ceil(q * n) of the sorted awarded amounts of a year
+# (rank computed in double precision).
+AWARD_AMOUNT_QUANTILES = _with("""
+X AS (SELECT CAST(year(fecha_publicacion) AS INTEGER) AS anio, monto_total_adjudicado AS m FROM PD
+      WHERE monto_total_adjudicado > 0),
+G AS (SELECT anio, count(*) AS procesos, list_sort(list(m)) AS v FROM X GROUP BY anio)
+SELECT anio, procesos,
+       CAST(v[CAST(greatest(1, ceil(CAST(0.5 AS DOUBLE) * procesos)) AS BIGINT)] AS DECIMAL(30,3)) AS p50,
+       CAST(v[CAST(greatest(1, ceil(CAST(0.9 AS DOUBLE) * procesos)) AS BIGINT)] AS DECIMAL(30,3)) AS p90,
+       CAST(v[CAST(greatest(1, ceil(CAST(0.99 AS DOUBLE) * procesos)) AS BIGINT)] AS DECIMAL(30,3)) AS p99
+FROM G""")
