@@ -2,8 +2,8 @@
 
 Jobs that cut lineage (iterative algorithms) or keep state (streams) need a folder every
 executor can reach. The cluster names it in ``spark.checkpoint.dir``; this module reads
-that setting and never overrides it. Only when it is unset (a laptop or a test session)
-does it fall back to a fresh local folder.
+that setting and never overrides it. Only when it is unset in a local-mode session (a
+laptop or a test) does it fall back to a fresh local folder; on a cluster it refuses.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # a single-machine session: a local folder is reachable by every executor thread
         configured = tempfile.mkdtemp(prefix="veeduria-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
