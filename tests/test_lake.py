@@ -95,3 +95,10 @@ def test_weekly_run_reads_delivered_csv_and_json_exports(spark, lake_root, tiny_
     other = tempfile.mkdtemp(prefix="run-lake-")
     direct = {r.nombre_indicador: r for r in jobs.weekly_run(spark, tiny_dir, other, AS_OF).collect()}
     assert via_csv == direct and len(direct) == 10
+
+
+def test_launcher_runs_the_weekly_job(spark, lake_root, tiny_dir, capsys):
+    from veeduria.__main__ import main
+    main(["weekly", "--exports", tiny_dir, "--lake", lake_root, "--as-of", AS_OF.isoformat()])
+    assert "abuso de la contrataci" in capsys.readouterr().out
+    assert lake.read_results(spark, lake_root, AS_OF).count() == 10
