@@ -279,9 +279,11 @@ def alerts_with_fresh_registries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per contract and 5-minute window totals: what the watermarked stream has emitted
-    once the watermark has passed every window."""
-    return ev.window_totals(_events(spark, root))
+    """Per contract and 5-minute window totals from the watermarked window stream, run
+    until caught up; windows still open at the end are included at their latest totals."""
+    base = scratch_dir(spark, "windows")
+    ev.run_to_end(ev.start_window_updates(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return ev.read_window_totals(spark, f"{base}/out")
 
 
 def late_event_drops(spark: SparkSession, root: str) -> DataFrame:

@@ -223,6 +223,29 @@ def start_window_totals(events: DataFrame, out_dir: str, checkpoint: str, once:
     return _trigger(writer, once, interval).start()
 
 
+def start_window_updates(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True,
+                         interval: str = "30 seconds"):
+    """Window totals in update mode: every micro-batch writes the windows it changed
+    (with their running totals) under its own ``lote=<batch>`` folder; the 5-minute
+    watermark still drops events older than it and frees the state of closed windows.
+    Read the result with :func:`read_window_totals`."""
+
+    def write(batch: DataFrame, batch_id: int):
+        (batch.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(out_dir))
+
+    writer = (window_totals(events).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, once, interval).start()
+
+
+def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each (contract, window) at its latest update."""
+    rows = spark.read.parquet(out_dir)
+    latest = keep_first(rows, ["id_no_contrato", "window"], [F.col("lote").desc()])
+    return latest.select("id_no_contrato", "window", "eventos", "monto_total", "ultima_hora")
+
+
 def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
     """Events that a ``delay_minutes`` event-time watermark discards, in arrival order.
 
