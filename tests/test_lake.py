@@ -102,3 +102,21 @@ def test_launcher_runs_the_weekly_job(spark, lake_root, tiny_dir, capsys):
     main(["weekly", "--exports", tiny_dir, "--lake", lake_root, "--as-of", AS_OF.isoformat()])
     assert "abuso de la contrataci" in capsys.readouterr().out
     assert lake.read_results(spark, lake_root, AS_OF).count() == 10
+
+
+def test_rescreen_day_is_idempotent_and_local(spark, lake_root, tiny_dir):
+    from veeduria.plans import alerts as al
+    from veeduria.sources.exports import read_export
+    jobs.load_snapshots(spark, tiny_dir, lake_root, AS_OF, jobs.ALERT_REGISTRIES)
+    events = read_export(spark, tiny_dir, "eventos_contrato")
+    days = sorted({r.event_date for r in events.select("event_date").distinct().collect() if r.event_date})
+    alerts_root = os.path.join(lake_root, "alerts")
+    first = jobs.rescreen_day(spark, events, lake_root, days[0], alerts_root).collect()
+    once = jobs.rescreen_day(spark, events, lake_root, days[1], alerts_root).collect()
+    twice = jobs.rescreen_day(spark, events, lake_root, days[1], alerts_root).collect()
+    assert same_rows(once, twice) and once
+    registries = lake.latest_snapshots(spark, lake_root, jobs.ALERT_REGISTRIES)
+    expected = al.alert_feed(events.where(events.event_date == days[1]), registries).collect()
+    assert same_rows(once, expected)
+    kept = spark.read.parquet(os.path.join(alerts_root, f"dia={days[0]}")).collect()
+    assert len(kept) == len(first)
