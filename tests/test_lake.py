@@ -120,3 +120,14 @@ def test_rescreen_day_is_idempotent_and_local(spark, lake_root, tiny_dir):
     assert same_rows(once, expected)
     kept = spark.read.parquet(os.path.join(alerts_root, f"dia={days[0]}")).collect()
     assert len(kept) == len(first)
+
+
+def test_routing_rerun_replaces_instead_of_appending(spark, lake_root, tiny_dir):
+    from veeduria.sources.exports import read_export
+    landing = os.path.join(lake_root, "landing")
+    events = read_export(spark, tiny_dir, "eventos_contrato")
+    events.write.json(landing)
+    out, errors = os.path.join(lake_root, "by_day"), os.path.join(lake_root, "errors")
+    first = {r.event_date: r.filas for r in jobs.route_events(spark, landing, out, errors).collect()}
+    again = {r.event_date: r.filas for r in jobs.route_events(spark, landing, out, errors).collect()}
+    assert first == again and sum(first.values()) == events.count()
