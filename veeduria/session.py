@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's intermediate output."""
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
     return f"{base.rstrip('/')}/veeduria/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage of iterative jobs, keeps costly steps from running again for every
+    consumer, and survives the loss of executors. Both sides of a later join are then
+    plain scans, so adaptive execution can split a hot key.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
