@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veeduria.llm.texts import hashes, numbered_words, pieces, text_or_empty
+from veeduria.llm.texts import broadcast_if_small, hashes, numbered_words, pieces, text_or_empty
 from veeduria.llm.tiles import compared, new_pairs, runs, smallest_linked
 from veeduria.operators.components import connected_components
 from veeduria.session import stored
@@ -38,7 +38,6 @@ SLOTS = 1 << 20  # word counts are kept by hash
 COMMON_SLOTS = 1 << 18
 RARE_IN_TASK = 3  # words met less often in a task's texts count as rare
 BLOCK = 512
-BROADCAST_ROWS = 1_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads bits
 
@@ -219,8 +218,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         lowest = smallest_linked(linked, ids)
         return pd.DataFrame({"a": ids, "b": lowest})[ids != lowest]
 
-    small = members.count() <= BROADCAST_ROWS  # 16 bytes a row
-    texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(members) if small else members, "doc_id")
+    texts = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(members), "doc_id")
     full = stored(texts.mapInPandas(sets, "doc_id long, group long, grams binary"), "shingles")
     linked = connected_components(compared(full, ["group"], "doc_id", links, "a long, b long", BLOCK, rows_per_task=1000))
     classes = stored(first.join(linked, first["first"] == linked["node"], "left")

@@ -13,10 +13,11 @@ from itertools import chain, count
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARS_AT_ONCE = 4_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -28,6 +29,12 @@ def crc32_remainder(column: str, modulus: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(modulus))
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """A table of a few numbers a row, marked for broadcast if it has at most a million rows;
+    a larger one is joined by a shuffle, with the same result."""
+    return F.broadcast(narrow) if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else narrow
+
+
 def pieces(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = CHARS_AT_ONCE) -> Iterator[pd.DataFrame]:
     """The rows of ``frames`` in runs of at most ``chars`` characters (a longer text alone),
     so that memory does not depend on how many rows Spark sends at once."""
