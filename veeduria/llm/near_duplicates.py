@@ -1,20 +1,21 @@
 """Links documents whose sets of word 5-grams have a Jaccard similarity of 0.75 or more.
 
-The join is exact. If two sets of sizes n and m are that similar, they share at least k
-tokens among the first ``n - ceil(0.75 n) + k`` and ``m - ceil(0.75 m) + k`` tokens under
-*any* common order of tokens. Candidates must pass this test under several orders:
-
-1. Over the whole corpus, tokens are ordered by how rare their rarest word is, so passages
-   that many documents share come late. A document stays only if enough of its prefix (k
-   is about an eighth of its size) occurs in other prefixes, which a shared passage alone
-   does not reach. Documents that share a prefix token are tied to one of them, not to
-   each other, and connected ties form groups.
+Candidates must agree under several global orders of the tokens at once:
+
+1. Over the whole corpus an order is given by a hash. Two sets with similarity s have the
+   same first token under a random order with chance s. A filter asks for the same first
+   token under six orders, which sets that merely share a passage hardly ever pass. There
+   are seventy such filters, so a pair at the limit is missed once in a million, and a closer
+   one far more rarely. Documents that pass a filter together are tied to one of them, not
+   to each other, and connected ties form groups.
 2. Inside a group, tokens are ordered by how few of the group's documents hold them, with
-   ties broken by two different hashes. Pairs must share a prefix token under both.
+   ties broken by two different hashes. Similar sets of sizes n and m share a token among
+   the first ``n - ceil(0.75 n) + 1`` and ``m - ceil(0.75 m) + 1`` tokens under any order,
+   so pairs must share such a prefix token under both.
 
-Only pairs that pass all three are verified by their full sets. Equal sets are one node
-throughout, and large groups are compared in tiles, so neither copies nor near copies
-meet in one task, and pairs are never written out.
+Only pairs that pass are verified, by their full sets. Equal sets are compared once, and
+large groups are compared in tiles, so neither copies nor near copies meet in one task, and
+pairs are never written out.
 """
 
 from __future__ import annotations
@@ -34,11 +35,10 @@ from veeduria.session import stored
 
 WORDS = 5
 SIMILAR = 75  # hundredths
-SLOTS = 1 << 20  # word counts are kept by hash
-COMMON_SLOTS = 1 << 18
-RARE_IN_TASK = 3  # words met less often in a task's texts count as rare
+FILTERS, ORDERS = 70, 6
 BLOCK = 512
 
+ORDER_FACTORS = np.random.default_rng(0).integers(0, 1 << 31, FILTERS * ORDERS, np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads bits
 
 
@@ -47,115 +47,73 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIX
 
 
-def prefix_length(sizes, shared=1):
-    """Length of the prefixes in which similar sets share at least ``shared`` tokens."""
-    return np.minimum(sizes, sizes + (-SIMILAR * sizes // 100) + shared)
+def prefix_length(sizes):
+    return sizes + (-SIMILAR * sizes // 100) + 1
 
 
-def shared_at_least(sizes):
-    """The k for a set of this size: tokens that its corpus-wide prefix must share."""
-    return sizes // 8 + 1
-
-
-def shingle_sets(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text with words: its position, the hashes of its distinct 5-grams and, for
-    each, the hashes of the words of one occurrence. Fewer words form one shorter gram."""
+def shingle_sets(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text with words: its position and the hashes of its distinct 5-grams. Fewer
+    words form one shorter gram."""
     ids, ends, words = numbered_words([text.encode().lower() for text in texts])  # bytes: only A-Z change
     codes = hashes(words)[ids]
     start = 0
     for at, end in enumerate(ends.tolist()):
-        own = codes[start:end]
-        start = end
-        if not len(own):
-            continue
-        windows = np.lib.stride_tricks.sliding_window_view(own, min(WORDS, len(own)))
-        grams = np.full(len(windows), len(own) if len(own) < WORDS else 0, np.uint64)
-        for column in windows.T:
-            grams = mixed(grams, 1) + column
-        grams, first = np.unique(mixed(grams, 2), return_index=True)
-        yield at, grams, windows[first]
-
-
-def common_words(docs: DataFrame) -> np.ndarray:
-    """How often words occur in the corpus, by hash slot; 0 for all but the most common slots.
-    The table steers the order of tokens only: results are the same with any table."""
-
-    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SLOTS, np.int64)
-        for frame in pieces(frames):
-            ids, _, words = numbered_words([text.encode().lower() for text in frame["text"]])
-            np.add.at(total, (hashes(words) % np.uint64(SLOTS)).astype(np.int64), np.bincount(ids, minlength=len(words)))
-        at = np.flatnonzero(total >= RARE_IN_TASK)
-        yield pd.DataFrame({"slot": at, "times": total[at]})
+        own, start = codes[start:end], end
+        if len(own):
+            windows = np.lib.stride_tricks.sliding_window_view(own, min(WORDS, len(own)))
+            grams = np.full(len(windows), len(own) if len(own) < WORDS else 0, np.uint64)
+            for column in windows.T:
+                grams = mixed(grams, 1) + column
+            yield at, np.unique(mixed(grams, 2))
+
+
+def filter_keys(grams: np.ndarray) -> np.ndarray:
+    """One number per filter that spells the first token under each of its orders."""
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    first = np.full(len(ORDER_FACTORS), 2**32 - 1, np.uint32)
+    for start in range(0, len(short), 256):
+        np.minimum(first, (short[start:start + 256, None] * ORDER_FACTORS).min(0), out=first)
+    keys = np.arange(FILTERS, dtype=np.uint64)
+    for column in first.reshape(FILTERS, ORDERS).T:
+        keys = mixed(keys, 3) + column
+    return mixed(keys, 4).view(np.int64)
+
+
+def signatures(docs: DataFrame) -> DataFrame:
+    """Per document: ``n_shingles``, the hash ``shape`` of its whole set and its filter ``keys``
+    (both null without words)."""
 
-    found = docs.select(text_or_empty()).mapInPandas(counts, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
-    table = np.zeros(SLOTS, np.float32)
-    for slot, times in found.orderBy(F.desc("times"), "slot").limit(COMMON_SLOTS).collect():
-        table[slot] = times
-    return table
+    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in pieces(frames):
+            sizes, shapes, keys = np.zeros(len(frame), np.int64), [None] * len(frame), [None] * len(frame)
+            for at, grams in shingle_sets(frame["text"]):
+                sizes[at], shapes[at], keys[at] = len(grams), xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63, filter_keys(grams)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": sizes, "shape": pd.array(shapes, "Int64"), "keys": keys})
 
+    return docs.select("doc_id", text_or_empty()).mapInPandas(sign, "doc_id long, n_shingles long, shape long, keys array<long>")
 
-def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per document: ``n_shingles``, the hash ``shape`` of its whole set (null without words),
-    its rarest ``tokens`` and ``peers``. Where documents handled together share a token, only
-    the first keeps it, among its ``met`` ones, and the others count it for that peer."""
-    rarity = np.ceil(np.log2(common + 1)).astype(np.uint64)
 
-    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in pieces(frames):
-            sizes, shapes = np.zeros(len(frame), np.int64), [None] * len(frame)
-            tokens, met, peers = ([[]] * len(frame) for _ in range(3))
-            prefixes, owners = [], []
-            for at, grams, words in shingle_sets(frame["text"]):
-                sizes[at], shapes[at] = len(grams), xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
-                order = rarity[(words % np.uint64(SLOTS)).astype(np.int64)].min(1) << np.uint64(58) | grams >> np.uint64(6)
-                first = int(prefix_length(len(grams), shared_at_least(len(grams))))
-                prefixes.append(grams[np.argpartition(order, first - 1)[:first]])
-                owners.append(at)
-            if owners:
-                owner = np.array(owners)[runs([len(p) for p in prefixes])]
-                token, first, same, times = np.unique(np.concatenate(prefixes), return_index=True, return_inverse=True, return_counts=True)
-                leader = owner[first][same]
-                for column, chosen in ((tokens, times[same] == 1), (met, (times[same] > 1) & (leader == owner))):
-                    kept = np.flatnonzero(chosen)
-                    for at, part in zip(owners, np.split(token[same[kept]].view(np.int64), np.searchsorted(owner[kept], owners[1:]))):
-                        column[at] = part
-                ties, times = np.unique((owner * len(frame) + leader)[leader != owner], return_counts=True)
-                for tie, count in zip(ties.tolist(), times.tolist()):
-                    peers[tie // len(frame)] = [*peers[tie // len(frame)], (shapes[tie % len(frame)], count)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": sizes, "shape": pd.array(shapes, "Int64"),
-                                "tokens": tokens, "met": met, "peers": peers})
-
-    return docs.select("doc_id", text_or_empty()).mapInPandas(
-        sign, "doc_id long, n_shingles long, shape long, tokens array<long>, met array<long>, peers array<struct<peer: long, tokens: long>>")
-
-
-def ties_by_token(signed: DataFrame) -> DataFrame:
-    """Pairs ``shape, peer`` that tie the sets with a common prefix token to one of them,
-    for all sets that share enough of their prefix with others."""
+def tied_groups(signed: DataFrame) -> DataFrame:
+    """``node, component`` for all documents that agree with another one in some filter."""
 
     def tie(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [[frame[c].to_numpy() for c in ("token", "shape", "met")] for frame in frames]
-        if parts:
-            token, shape, met = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(token, kind="stable")
-            token, shape, met = token[order], shape[order], met[order]
-            start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
-            holders = np.diff(np.r_[start, len(token)])
-            leader, known = np.repeat(shape[start], holders), np.repeat((holders > 1) | np.logical_or.reduceat(met, start), holders)
-            yield (pd.DataFrame({"shape": shape[known], "peer": leader[known], "tokens": 1})
-                   .groupby(["shape", "peer"], as_index=False).sum())
-
-    tokens = (signed.select("shape", F.explode("tokens").alias("token"), F.lit(False).alias("met"))
-              .unionAll(signed.select("shape", F.explode("met"), F.lit(True))))
-    ties = stored(tokens.repartition("token").mapInPandas(tie, "shape long, peer long, tokens long")
-                  .unionAll(signed.select("shape", F.inline("peers"))), "ties")
-    # a similar set may be a quarter smaller, and both count at least the smaller one's k
-    least = F.floor(F.ceil(F.col("n_shingles") * SIMILAR / 100) / 8) + 1
-    sizes = signed.groupBy("shape").agg(F.first("n_shingles").alias("n_shingles"))
-    enough = (ties.groupBy("shape").agg(F.sum("tokens").alias("tokens")).join(sizes, "shape")
-              .where(F.col("tokens") >= least).select("shape"))
-    return ties.join(stored(enough, "ties"), "shape").select("shape", "peer")
+        """Ties documents with the same key to the smallest; only that one keeps the key.
+        Runs before the shuffle and after it, so a common key is one row per task there."""
+        rows = pd.concat(list(frames) or [pd.DataFrame({"key": [], "doc_id": [], "peer": []}, dtype="int64")])
+        done, rows = rows[rows["doc_id"] != rows["peer"]], rows[rows["doc_id"] == rows["peer"]]
+        rows = rows.sort_values(["key", "doc_id"])
+        key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
+        peer = np.repeat(doc[start], np.diff(np.r_[start, len(key)]))
+        yield pd.DataFrame({"key": key[start], "doc_id": doc[start], "peer": doc[start]})
+        pairs = pd.DataFrame({"doc_id": doc, "peer": peer})[doc != peer].drop_duplicates()
+        yield pd.concat([done, pairs.assign(key=pairs["doc_id"])])
+
+    schema = "key long, doc_id long, peer long"
+    keys = signed.select(F.explode("keys").alias("key"), "doc_id", F.col("doc_id").alias("peer"))
+    ties = keys.mapInPandas(tie, schema).repartition("key").mapInPandas(tie, schema)
+    groups = connected_components(ties.where("doc_id != peer").select("doc_id", "peer"))
+    return groups.unionAll(groups.select("component", "component")).distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
@@ -202,15 +160,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     five words are one shingle. ``doc_id`` must be unique and not null; other columns of
     ``docs`` are not read.
     """
-    signed = stored(signatures(docs, common_words(docs)), "signatures")
-    ties = connected_components(ties_by_token(signed.where("shape is not null")))
-    first = signed.where("shape is not null").groupBy("shape").agg(F.min("doc_id").alias("first"))
-    grouped = ties.unionAll(ties.select("component", "component")).distinct()
-    members = stored(first.join(grouped, first["shape"] == grouped["node"]).select(F.col("first").alias("doc_id"), F.col("component").alias("group")), "groups")
+    signed = stored(signatures(docs), "signatures")
+    distinct = stored(signed.where("shape is not null").groupBy("shape").agg(F.min(F.struct("doc_id", "keys")).alias("of"))
+                      .select("shape", F.col("of.doc_id").alias("doc_id"), F.col("of.keys").alias("keys")), "signatures")
+    members = stored(tied_groups(distinct).select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "groups")
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
-            yield frame[["doc_id", "group"]].assign(grams=[grams.tobytes() for _, grams, _ in shingle_sets(frame["text"])])
+            yield frame[["doc_id", "group"]].assign(grams=[grams.tobytes() for _, grams in shingle_sets(frame["text"])])
 
     def links(rows: pd.DataFrame, side: np.ndarray | None) -> pd.DataFrame | None:
         ids = rows["doc_id"].to_numpy()
@@ -221,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(members), "doc_id")
     full = stored(texts.mapInPandas(sets, "doc_id long, group long, grams binary"), "shingles")
     linked = connected_components(compared(full, ["group"], "doc_id", links, "a long, b long", BLOCK, rows_per_task=1000))
-    classes = stored(first.join(linked, first["first"] == linked["node"], "left")
-                     .select(F.col("shape").alias("same"), F.coalesce("component", "first").alias("component_id")), "classes")
+    classes = stored(distinct.join(linked, distinct["doc_id"] == linked["node"], "left")
+                     .select(F.col("shape").alias("same"), F.coalesce("component", "doc_id").alias("component_id")), "classes")
     return (signed.join(classes, signed["shape"] == classes["same"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
