@@ -6,10 +6,9 @@ rows into one task:
 * per-group "first row" picks use ``min`` over a struct of the ordering keys, which is
   combined per map task before the shuffle;
 * the top-bidder cut ranks the small histogram of bid counts, not the suppliers;
-* distinct bidders per buyer use a HyperLogLog sketch and switch to an exact count only
-  for buyers whose estimate is small;
-* co-bidding groups are connected components found by iterative min-label propagation
-  with pointer jumping, checkpointed to the shared folder each round.
+* distinct bidders per buyer are counted over distinct pairs, spread by both ids;
+* co-bidding groups are connected components over stored tables, so adaptive execution can
+  split a hub or a giant group.
 """
 
 from __future__ import annotations
@@ -17,14 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veeduria.operators.components import connected_components
 from veeduria.operators.matching import flag
 from veeduria.plans import indicators as ind
-from veeduria.session import shared_dir
+from veeduria.session import stored
 
 TOP_BIDDERS = 20
-# Buyers whose distinct-bidder estimate is at most this are counted exactly.
-EXACT_BIDDER_COUNT_LIMIT = 1000
-APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
@@ -68,20 +65,11 @@ def top_bidders(offers: DataFrame, k: int = TOP_BIDDERS) -> DataFrame:
     return counts.join(F.broadcast(ranks), "ofertas").select("id_nit_proveedor", "ofertas", "rango")
 
 
-def approx_distinct_bidders_per_buyer(offers: DataFrame, rsd: float = APPROX_RSD,
-                                      exact_limit: int = EXACT_BIDDER_COUNT_LIMIT) -> DataFrame:
-    """Distinct bidders per buying entity: a HyperLogLog estimate, replaced by the exact
-    count for buyers whose estimate is at most ``exact_limit``."""
-    bids = offers.where(F.col("id_nit_entidad").isNotNull() & F.col("id_nit_proveedor").isNotNull())
-    est = bids.groupBy("id_nit_entidad").agg(F.approx_count_distinct("id_nit_proveedor", rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_limit).select(F.col("id_nit_entidad").alias("_e"))
-    # the small-buyer list grows with the data: adaptive execution picks the join
-    # strategy from its measured size
-    exact = (bids.join(small, bids["id_nit_entidad"] == F.col("_e"), "left_semi")
-             .select("id_nit_entidad", "id_nit_proveedor").distinct()
-             .groupBy("id_nit_entidad").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "id_nit_entidad", "left")
-            .select("id_nit_entidad", F.coalesce("exact", "est").cast("bigint").alias("oferentes_aprox")))
+def approx_distinct_bidders_per_buyer(offers: DataFrame) -> DataFrame:
+    """Distinct bidders per buying entity, counted exactly from the distinct buyer-bidder pairs;
+    the bids of a large buyer spread over tasks by bidder."""
+    pairs = offers.select("id_nit_entidad", "id_nit_proveedor").dropna().distinct()
+    return pairs.groupBy("id_nit_entidad").agg(F.count(F.lit(1)).alias("oferentes_aprox"))
 
 
 def award_amount_quantiles(processes: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -144,38 +132,18 @@ def delivery_shortfall_by_supplier(short_contracts: DataFrame) -> DataFrame:
                  F.sum_distinct("monto_precio_base").cast("decimal(38,3)").alias("monto_precio_base_total")))
 
 
-def co_bidding_groups(offers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def co_bidding_groups(offers: DataFrame) -> DataFrame:
     """Suppliers linked by bidding on a common portfolio, grouped into connected
     components: ``grupo`` is the smallest supplier id of the component.
 
-    Each round propagates the smallest label supplier -> portfolio -> supplier and then
-    jumps pointers (a supplier adopts its label's label), which roughly halves path
-    lengths per round. Labels are checkpointed to the shared folder every round so the
-    lineage stays short; the loop ends when no label changes.
+    Every bidder of a portfolio is linked to its smallest bidder, which keeps the number of
+    links below the number of bids.
     """
-    spark = offers.sparkSession
-    shared_dir(spark)
-    edges = (offers.where(F.col("id_nit_proveedor").isNotNull() & F.col("id_proceso_compra").isNotNull())
-             .select(F.col("id_nit_proveedor").alias("s"), F.col("id_proceso_compra").alias("p")).distinct()
-             .checkpoint())
-    labels = (offers.where(F.col("id_nit_proveedor").isNotNull())
-              .select(F.col("id_nit_proveedor").alias("s")).distinct()
-              .withColumn("label", F.col("s")).checkpoint())
-    for _ in range(max_rounds):
-        port = edges.join(labels, "s").groupBy("p").agg(F.min("label").alias("pl"))
-        best = edges.join(port, "p").groupBy("s").agg(F.min("pl").alias("nl"))
-        step = (labels.join(best, "s", "left")
-                .select("s", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = step.select(F.col("s").alias("hs"), F.col("label").alias("hl"))
-        jumped = (step.join(hop, step["label"] == hop["hs"], "left")
-                  .select("s", F.least("label", F.coalesce("hl", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "s")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"co-bidding groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamano_grupo"))
+    bids = stored(offers.select(F.col("id_nit_proveedor").alias("s"), F.col("id_proceso_compra").alias("p")).distinct(), "co-bidding")
+    first = bids.dropna().groupBy("p").agg(F.min("s").alias("first"))
+    groups = connected_components(bids.join(first, "p").select("s", "first"))
+    labels = stored(bids.select("s").dropna().distinct().join(groups, F.col("s") == F.col("node"), "left")
+                    .select("s", F.coalesce("component", "s").alias("label")), "co-bidding")
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamano_grupo")), "co-bidding")
     return (labels.join(sizes, "label")
             .select(F.col("s").alias("id_nit_proveedor"), F.col("label").alias("grupo"), "tamano_grupo"))

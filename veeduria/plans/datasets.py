@@ -572,6 +572,12 @@ EXPORT_TABLES = {
     "unfinished_works": "obras_inconclusas",
     "fiscal_liability": "responsables_fiscales",
 }
+# Exports that no indicator reads.
+FURTHER_TABLES = {
+    "suppliers": "proveedores",
+    "pae_processes": "pae_processes",
+    "store_orders": "store_orders",
+}
 
 
 def _resolve(df: DataFrame) -> dict:

@@ -13,10 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veeduria.plans import alerts as al
 from veeduria.plans import indicators as ind
-from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, normalize
+from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, FURTHER_TABLES, normalize
 from veeduria.sources import lake
 from veeduria.sources.exports import EVENT_SCHEMA, read_export
 
@@ -36,7 +37,7 @@ def load_snapshots(spark: SparkSession, raw_root: str, lake_root: str, as_of: dt
     names = list(EXPORT_TABLES) if datasets is None else list(datasets)
 
     def load(name):
-        typed = normalize(read_export(spark, raw_root, EXPORT_TABLES[name]), DATASETS[name], as_of)
+        typed = normalize(read_export(spark, raw_root, (EXPORT_TABLES | FURTHER_TABLES)[name]), DATASETS[name], as_of)
         return lake.write_snapshot(typed, lake_root, name, as_of)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -50,7 +51,7 @@ def weekly_run(spark: SparkSession, raw_root: str, lake_root: str, as_of: dt.dat
     load_snapshots(spark, raw_root, lake_root, as_of)
     tables = {name: lake.read_snapshot(spark, lake_root, name, as_of) for name in EXPORT_TABLES}
     lake.write_results(ind.indicator_report(tables, as_of), lake_root)
-    lake.publish(spark, lake_root)
+    lake.publish(spark, lake_root, as_of)
     return lake.read_results(spark, lake_root, as_of)
 
 
@@ -76,15 +77,18 @@ def rewrite_event_day(spark: SparkSession, landed: DataFrame, typed_root: str, d
 
 
 def route_events(spark: SparkSession, landing: str, out_root: str, error_root: str) -> DataFrame:
-    """Route landed newline-delimited JSON events to ``event_date=<date>`` folders and
-    undatable events to ``error_root``. Returns the rows written per destination."""
-    events = spark.read.schema(EVENT_SCHEMA).json(landing)
-    (events.where(F.col("event_date").isNotNull()).write.mode("overwrite")
+    """Route landed newline-delimited JSON events to ``event_date=<date>`` folders, and
+    undatable events and broken lines, with their raw text, to ``error_root``. Returns the
+    rows written per destination, which sum to the lines landed."""
+    kept = T.StructType([*EVENT_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
+    lines = spark.read.text(landing).where(F.length(F.trim("value")) > 0)
+    events = lines.select(F.from_json("value", kept, {"mode": "PERMISSIVE"}).alias("e")).select("e.*")
+    (events.where(F.col("event_date").isNotNull()).drop("_corrupt_record").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_root))
-    events.where(F.col("event_date").isNull()).write.mode("overwrite").json(error_root)
+    events.where(F.col("event_date").isNull()).withColumnRenamed("_corrupt_record", "raw_line").write.mode("overwrite").json(error_root)
     dated = spark.read.schema(EVENT_SCHEMA).parquet(out_root).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("filas"))
-    undated = spark.read.schema(EVENT_SCHEMA).json(error_root).agg(F.count(F.lit(1)).alias("filas")).select(
+    undated = spark.read.text(error_root).agg(F.count(F.lit(1)).alias("filas")).select(
         F.lit(None).cast("date").alias("event_date"), "filas").where(F.col("filas") > 0)
     return dated.unionByName(undated)
 

@@ -16,7 +16,7 @@ from veeduria.plans import alerts as al
 from veeduria.plans import audits
 from veeduria.plans import analytics as an
 from veeduria.plans import indicators as ind
-from veeduria.plans.datasets import DATASETS, EXPORT_TABLES, normalize
+from veeduria.plans.datasets import EXPORT_TABLES
 from veeduria.plans import jobs
 from veeduria.session import scratch_dir
 from veeduria.sources import lake
@@ -43,9 +43,11 @@ def _events(spark, root) -> DataFrame:
 
 def _etl(dataset: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return normalize(read_export(spark, root, EXPORT_TABLES[dataset]), DATASETS[dataset], today())
+        as_of, lake_root = today(), scratch_dir(spark, "snapshots")
+        jobs.load_snapshots(spark, root, lake_root, as_of, [dataset])
+        return lake.read_snapshot(spark, lake_root, dataset, as_of)
     run.__name__ = f"normalize_{dataset}"
-    run.__doc__ = f"Typed snapshot rows of the {dataset.replace('_', ' ')} export, stamped today."
+    run.__doc__ = f"Stores the {dataset.replace('_', ' ')} export as today's typed snapshot and returns its rows."
     return run
 
 
@@ -59,16 +61,26 @@ normalize_fines = _etl("fines")
 normalize_unfinished_works = _etl("unfinished_works")
 normalize_fiscal_liability = _etl("fiscal_liability")
 normalize_deliveries = _etl("deliveries")
+normalize_suppliers = _etl("suppliers")
+normalize_pae_processes = _etl("pae_processes")
+normalize_store_orders = _etl("store_orders")
 
 
 # ---------------------------------------------------------------- indicators
 
+def _stored_results(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """Writes summary rows as dated JSON results and returns them as stored."""
+    lake_root = scratch_dir(spark, "results")
+    lake.write_results(summary, lake_root)
+    return lake.read_results(spark, lake_root)
+
+
 def _indicator(name: str, *datasets: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         as_of = today()
-        return ind.indicator(name, _typed(spark, root, "processes", *datasets, as_of=as_of), as_of)
+        return _stored_results(spark, ind.indicator(name, _typed(spark, root, "processes", *datasets, as_of=as_of), as_of))
     run.__name__ = name
-    run.__doc__ = f"Summary row of the '{ind.LABELS[name][1]}' indicator over the exports in ``root``."
+    run.__doc__ = f"Computes and stores the summary row of the '{ind.LABELS[name][1]}' indicator over the exports in ``root``."
     return run
 
 
@@ -85,9 +97,9 @@ fiscal_liability = _indicator("fiscal_liability", "fiscal_liability")
 
 
 def indicator_report(spark: SparkSession, root: str) -> DataFrame:
-    """The ten indicator rows of one run."""
+    """Computes and stores the ten indicator rows of one run."""
     as_of = today()
-    return ind.indicator_report(typed_exports(spark, root, as_of), as_of)
+    return _stored_results(spark, ind.indicator_report(typed_exports(spark, root, as_of), as_of))
 
 
 def dedup_processes(spark: SparkSession, root: str) -> DataFrame:
@@ -198,22 +210,6 @@ def delivery_shortfall_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     return an.delivery_shortfall_by_supplier(short_delivery_contracts(spark, root))
 
 
-# ---------------------------------------------------------------- more normalisers
-
-SUPPLIERS_TABLE = "proveedores"
-
-
-def normalize_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of the registered-supplier export, with the creation year."""
-    return normalize(read_export(spark, root, SUPPLIERS_TABLE), DATASETS["suppliers"], today())
-
-
-def normalize_pae_processes(spark: SparkSession, root: str) -> DataFrame:
-    """The school-meal programme layout applied to the process export (it shares the
-    process export format, less three columns)."""
-    return normalize(read_export(spark, root, "procesos"), DATASETS["pae_processes"], today())
-
-
 # ---------------------------------------------------------------- end-to-end jobs
 
 def weekly_indicator_run(spark: SparkSession, root: str) -> DataFrame:

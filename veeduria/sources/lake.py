@@ -77,7 +77,8 @@ def write_snapshot(df: DataFrame, root: str, dataset: str, as_of: dt.date) -> st
     for c in ds.partitions:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast(types.get(c, "string")))
-    (df.drop(SNAPSHOT_COLUMN).write.mode("overwrite").partitionBy(*ds.partitions).parquet(path))
+    # static: a session set to dynamic overwrite would keep categories that have disappeared
+    (df.drop(SNAPSHOT_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*ds.partitions).parquet(path))
     return path
 
 
@@ -95,23 +96,12 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of: dt.date |
         as_of = dates[-1]
     path = snapshot_path(root, dataset)
     folder = f"{path}/{SNAPSHOT_COLUMN}={as_of.isoformat()}"
-    # only the requested date's folder is listed and read; the base path keeps the
-    # date (and any sub-partitions) as columns
-    inferred = spark.read.option("basePath", path).parquet(folder).schema
-    # sub-partition values are text in the path; pin them to their declared types
+    # the schema comes from the column map, so an empty snapshot can be read; only the
+    # requested date's folder is listed, and the base path keeps the date as a column
     ds = DATASETS[dataset]
-    part_types = {f.out: rule_type(f.rule) for f in ds.fields}
-    part_types.update({d[0]: d[2] for d in ds.derived})
-    fields = []
-    for f in inferred.fields:
-        if f.name == SNAPSHOT_COLUMN:
-            fields.append(T.StructField(f.name, T.DateType()))
-        elif f.name in ds.partitions:
-            kind = T.IntegerType() if part_types.get(f.name) == "int" else T.StringType()
-            fields.append(T.StructField(f.name, kind))
-        else:
-            fields.append(f)
-    return spark.read.option("basePath", path).schema(T.StructType(fields)).parquet(folder)
+    types = {f.out: rule_type(f.rule) for f in ds.fields} | {d[0]: d[2] for d in ds.derived} | {SNAPSHOT_COLUMN: "date"}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return spark.read.option("basePath", path).schema(schema).parquet(folder)
 
 
 def latest_snapshots(spark: SparkSession, root: str, datasets) -> dict:
@@ -121,12 +111,12 @@ def latest_snapshots(spark: SparkSession, root: str, datasets) -> dict:
 
 def snapshot_rowcounts(spark: SparkSession, root: str, datasets: dict) -> DataFrame:
     """Per dataset (``datasets`` maps dataset -> export table name): its newest snapshot
-    date and row count. One small aggregation per dataset, unioned."""
+    date and row count, 0 for an empty one. One small aggregation per dataset, unioned."""
     frames = []
     for dataset, table in datasets.items():
-        df = read_snapshot(spark, root, dataset)
-        frames.append(df.groupBy(SNAPSHOT_COLUMN).agg(F.count(F.lit(1)).alias("filas"))
-                      .select(F.lit(table).alias("tabla"), SNAPSHOT_COLUMN, "filas"))
+        day = snapshot_dates(spark, root, dataset)[-1]
+        frames.append(read_snapshot(spark, root, dataset, day).agg(F.count(F.lit(1)).alias("filas"))
+                      .select(F.lit(table).alias("tabla"), F.lit(day).alias(SNAPSHOT_COLUMN), "filas"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -162,13 +152,13 @@ def serving_path(root: str) -> str:
     return f"{root.rstrip('/')}/serving"
 
 
-def publish(spark: SparkSession, root: str) -> DataFrame:
-    """Replaces the serving table with the newest stored run, in one write: a new
-    immutable version that becomes visible only once complete."""
+def publish(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Replaces the serving table with the run of ``as_of``, or the newest stored one, in
+    one write: a new immutable version that becomes visible only once complete."""
     dates = result_dates(spark, root)
     if not dates:
         raise FileNotFoundError(f"no indicator results under {root}")
-    rows = read_results(spark, root, dates[-1])
+    rows = read_results(spark, root, as_of or dates[-1])
     version = time.time_ns()
     existing = list_partitions(spark, serving_path(root), "version")
     if existing:
