@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,12 +97,19 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of: dt.date |
         as_of = dates[-1]
     path = snapshot_path(root, dataset)
     folder = f"{path}/{SNAPSHOT_COLUMN}={as_of.isoformat()}"
-    # the schema comes from the column map, so an empty snapshot can be read; only the
+    # types come from the column map, of which an export may lack columns; only the
     # requested date's folder is listed, and the base path keeps the date as a column
     ds = DATASETS[dataset]
     types = {f.out: rule_type(f.rule) for f in ds.fields} | {d[0]: d[2] for d in ds.derived} | {SNAPSHOT_COLUMN: "date"}
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    return spark.read.option("basePath", path).schema(schema).parquet(folder)
+    reader = spark.read.option("basePath", path)
+    try:
+        stored = set(reader.parquet(folder).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = set(types)  # an empty partitioned snapshot has no files
+    names = [name for name in types if name in stored]
+    return reader.schema(", ".join(f"`{name}` {types[name]}" for name in names)).parquet(folder).select(names)
 
 
 def latest_snapshots(spark: SparkSession, root: str, datasets) -> dict:
