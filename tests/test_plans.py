@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from veeduria import queries as q
+from veeduria.plans import indicators as ind
 
 BATCH_JOBS = [
     "normalize_processes", "normalize_offers", "dedup_processes", "repeat_awards", "costly_offers",
@@ -41,6 +42,8 @@ def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    text = plan(spark, small_dir, "pep_suppliers")
+    # the job itself returns stored results, so the plan behind them is looked at
+    summary = ind.indicator("pep_suppliers", q._typed(spark, small_dir, "processes", "pep"), q.today())
+    text = summary._jdf.queryExecution().toString()
     process_scans = [line for line in text.split("\n") if "procesos.parquet" in line]
     assert process_scans and all("descripci_n_del_procedimiento" not in line for line in process_scans)
