@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def test_a_better_later_copy_replaces_the_emitted_one(spark):
 
     def current():
         return [(r.id_no_contrato, str(r.monto_contrato))
-                for r in ev.read_first_events(spark, f"{base}/out", f"{base}/ck").collect()]
+                for r in ev.read_first_events(spark, f"{base}/out").collect()]
 
     events(spark, [event("CO1.REQ.1", time="101500", amount="5")]).write.json(f"{base}/landing/a")
     run()
@@ -82,6 +83,13 @@ def test_a_better_later_copy_replaces_the_emitted_one(spark):
     events(spark, [event("CO1.REQ.1", time="101000", amount="9")]).write.json(f"{base}/landing/c")
     run()
     assert current() == [("CO1.REQ.1", "9.000")]
+    # a copy from weeks later changes nothing, and one from weeks before still wins
+    events(spark, [event("CO1.REQ.1", day=dt.date(2024, 12, 1), amount="7")]).write.json(f"{base}/landing/d")
+    run()
+    assert current() == [("CO1.REQ.1", "9.000")]
+    events(spark, [event("CO1.REQ.1", day=dt.date(2020, 1, 1), amount="3")]).write.json(f"{base}/landing/e")
+    run()
+    assert current() == [("CO1.REQ.1", "3.000")]
 
 
 def test_alert_stream_is_exact_whatever_the_arrival_order(spark, small_dir):
@@ -118,15 +126,42 @@ def test_window_totals_stream_emits_windows_once_the_watermark_passes(spark):
     assert same_rows(got.select("window", "eventos", "monto_total", "ultima_hora").collect(), batch.select("window", "eventos", "monto_total", "ultima_hora").collect())
 
 
-def test_late_events_match_a_row_by_row_watermark(spark, small_dir):
-    raw = read_export(spark, small_dir, "eventos_contrato").coalesce(3)
-    got = {r.id_no_contrato + str(r.hora_evento) for r in ev.late_events(raw).collect()}
-    timed = al.timed_events(raw).collect()
+def test_window_totals_count_late_events_in_any_time_zone(spark):
+    base = tempfile.mkdtemp(prefix="run-late-windows-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    day = dt.date(2024, 3, 10)  # clocks in New York skip the hour after 02:00
+    landed = [event("CO1.REQ.1", time="021000", day=day), event("CO1.REQ.1", time="090000", day=day),
+              event("CO1.REQ.1", time="021100", day=day)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for i, row in enumerate(landed):
+            events(spark, [row]).write.json(f"{base}/landing/{i}")
+            stream = ev.read_event_stream(spark, f"{base}/landing", "json", recursiveFileLookup="true")
+            ev.run_to_end(ev.start_window_updates(stream, f"{base}/out", f"{base}/ck"))
+            ev.run_to_end(ev.start_window_totals(stream, f"{base}/closed", f"{base}/ck-closed"))
+        got = ev.read_window_totals(spark, f"{base}/out").collect()
+        assert same_rows(got, ev.window_totals(events(spark, landed)).collect())
+        assert sorted((r.window.start.hour, r.eventos) for r in got) == [(2, 2), (9, 1)]
+        assert [(r.window.start.hour, r.eventos) for r in spark.read.parquet(f"{base}/closed").collect()] == [(2, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_late_events_follow_the_order_of_arrival(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-arrival-")
+    raw = read_export(spark, small_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)
+    few = F.abs(F.hash("id_nit_proveedor")) % 10 == 0
+    raw.where(few).coalesce(1).write.parquet(f"{base}/landing/z")  # the small file arrives first
+    time.sleep(0.05)
+    raw.where(~few).coalesce(1).write.parquet(f"{base}/landing/a")
+    landed = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/landing/*")
+    got = {r.id_no_contrato + str(r.hora_evento) for r in ev.late_events(landed).collect()}
     newest, expected = None, set()
-    for r in timed:
-        if newest is not None and r.hora_evento < newest - dt.timedelta(minutes=5):
-            expected.add(r.id_no_contrato + str(r.hora_evento))
-        newest = r.hora_evento if newest is None else max(newest, r.hora_evento)
+    for part in ("z", "a"):
+        for r in al.timed_events(spark.read.parquet(f"{base}/landing/{part}")).collect():
+            if newest is not None and r.hora_evento < newest - dt.timedelta(minutes=5):
+                expected.add(r.id_no_contrato + str(r.hora_evento))
+            newest = r.hora_evento if newest is None else max(newest, r.hora_evento)
     assert got == expected and expected
 
 
@@ -164,12 +199,15 @@ def test_routing_stream_separates_undated_events(spark):
     rows = [event("CO1.REQ.1", day=dt.date(2024, 2, 5)), event("CO1.REQ.2", day=dt.date(2024, 2, 6)),
             event("CO1.REQ.3", day=None)]
     events(spark, rows).write.json(f"{base}/landing")
+    # a line made up to be broken
+    spark.createDataFrame([('{"event_date": "2024-02',)], "value string").write.mode("append").text(f"{base}/landing")
     stream = ev.read_event_stream(spark, f"{base}/landing", "json")
     ev.run_to_end(ev.start_routing(stream, f"{base}/by_day", f"{base}/errors", f"{base}/ck"))
     dated = spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/by_day")
     assert sorted((r.event_date, r.id_no_contrato) for r in dated.collect()) == [
         (dt.date(2024, 2, 5), "CO1.REQ.1"), (dt.date(2024, 2, 6), "CO1.REQ.2")]
-    assert [r.id_no_contrato for r in spark.read.schema(EVENT_SCHEMA).json(f"{base}/errors").collect()] == ["CO1.REQ.3"]
+    errors = spark.read.schema("id_no_contrato string, raw_line string").json(f"{base}/errors").collect()
+    assert {(r.id_no_contrato, r.raw_line) for r in errors} == {("CO1.REQ.3", None), (None, '{"event_date": "2024-02')}
 
 
 def test_new_registry_snapshot_is_used_by_the_next_batch(spark, tiny_dir):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from veeduria.functions.cleaning import event_time, is_supplier_sentinel
 from veeduria.operators.matching import DEFAULT_BROADCAST_ROWS, asc, bounded_broadcasts, desc, flag, keep_first
 from veeduria.plans import indicators as ind
+from veeduria.session import stored
 
 EVENT_COLUMNS = [
     "event_date", "event_time", "id_no_contrato", "id_nit_entidad", "id_nit_proveedor", "id_nit_empresa",
@@ -68,9 +69,10 @@ def repeat_pairs(processes: DataFrame, history: int = REPEAT_AWARD_HISTORY) -> D
             .select(F.col("id_nit_entidad").alias("_pair_buyer"), F.col("id_nit_proveedor").alias("_pair_supplier")))
 
 
-def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict:
+def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS, keep: bool = False) -> dict:
     """Key set of every rule, from typed tables keyed by dataset name. Registry key sets
-    are broadcast when proven small (all sizes checked in one job)."""
+    are broadcast when proven small (all sizes checked in one job). With ``keep`` all key
+    sets are stored first, so that using them again does not read the registries again."""
     rules = list(RULES) if rules is None else rules
     build = {
         "repeat_awards": lambda: repeat_pairs(t["processes"]),
@@ -82,12 +84,10 @@ def registry_keys(t: dict, rules=None, max_rows: int = DEFAULT_BROADCAST_ROWS) -
         "unfinished_works": lambda: ind.unfinished_work_names(t["unfinished_works"]),
         "fiscal_liability": lambda: ind.fiscal_names(t["fiscal_liability"]),
     }
-    keys = bounded_broadcasts({r: build[r]() for r in rules if r != "repeat_awards"}, max_rows)
-    if "repeat_awards" in rules:
-        # the pair table grows with the process data: it is joined by shuffle, and
-        # adaptive execution turns the join into a broadcast only when the measured
-        # pair table turns out small
-        keys["repeat_awards"] = build["repeat_awards"]()
+    # the pair table grows with the process data and is joined by shuffle; as a stored table it
+    # is a plain side of that join, so adaptive execution can split the events of a hot pair
+    sets = {r: stored(build[r](), "registry-keys") if keep or r == "repeat_awards" else build[r]() for r in rules}
+    keys = sets | bounded_broadcasts({r: df for r, df in sets.items() if r != "repeat_awards"}, max_rows)
     return {r: keys[r] for r in rules}
 
 

@@ -250,7 +250,7 @@ def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Runs the deduplicating event stream until caught up and returns one event per contract."""
     base = scratch_dir(spark, "dedup")
     ev.run_to_end(ev.start_dedup(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
-    return ev.read_first_events(spark, f"{base}/out", f"{base}/checkpoint")
+    return ev.read_first_events(spark, f"{base}/out")
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -275,8 +275,8 @@ def alerts_with_fresh_registries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_window_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per contract and 5-minute window totals from the watermarked window stream, run
-    until caught up; windows still open at the end are included at their latest totals."""
+    """Per contract and 5-minute window totals from the window stream, run until caught up;
+    events count however late they arrive."""
     base = scratch_dir(spark, "windows")
     ev.run_to_end(ev.start_window_updates(_event_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
     return ev.read_window_totals(spark, f"{base}/out")

@@ -2,30 +2,30 @@
 
 * :func:`start_ingest` converts landed events to typed Parquet (exactly once through a
   checkpointed file sink; a restart resumes from the checkpoint).
-* :func:`start_routing` writes events into one folder per ``event_date`` and events
-  without a date into a separate error output (two checkpointed sinks).
-* :func:`first_events` keeps one event per contract id across a stream: within a
-  micro-batch (``foreachBatch``) the earliest copy wins (then the larger amount), and
-  it is emitted only when it beats the copy emitted by an earlier batch (compared
-  against a store of emitted events). Readers take each id's latest emission
-  (:func:`current_view`). Everything runs as JVM DataFrame operations; each batch writes
-  into its own ``lote=<batch id>`` partitions, so a replayed batch replaces itself.
-* :func:`start_alerts` runs all eight alert rules in one checkpointed query and appends
-  alert rows as JSON partitioned by indicator.
-* :func:`window_totals` sums events per contract and 5-minute event-time window; as a
-  stream it emits each window once the 5-minute watermark has passed it.
-* :func:`start_alerts_with_fresh_registries` re-resolves the newest registry snapshots
-  at every micro-batch (``foreachBatch``) and writes each batch idempotently.
-
-Every function also accepts batch DataFrames where it makes sense, so the batch and
-the streaming answers come from the same code.
+* :func:`start_routing` writes events into one folder per ``event_date``, and events
+  without a date and broken lines into a separate error output (two checkpointed sinks).
+* :func:`start_dedup` keeps one event per contract id: every micro-batch writes the best
+  copies it holds, and :func:`read_first_events` picks the best one over all batches. A
+  batch never looks at earlier ones, so its cost does not grow with the history, and a copy
+  may arrive at any time.
+* :func:`start_alerts` runs all eight alert rules in one checkpointed query in the same way
+  and writes alert rows as JSON partitioned by indicator; read them with :func:`read_alerts`.
+* :func:`start_window_updates` sums events per contract and 5-minute event-time window.
+  Batches write partial totals, which :func:`read_window_totals` adds up, so late events
+  count. :func:`start_window_totals` instead emits each window once, when the 5-minute
+  watermark has passed it, and drops later events.
+* :func:`start_alerts_with_fresh_registries` screens every micro-batch against the newest
+  registry snapshots.
+
+Each batch writes into its own ``lote=<batch id>`` partitions, so a replayed batch replaces
+itself.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,17 +33,13 @@ from veeduria.plans import alerts as al
 from veeduria.operators.matching import keep_first
 from veeduria.plans.alerts import EVENT_COLUMNS, WINDOW
 from veeduria.sources.exports import EVENT_SCHEMA
-from veeduria.sources.fs import path_exists
 
 WATERMARK = "5 minutes"
-# How many event days an emitted contract id is remembered, so that later copies of it
-# are not emitted again.
-RETENTION_DAYS = 30
+# The raw text of a landed line that is not a valid event.
+RAW_LINE = "raw_line"
 
 TIMED_EVENT_SCHEMA_FIELDS = EVENT_SCHEMA.fields + [T.StructField("hora_evento", T.TimestampNTZType())]
-TIMED_EVENT_SCHEMA = T.StructType(TIMED_EVENT_SCHEMA_FIELDS)
-SEEN_SCHEMA = T.StructType(TIMED_EVENT_SCHEMA_FIELDS + [T.StructField("dia", T.DateType()),
-                                                        T.StructField("lote", T.LongType())])
+BATCH_EVENT_SCHEMA = T.StructType(TIMED_EVENT_SCHEMA_FIELDS + [T.StructField("lote", T.LongType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("id_no_contrato", T.StringType()),
     T.StructField("nombre_grupo_indicador", T.StringType()),
@@ -57,11 +53,13 @@ ALERT_SCHEMA = T.StructType([
 
 
 def read_event_stream(spark: SparkSession, path: str, fmt: str = "json", **options) -> DataFrame:
-    """Landed events as a stream under the fixed event schema."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).format(fmt)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(path)
+    """Landed events as a stream under the fixed event schema. From JSON, a line that is not
+    a valid event keeps its text in ``raw_line``, which is null for all others."""
+    schema = EVENT_SCHEMA
+    if fmt == "json":
+        schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField(RAW_LINE, T.StringType())])
+        options = {"columnNameOfCorruptRecord": RAW_LINE} | options
+    return spark.readStream.schema(schema).format(fmt).options(**options).load(path)
 
 
 def _trigger(writer, once: bool, interval: str):
@@ -77,112 +75,94 @@ def start_ingest(events: DataFrame, out_dir: str, checkpoint: str, once: bool =
 
 def start_routing(events: DataFrame, out_dir: str, error_dir: str, checkpoint: str, once: bool = True,
                   interval: str = "30 seconds"):
-    """Events under ``event_date=<date>`` folders; undatable events to ``error_dir``."""
-    dated = (events.where(F.col("event_date").isNotNull()).writeStream.format("parquet").outputMode("append")
+    """Events under ``event_date=<date>`` folders; undatable events and broken lines, with
+    their text, to ``error_dir``."""
+    dated = (events.where(F.col("event_date").isNotNull()).drop(RAW_LINE).writeStream.format("parquet").outputMode("append")
              .partitionBy("event_date").option("path", out_dir).option("checkpointLocation", f"{checkpoint}/dated"))
     errors = (events.where(F.col("event_date").isNull()).writeStream.format("json").outputMode("append")
               .option("path", error_dir).option("checkpointLocation", f"{checkpoint}/errors"))
     return [_trigger(dated, once, interval).start(), _trigger(errors, once, interval).start()]
 
 
-def first_events(batch: DataFrame, seen_dir: str, batch_id: int, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """The contract events one micro-batch has to emit: per contract id, the best copy
-    in the batch (earliest, then larger amount, then the other columns), kept only when
-    the id was never emitted or the new copy beats the one emitted before.
+def _write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", by: tuple[str, ...] = ()) -> None:
+    """Writes one micro-batch's rows under its own ``lote`` partitions of ``path``."""
+    (rows.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite").format(fmt)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "lote").save(path))
 
-    Earlier emissions are read from ``seen_dir`` (the emitted events, partitioned by
-    event day ``dia`` and batch id ``lote``), restricted to batches before this one, so
-    a replayed batch decides exactly as the first attempt did, and to event days within
-    ``retention_days`` of the batch's earliest day; both filters prune whole folders.
-    Readers take each id's latest emission (:func:`current_view`), so the result equals
-    the batch answer whatever order the copies arrive in.
-    """
-    best = al.dedup_events(batch)
-    spark = batch.sparkSession
-    if not path_exists(spark, seen_dir):
-        return best
-    first_day = best.agg(F.min("event_date")).first()[0]
-    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("lote") < F.lit(batch_id))
-    if first_day is not None:
-        seen = seen.where(F.col("dia") >= F.lit(first_day - dt.timedelta(days=retention_days)))
-    emitted = keep_first(seen.join(best.select("id_no_contrato"), "id_no_contrato", "left_semi"),
-                         ["id_no_contrato"], [F.col("lote").desc()])
-    candidates = (best.withColumn("_nuevo", F.lit(1))
-                  .unionByName(emitted.select(*best.columns).withColumn("_nuevo", F.lit(0))))
-    # an identical copy keeps the earlier emission (the old row sorts first on ties)
-    winners = keep_first(candidates, ["id_no_contrato"], al.event_order() + [F.col("_nuevo").asc()])
-    return winners.where(F.col("_nuevo") == 1).drop("_nuevo")
-
-
-def _remember(fresh: DataFrame, seen_dir: str, batch_id: int) -> None:
-    # one file per event day and batch keeps the store's file count small
-    (fresh.withColumn("dia", F.col("event_date")).withColumn("lote", F.lit(batch_id).cast("long"))
-     .repartition("dia").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia", "lote").parquet(seen_dir))
-
-
-def current_view(rows: DataFrame, seen_dir: str) -> DataFrame:
-    """Rows of a batch-partitioned output (with ``id_no_contrato`` and ``lote``) that
-    belong to each contract's latest emission."""
-    spark = rows.sparkSession
-    latest = (spark.read.schema(SEEN_SCHEMA).parquet(seen_dir)
-              .groupBy("id_no_contrato").agg(F.max("lote").alias("lote")))
-    return rows.join(latest, ["id_no_contrato", "lote"], "left_semi")
-
-
-def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True, interval: str = "30 seconds",
-                retention_days: int = RETENTION_DAYS):
-    """One event per contract id, appended as Parquet under ``lote=<batch>`` folders.
-    Each batch overwrites only its own folder, so a replay after a failure replaces
-    what the failed attempt wrote."""
-    seen_dir = emitted_dir(checkpoint)
+
+def _best_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Of the copies that all batches wrote to ``path``, the one that counts for each contract;
+    of equal copies the one that came first."""
+    return keep_first(spark.read.schema(BATCH_EVENT_SCHEMA).parquet(path), ["id_no_contrato"], [*al.event_order(), F.col("lote")])
+
+
+def start_dedup(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True, interval: str = "30 seconds"):
+    """Writes each micro-batch's best copy per contract id as Parquet."""
 
     def process(batch: DataFrame, batch_id: int):
-        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
-        (fresh.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(out_dir))
-        _remember(fresh, seen_dir, batch_id)
-        fresh.unpersist()
+        _write_batch(al.dedup_events(batch), out_dir, batch_id)
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
-def start_alerts(events: DataFrame, registries: dict, out_dir: str, checkpoint: str, once: bool = True,
-                 interval: str = "30 seconds", retention_days: int = RETENTION_DAYS):
-    """All eight alert rules over the event stream in one checkpointed query. Alert rows
-    are written as JSON partitioned by ``nombre_indicador`` (and by batch), each batch
-    replacing only its own partitions; registry key sets are built and sized once."""
-    keys = al.registry_keys(registries)
-    rules = list(al.RULES)
-    seen_dir = emitted_dir(checkpoint)
+def read_first_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current output of :func:`start_dedup`: one event per contract id."""
+    return _best_copies(spark, out_dir).drop("lote")
+
+
+def _start_screening(events: DataFrame, keys: Callable[[], dict], out_dir: str, checkpoint: str, once: bool, interval: str):
+    """Screens each micro-batch's best copies against ``keys()``."""
 
     def process(batch: DataFrame, batch_id: int):
-        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
-        alerts = al.alert_rows(al.flag_events(fresh, keys), rules).withColumn("lote", F.lit(batch_id).cast("long"))
-        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("nombre_indicador", "lote").json(out_dir))
-        _remember(fresh, seen_dir, batch_id)
-        fresh.unpersist()
+        best = al.dedup_events(batch).cache()
+        alerts = al.alert_rows(al.flag_events(best, keys()), list(al.RULES))
+        _write_batch(alerts, out_dir, batch_id, "json", ("nombre_indicador",))
+        # last, so that readers never choose a copy whose alerts are not there yet
+        _write_batch(best, screened_dir(checkpoint), batch_id)
+        best.unpersist()
 
     writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
-def emitted_dir(checkpoint: str) -> str:
-    """Where a stream started with ``checkpoint`` keeps the events it emitted."""
-    return f"{checkpoint.rstrip('/')}_seen"
+def start_alerts(events: DataFrame, registries: dict, out_dir: str, checkpoint: str, once: bool = True,
+                 interval: str = "30 seconds"):
+    """All eight alert rules over the event stream in one checkpointed query. The registries
+    are read once; micro-batches read the stored key sets."""
+    keys = al.registry_keys(registries, keep=True)
+    return _start_screening(events, lambda: keys, out_dir, checkpoint, once, interval)
 
 
-def read_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
-    """The current alerts of :func:`start_alerts`: each contract's latest emission."""
-    rows = spark.read.schema(T.StructType(ALERT_SCHEMA.fields + [T.StructField("lote", T.LongType())])).json(out_dir)
-    return current_view(rows, emitted_dir(checkpoint)).select(*al.ALERT_COLUMNS)
+def start_alerts_with_fresh_registries(events: DataFrame, load_registries: Callable[[], dict], out_dir: str, checkpoint: str,
+                                       once: bool = True, interval: str = "30 seconds"):
+    """As :func:`start_alerts`, but every micro-batch screens against the registries that
+    ``load_registries()`` returns at that moment (e.g. the newest snapshots), so a new
+    snapshot is picked up without restarting. Registries are read again only when their
+    files have changed."""
+    latest: dict = {"files": None, "keys": None}
 
+    def keys() -> dict:
+        registries = load_registries()
+        files = {name: sorted(df.inputFiles()) for name, df in registries.items()}
+        if files != latest["files"]:
+            latest.update(files=files, keys=al.registry_keys(registries, keep=True))
+        return latest["keys"]
 
-def read_first_events(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
-    """The current output of :func:`start_dedup`: one event per contract id."""
-    rows = spark.read.schema(T.StructType(TIMED_EVENT_SCHEMA_FIELDS + [T.StructField("lote", T.LongType())])).parquet(out_dir)
-    return current_view(rows, emitted_dir(checkpoint)).select(*[f.name for f in TIMED_EVENT_SCHEMA_FIELDS])
+    return _start_screening(events, keys, out_dir, checkpoint, once, interval)
+
+
+def screened_dir(checkpoint: str) -> str:
+    """Where an alert stream started with ``checkpoint`` keeps the events it screened."""
+    return f"{checkpoint.rstrip('/')}_screened"
+
+
+def read_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """The current alerts of an alert stream: those of each contract's best copy."""
+    rows = spark.read.schema(T.StructType(ALERT_SCHEMA.fields + [T.StructField("lote", T.LongType())])).json(out_dir)
+    best = _best_copies(spark, screened_dir(checkpoint)).select(F.col("id_no_contrato").alias("_id"), F.col("lote").alias("_lote"))
+    chosen = rows["id_no_contrato"].eqNullSafe(best["_id"]) & (rows["lote"] == best["_lote"])
+    return rows.join(best, chosen, "left_semi").select(*al.ALERT_COLUMNS)
 
 
 def publish_alerts(spark: SparkSession, out_dir: str, checkpoint: str, serving_dir: str) -> DataFrame:
@@ -194,30 +174,36 @@ def publish_alerts(spark: SparkSession, out_dir: str, checkpoint: str, serving_d
     return spark.read.parquet(serving_dir).select(*al.ALERT_COLUMNS)
 
 
+def _as_instant(wall_clock: str) -> Column:
+    """A wall-clock time as the instant at which UTC clocks show it. Watermarks need instants;
+    these do not depend on the session's time zone or its daylight saving."""
+    t = F.col(wall_clock)
+    seconds = F.unix_date(F.to_date(t)) * F.lit(86400).cast("long") + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.timestamp_seconds(seconds)
+
+
+def _as_wall_clock(instant: str) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
+
 def window_totals(events: DataFrame) -> DataFrame:
     """Events per contract and 5-minute event-time window (repeats included): count,
-    summed amount and latest event time. On a stream the 5-minute watermark closes
-    windows; on a batch the watermark has no effect."""
+    summed amount and latest event time. On a stream the 5-minute watermark closes windows."""
     timed = al.timed_events(events.select(*EVENT_COLUMNS))
     measures = [F.count(F.lit(1)).alias("eventos"),
                 F.sum("monto_contrato").cast("decimal(38,3)").alias("monto_total"),
                 F.max("hora_evento").alias("ultima_hora")]
     if not timed.isStreaming:
         return timed.groupBy("id_no_contrato", F.window("hora_evento", WINDOW).alias("window")).agg(*measures)
-    # watermarks need an instant: track event time as a session-zone timestamp and turn
-    # the window bounds back into wall-clock values (5-minute bounds coincide in every
-    # zone whose offset is a multiple of 5 minutes)
-    timed = timed.withColumn("_instant", F.col("hora_evento").cast("timestamp")).withWatermark("_instant", WATERMARK)
-    w = F.window("_instant", WINDOW)
-    return (timed.groupBy("id_no_contrato", w.alias("_w")).agg(*measures)
-            .select("id_no_contrato",
-                    F.struct(F.col("_w.start").cast("timestamp_ntz").alias("start"),
-                             F.col("_w.end").cast("timestamp_ntz").alias("end")).alias("window"),
+    timed = timed.withColumn("_instant", _as_instant("hora_evento")).withWatermark("_instant", WATERMARK)
+    return (timed.groupBy("id_no_contrato", F.window("_instant", WINDOW).alias("_w")).agg(*measures)
+            .select("id_no_contrato", F.struct(_as_wall_clock("_w.start").alias("start"), _as_wall_clock("_w.end").alias("end")).alias("window"),
                     "eventos", "monto_total", "ultima_hora"))
 
 
 def start_window_totals(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True,
                         interval: str = "30 seconds"):
+    """Appends each window once, when the watermark has passed it; later events are dropped."""
     writer = (window_totals(events).writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, once, interval).start()
@@ -225,25 +211,21 @@ def start_window_totals(events: DataFrame, out_dir: str, checkpoint: str, once:
 
 def start_window_updates(events: DataFrame, out_dir: str, checkpoint: str, once: bool = True,
                          interval: str = "30 seconds"):
-    """Window totals in update mode: every micro-batch writes the windows it changed
-    (with their running totals) under its own ``lote=<batch>`` folder; the 5-minute
-    watermark still drops events older than it and frees the state of closed windows.
-    Read the result with :func:`read_window_totals`."""
+    """Writes the partial totals of each micro-batch's own events. No event is too late, and
+    no state is kept. Read the result with :func:`read_window_totals`."""
 
-    def write(batch: DataFrame, batch_id: int):
-        (batch.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(out_dir))
+    def process(batch: DataFrame, batch_id: int):
+        _write_batch(window_totals(batch), out_dir, batch_id)
 
-    writer = (window_totals(events).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, once, interval).start()
 
 
 def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each (contract, window) at its latest update."""
-    rows = spark.read.parquet(out_dir)
-    latest = keep_first(rows, ["id_no_contrato", "window"], [F.col("lote").desc()])
-    return latest.select("id_no_contrato", "window", "eventos", "monto_total", "ultima_hora")
+    """The totals of each contract and window over all batches."""
+    return (spark.read.parquet(out_dir).groupBy("id_no_contrato", "window")
+            .agg(F.sum("eventos").alias("eventos"), F.sum("monto_total").cast("decimal(38,3)").alias("monto_total"),
+                 F.max("ultima_hora").alias("ultima_hora")))
 
 
 def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
@@ -251,22 +233,21 @@ def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
 
     The watermark at an event's arrival is the latest event time among all earlier
     arrivals minus the delay (a micro-batch per event; real micro-batches only update
-    it between batches, so they drop a subset of these). Arrival order is the order of
-    the rows in the input. The running maximum is computed per input partition with a
-    window and combined with the maxima of all earlier partitions, so no step gathers
-    the whole table.
+    it between batches, so they drop a subset of these). ``events`` must come straight
+    from files: older files arrived first (then by path), and within a file the rows are in
+    order. The running maximum is computed per read block of a file and combined with the
+    maxima of all earlier blocks, so no step gathers the whole table.
     """
-    timed = (al.timed_events(events.select(*EVENT_COLUMNS))
-             .select("id_no_contrato", "hora_evento", "event_date", "event_time", "monto_contrato")
-             .withColumn("_part", F.spark_partition_id())
-             .withColumn("_pos", F.monotonically_increasing_id()))
-    per_part = timed.groupBy("_part").agg(F.max("hora_evento").alias("_pmax"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.withColumn("_prev", F.max("_pmax").over(earlier)).select("_part", "_prev")
-    running = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    block = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    timed = (al.timed_events(events.select(*EVENT_COLUMNS, block.alias("_block"), F.monotonically_increasing_id().alias("_pos")))
+             .select("id_no_contrato", "hora_evento", "event_date", "event_time", "monto_contrato", "_block", "_pos"))
+    per_block = timed.groupBy("_block").agg(F.max("hora_evento").alias("_newest"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.withColumn("_prev", F.max("_newest").over(earlier)).select("_block", "_prev")
+    running = Window.partitionBy("_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("_prev"), F.max("hora_evento").over(running))
-    # one row per input partition
-    marked = (timed.join(F.broadcast(before), "_part", "left")
+    # one row per block of a file
+    marked = (timed.join(F.broadcast(before), "_block", "left")
               .withColumn("marca_agua", seen - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")))
     return (marked.where(F.col("hora_evento") < F.col("marca_agua"))
             .select("id_no_contrato", "hora_evento", "marca_agua",
@@ -276,27 +257,6 @@ def late_events(events: DataFrame, delay_minutes: int = 5) -> DataFrame:
                     "event_date", "event_time", "monto_contrato"))
 
 
-def start_alerts_with_fresh_registries(events: DataFrame, load_registries, out_dir: str, checkpoint: str,
-                                       once: bool = True, interval: str = "30 seconds",
-                                       retention_days: int = RETENTION_DAYS):
-    """Alerts where every micro-batch screens against the registries that
-    ``load_registries()`` returns at that moment (e.g. the newest snapshots), so a new
-    snapshot is picked up between batches without restarting. Contracts are emitted as
-    in :func:`start_alerts`; read the result with :func:`read_alerts`."""
-    seen_dir = emitted_dir(checkpoint)
-
-    def screen_batch(batch: DataFrame, batch_id: int):
-        fresh = first_events(batch, seen_dir, batch_id, retention_days).cache()
-        alerts = al.screen(fresh, load_registries(), deduplicate=False).withColumn("lote", F.lit(batch_id).cast("long"))
-        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("nombre_indicador", "lote").json(out_dir))
-        _remember(fresh, seen_dir, batch_id)
-        fresh.unpersist()
-
-    writer = events.writeStream.foreachBatch(screen_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, once, interval).start()
-
-
 def run_to_end(queries) -> None:
     """Waits for queries started with the one-shot trigger and re-raises failures."""
     for q in queries if isinstance(queries, list) else [queries]:
