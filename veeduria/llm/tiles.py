@@ -14,16 +14,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veeduria.llm.texts import broadcast_if_small
+from veeduria.session import stored
+
 
 def compared(members: DataFrame, group: list[str], member: str, found: Callable[[pd.DataFrame, np.ndarray | None], pd.DataFrame | None],
              schema: str, block: int, rows_per_task: int) -> DataFrame:
-    """Applies ``found`` to every tile of ``members``, a stored table of distinct members per group.
+    """Applies ``found`` to every tile of ``members``, distinct members per group (read three
+    times). Only groups of more than one block are looked up, so rows are shuffled once.
 
     ``found(rows, side)`` gets the rows of one tile. ``side`` is None where all pairs are to
     be compared, else 0 or 1 for each row: only pairs with different sides are new.
     """
-    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    rows = members.join(sizes, group).withColumn("_blocks", F.ceil(F.col("_n") / block))
+    large = stored(members.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block), "large-groups")
+    rows = members.join(broadcast_if_small(large), group, "left").withColumn("_blocks", F.coalesce(F.ceil(F.col("_n") / block), F.lit(1).cast("long")))
     rows = rows.withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")))
     rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")

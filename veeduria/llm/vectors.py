@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from veeduria.llm.tiles import compared, new_pairs, smallest_linked
 from veeduria.operators.components import connected_components
@@ -80,12 +81,13 @@ def near_vectors(embeddings: DataFrame, sample: int = SAMPLE) -> DataFrame:
     ``sample`` vectors; all vectors are indexed. ``vec_id`` must be unique.
     """
     spark = embeddings.sparkSession
-    vector = F.col("embedding").cast("array<double>")
+    element = embeddings.schema["embedding"].dataType.elementType  # single precision stays as short as it is
+    vector = F.col("embedding").cast("array<float>" if element == FloatType() else "array<double>")
     usable = (F.col("label").isNotNull() & (F.size("embedding") > 0)
               & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0))
     equal = stored(embeddings.where(usable).groupBy("label", vector.alias("vector"))
                    .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
-    coded = equal.limit(0).selectExpr("label", "first", "copies", "vector", "0L table", "0L code", "array(0L) codes")
+    coded = equal.limit(0).withColumn("codes", F.array(F.lit(0).cast("long")))
     # per length of vector; a table of embeddings has one
     for dimensions, rows in [tuple(r) for r in equal.groupBy(F.size("vector")).count().collect()]:
         own = equal.where(F.size("vector") == dimensions)
@@ -93,8 +95,7 @@ def near_vectors(embeddings: DataFrame, sample: int = SAMPLE) -> DataFrame:
         bits, chunks = tables_for(rows, dimensions)
         rotations = [learnt_rotation(learnt, seed) for seed in range(math.ceil(chunks / (dimensions // bits)))]
 
-        own = own.withColumn("codes", coder(rotations, bits, chunks)("vector"))
-        coded = coded.unionByName(own.select("label", "first", "copies", "vector", F.posexplode("codes").alias("table", "code"), "codes"))
+        coded = coded.unionByName(own.withColumn("codes", coder(rotations, bits, chunks)("vector")))
 
     def links(rows: pd.DataFrame, side: np.ndarray | None) -> pd.DataFrame | None:
         ids, codes, copies = rows["first"].to_numpy(), np.stack(rows["codes"].to_list()), rows["copies"].to_numpy()
@@ -106,7 +107,8 @@ def near_vectors(embeddings: DataFrame, sample: int = SAMPLE) -> DataFrame:
         return pd.DataFrame({"a": ids, "b": lowest, "links": linked @ copies})
 
     coded = stored(coded.withColumn("size", F.size("vector")), "codes")
-    found = stored(compared(coded, ["label", "size", "table", "code"], "first", links, "a long, b long, links long", BLOCK, 4000), "links")
+    entries = coded.select("*", F.posexplode("codes").alias("table", "code"))
+    found = stored(compared(entries, ["label", "size", "table", "code"], "first", links, "a long, b long, links long", BLOCK, 4000), "links")
     classes = connected_components(found.select("a", "b"))
     links_of = found.groupBy("a").agg(F.sum("links").alias("links"))
     rows = equal.join(links_of, equal["first"] == links_of["a"], "left").join(classes, equal["first"] == classes["node"], "left")
