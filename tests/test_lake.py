@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from veeduria.sources import exports
 from veeduria.plans import indicators as ind
 from veeduria.plans import jobs
 from veeduria.sources import lake
@@ -131,3 +132,12 @@ def test_routing_rerun_replaces_instead_of_appending(spark, lake_root, tiny_dir)
     first = {r.event_date: r.filas for r in jobs.route_events(spark, landing, out, errors).collect()}
     again = {r.event_date: r.filas for r in jobs.route_events(spark, landing, out, errors).collect()}
     assert first == again and sum(first.values()) == events.count()
+
+
+def test_csv_rows_are_spread_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-csv-")
+    with open(f"{root}/fines.csv", "w", encoding="utf-8") as file:
+        file.write('name,note\n' + "".join(f'n{i},"two\nlines"\n' for i in range(100)))
+    rows = exports.read_export(spark, root, "fines")
+    assert sorted(r["name"] for r in rows.where("note = 'two\\nlines'").collect()) == sorted(f"n{i}" for i in range(100))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1

@@ -44,17 +44,20 @@ def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
         if not path_exists(spark, path):
             continue
         if kind == "csv":
-            return read_csv_export(spark, path)
+            return read_csv_export(spark, path, partitions=spark.sparkContext.defaultParallelism)
         if kind == "json":
             return read_json_export(spark, path, partitions=spark.sparkContext.defaultParallelism)
         return spark.read.parquet(path)
     raise FileNotFoundError(f"no export {table} under {root}")
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, multi_line: bool = True, partitions: int | None = None) -> DataFrame:
     """A header CSV export; every column is read as text (headers may hold spaces and
-    accents). Quoted fields may span lines."""
-    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+    accents). With ``multi_line`` quoted fields may span lines; a file is then read by a
+    single task, so the rows are spread over ``partitions`` tasks before any further work.
+    Without it, Spark splits large files."""
+    df = spark.read.csv(path, header=True, inferSchema=False, multiLine=multi_line, escape='"')
+    return df.repartition(partitions) if multi_line and partitions else df
 
 
 def read_json_export(spark: SparkSession, path: str, schema: T.StructType | None = None,
