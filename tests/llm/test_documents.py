@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
-from veeduria.llm.mixing import mixed_order, schedule, slots_per_period
+from veeduria.llm.mixing import mixed_order, positions, weight_tree
 from veeduria.llm.near_duplicates import near_duplicates
 from veeduria.llm.packing import pack_documents, plan
 from veeduria.llm.quality_model import fitted, quality
@@ -172,13 +172,21 @@ def test_secrets(spark):
     assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in sorted(rows)] == [(0, 0, 0), (1, 1, 1)]
 
 
-def test_mix_stays_within_one_block_of_its_weights(docs, empty):
-    slots = slots_per_period({"a": 5.0, "b": 1.3, None: 0.2, "c": 0.01}, 1000)
-    done = dict.fromkeys(slots, 0)
-    for source, _, slot in schedule(slots):
-        done[source] += 1
-        assert all(abs(done[s] - (slot + 1) * n / 1000) < 1 for s, n in slots.items())
-    assert done == slots
-    rows = mixed_order(docs, {None: 1, "a": 1, "b": 2}, block_rows=2).collect()
-    assert len({row["position"] for row in rows}) == len(rows) == len(TEXTS)
+@pytest.mark.parametrize("weights", [[5.0, 1.3, 0.2, 0.01], [0.5, *[0.0625] * 8], [0.5, *[0.5 / 12_000] * 12_000], [3.0], [0.9**i for i in range(60)]])
+def test_mix_stays_within_two_documents_of_its_exact_weights(weights):
+    count, shares = 400_000, np.array(weights) / sum(weights)
+    sizes = (count * shares).astype(int) + 3
+    source, number = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([np.arange(size) for size in sizes])
+    own, order = positions(source, number, weight_tree(np.array(weights))), np.full(count, -1)
+    assert len(np.unique(own)) == len(own) and (np.diff(own)[np.diff(source) == 0] > 0).all()
+    order[own[own < count]] = source[own < count]
+    assert (order >= 0).all()
+    for source in range(min(len(weights), 60)):
+        assert np.abs(np.cumsum(order == source) - np.arange(1, count + 1) * shares[source]).max() < 2
+
+
+def test_mixed_order_keeps_every_document(docs, empty):
+    rows = sorted(mixed_order(docs, {None: 1, "a": 1, "b": 2}).collect(), key=lambda row: row["position"])
+    assert len({row["position"] for row in rows}) == len({row["doc_id"] for row in rows}) == len(rows) == len(TEXTS)
+    assert [sum(row["source"] == name for row in rows[:12]) for name in (None, "a", "b")] == [3, 3, 6]
     assert mixed_order(empty, {}).count() == 0

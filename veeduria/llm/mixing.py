@@ -1,18 +1,22 @@
 """Orders documents so that every source keeps its target share all along.
 
-Documents of a source form blocks. In a schedule of one block a slot, the i-th block of a
-source with weight w may start at slot ``floor(i / w)`` and is due by ``ceil((i + 1) / w)``.
-Of the blocks that may start, the one due first is next. Such a schedule keeps every source
-within one block of its share at any time. Weights are rounded to multiples of ``1 / PERIOD``,
-so the schedule repeats after ``PERIOD`` slots and is worked out once, whatever the corpus.
-
-No document is dropped or repeated: when a source runs out its slots stay empty, and the
+Sources are the leaves of a binary tree that halves their total weight at each node as
+evenly as it can. A node deals the documents that reach it to its two sides in proportion
+to their weights: of the first m, the first side gets ``round(m * share)``. Where the j-th
+document of a side comes in its node follows from j and the share alone, so a document's
+position is worked out from its number within its source, level by level, without a schedule.
+
+At any point every source is within two documents of its share, for any weights and any
+number of sources: a node adds at most half a document to the error that it inherits, and
+passes on no more than two thirds of that to a group of sources. Shares are multiples of
+``1 / WHOLE``, which adds less than one document in a billion.
+
+No document is dropped or repeated: when a source runs out its positions stay empty, and the
 others go on in proportion to their weights.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,8 +27,7 @@ from pyspark.sql import functions as F
 from veeduria.operators.ranking import numbered
 from veeduria.session import stored
 
-PERIOD = 10_000
-BLOCK_ROWS = 32
+WHOLE = 1 << 30
 
 
 def balanced_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, float]:
@@ -32,56 +35,65 @@ def balanced_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, fl
     return {row["source"]: row["count"] ** power for row in docs.groupBy("source").count().collect()}
 
 
-def slots_per_period(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Whole slots per source that sum to ``period``, at least one each, by largest remainder."""
-    if len(weights) > period or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive and at most {period} in number")
-    names = sorted(weights, key=lambda name: (name is None, name or ""))
-    exact = np.array([weights[name] for name in names], float)
-    exact = 1 + exact / exact.sum() * (period - len(names))
-    slots = np.floor(exact).astype(int)
-    slots[np.argsort(slots - exact, kind="stable")[:period - slots.sum()]] += 1
-    return dict(zip(names, slots.tolist()))
-
-
-def schedule(slots: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block within the period, slot) for one period."""
-    period, names = sum(slots.values()), list(slots)
-    waiting = [(0, at, 0) for at in range(len(names))]  # (release, source, block)
-    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
-    out = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, at, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // slots[names[at]]), at, block))
-        _, at, block = heapq.heappop(ready)
-        out.append((names[at], block, slot))
-        if block + 1 < slots[names[at]]:
-            heapq.heappush(waiting, ((block + 1) * period // slots[names[at]], at, block + 1))
-    return out
-
-
-def mixed_order(docs: DataFrame, weights: Mapping[str | None, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def weight_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parent, share of the parent (of ``WHOLE``) and side (0 or 1) of every node; node i is
+    the i-th source, and the root is its own parent. ``weights`` must fall."""
+    count = len(weights)
+    parent, share, side = np.arange(2 * count - 1), np.full(2 * count - 1, WHOLE), np.zeros(2 * count - 1, np.int64)
+    until = np.r_[0.0, np.cumsum(weights)]
+    free = count
+    open_nodes = [(0, count, 2 * count - 2)]  # sources from, to, and their node
+    while open_nodes:
+        low, high, node = open_nodes.pop()
+        if high - low == 1:
+            continue
+        half = (until[low] + until[high]) / 2
+        cut = int(np.clip(np.searchsorted(until, half), low + 1, high - 1))
+        if cut > low + 1 and half - until[cut - 1] < until[cut] - half:
+            cut -= 1
+        first = int(np.clip(round((until[cut] - until[low]) / (until[high] - until[low]) * WHOLE), 1, WHOLE - 1))
+        for at, (start, end, part) in enumerate([(low, cut, first), (cut, high, WHOLE - first)]):
+            child = start
+            if end - start > 1:
+                child, free = free, free + 1
+            parent[child], share[child], side[child] = node, part, at
+            open_nodes.append((start, end, child))
+    return parent, share, side
+
+
+def positions(source: np.ndarray, number: np.ndarray, tree: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Where the ``number``-th document of each ``source`` comes in the mix, both from 0."""
+    parent, share, side = tree
+    node, place = source.copy(), number.astype(np.int64)
+    while (inner := np.flatnonzero(parent[node] != node)).size:
+        own, of = node[inner], share[node[inner]]
+        turns, rest = np.divmod(place[inner], of)  # the pattern repeats, which keeps products small
+        middle = (2 * rest + 1) * WHOLE
+        place[inner] = turns * WHOLE + np.where(side[own] == 0, -(-middle // (2 * of)) - 1, middle // (2 * of))
+        node[inner] = parent[own]
+    return place
+
+
+def mixed_order(docs: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     """Adds ``position`` to ``docs``: unique, and in the order of the mix.
 
     Documents without a source are a source of their own (``None`` in ``weights``); every
-    source needs a weight. Within a source the order is pseudo-random and fixed by
+    source needs a weight above 0. Within a source the order is pseudo-random and fixed by
     ``doc_id``, which must be unique. An empty table stays empty.
     """
-    spark = docs.sparkSession
     rows = stored(docs.select("doc_id", "source"), "mixing")
     if not weights:
         return docs.withColumn("position", F.lit(None).cast("long"))
-    slots = slots_per_period(weights)
-    period = pd.DataFrame(schedule(slots), columns=["source", "block", "slot"])
-    period = period.assign(quota=period["source"].map(lambda name: slots[None if pd.isna(name) else name]))
-    period = spark.createDataFrame(list(period.astype(object).where(period.notna(), None).itertuples(index=False, name=None)),
-                                   "of string, turn long, slot long, quota long")
-    quotas = F.broadcast(period.select("of", "quota").distinct())  # at most PERIOD rows, as the schedule
-    placed = numbered(rows, "source", ["doc_id"], "number").withColumn("block", F.floor(F.col("number") / block_rows))
-    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    turns = F.broadcast(period.select("of", "turn", "slot"))
-    placed = placed.join(turns, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") % F.col("quota") == F.col("turn")))
-    slot = F.floor(F.col("block") / F.col("quota")) * PERIOD + F.col("slot")
-    placed = placed.select(F.col("doc_id").alias("_id"), (slot * block_rows + F.col("number") % block_rows).alias("position"))
+    if min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
+    names = sorted(weights, key=lambda name: (-weights[name], name is None, name or ""))
+    tree = weight_tree(np.array([weights[name] for name in names], float))
+    index = {name: at for at, name in enumerate(names)}
+
+    def place(source: pd.Series, number: pd.Series) -> pd.Series:
+        at = np.fromiter((index[None if name is None or name != name else name] for name in source), np.int64, len(source))
+        return pd.Series(positions(at, number.to_numpy(), tree))
+
+    placed = numbered(rows, "source", ["doc_id"], "number")
+    placed = placed.select(F.col("doc_id").alias("_id"), F.pandas_udf(place, "long")("source", "number").alias("position"))
     return docs.drop("position").join(placed, F.col("doc_id") == F.col("_id")).drop("_id")
