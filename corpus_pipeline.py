@@ -1,7 +1,8 @@
 """Turns raw documents into packed training sequences, stage by stage.
 
 Each stage gets the session, the documents that the stage before it kept and the folder of
-the source tables. All but the last return documents with their original columns.
+the source tables. All but the last return documents with their original columns; mixing
+adds their ``position`` in the training order, which packing follows.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts the documents in an order in which every source keeps its target share."""
-    return mixed_order(docs, balanced_weights(docs)).orderBy("position").select(docs.columns)
+    """Gives the documents a ``position`` in an order in which every source keeps its target share."""
+    return mixed_order(docs, balanced_weights(docs))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, placed in training sequences."""
-    return pack_documents(docs, tokenizer_json(), with_ids=True)
+    """Token ids of all documents, placed in training sequences that follow the mix."""
+    return pack_documents(docs, tokenizer_json(), with_ids=True, in_order=True)
 
 
 STAGES = [

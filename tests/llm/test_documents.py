@@ -11,12 +11,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mixed_documents, packed_documents
 from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
 from veeduria.llm.mixing import mixed_order, positions, weight_tree
 from veeduria.llm.near_duplicates import near_duplicates
-from veeduria.llm.packing import pack_documents, plan
+from veeduria.llm.packing import pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
 from veeduria.llm.quality_rules import quality_rules
 from veeduria.llm.secrets import highest_entropy, masked, secret_spans, spans
@@ -69,6 +71,25 @@ def test_packed_pieces_hold_every_token_once(docs, empty, ids):
     assert pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark, empty):
+    texts = {"a": "one two three " * 90, "b": "four five " * 200, None: "six " * 700}
+    rows = [(i, texts[source], source) for i, source in enumerate(rng.choices(["a", "b", None], (6, 3, 1), k=900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixed_documents(spark, docs, "").cache()
+    packed = packed_documents(spark, mixed, "").toPandas().sort_values(["sequence_id", "offset"])
+    order = [row["doc_id"] for row in mixed.orderBy("position").collect()]
+    assert sorted(packed["doc_id"]) == sorted(order) and packed.groupby("sequence_id")["length"].sum().max() <= 4096
+    assert sorted(set(packed["sequence_id"])) == list(range(packed["sequence_id"].max() + 1))
+    turned = mixed.withColumn("position", -F.col("position"))
+    assert packed_documents(spark, turned, "").toPandas().sort_values(["sequence_id", "offset"])["doc_id"].tolist() != packed["doc_id"].tolist()
+    # in small sections every document stays near its place in the mix
+    parts = packed[["doc_id", "start", "length"]]
+    near = pack_in_order(spark.createDataFrame(parts), mixed, section=60).toPandas().sort_values(["sequence_id", "offset"])
+    place = {doc_id: at for at, doc_id in enumerate(order)}
+    assert np.abs(near["doc_id"].map(place).to_numpy() - np.arange(len(near))).max() < 150
+    assert packed_documents(spark, mixed_documents(spark, empty, ""), "").count() == 0
+
+
 def test_plan_covers_the_histogram_with_little_padding():
     histogram = np.bincount(np.minimum(64, np.random.default_rng(2).geometric(0.08, 5000)), minlength=65)[1:]
     used = plan(histogram)

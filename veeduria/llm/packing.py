@@ -12,26 +12,34 @@ length (rounded up to ``unit``). What is to be packed is then one histogram of a
 
 Spark then numbers the pieces of each length and deals them to the places of the plan, so
 no task or group ever holds more than a window's pieces.
+
+Documents that are in a given order are packed in sections instead: runs of about
+``SECTION`` pieces in that order, each with a plan of its own. Sections follow each other,
+and inside one the repeats of each pattern are spread evenly and take pieces in order. What
+the order balances, such as the shares of sources, is then balanced in the sequences too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veeduria.llm.texts import crc32, pieces, text_or_empty
+from veeduria.llm.texts import broadcast_if_small, crc32, pieces, text_or_empty
 from veeduria.llm.tokens import as_bytes, encoder
 from veeduria.operators.ranking import numbered
 from veeduria.session import stored
 
 WINDOW = 4096
 UNIT = 16
+SECTION = 8192
 
 
+@lru_cache(2)
 def patterns(size: int) -> np.ndarray:
     """Combinations of lengths 1..size that sum to ``size``: a row of counts per combination."""
     rows = {}
@@ -158,6 +166,47 @@ def pack(parts: DataFrame, window: int = WINDOW, unit: int = UNIT) -> DataFrame:
             .drop("units", "number", "at", "since", "until", "first", "times"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
-    """Tokenises and packs whole documents; see :func:`tokenised` and :func:`pack`."""
-    return pack(tokenised(docs, tokenizer, with_ids=with_ids))
+def placed_in_order(rows: pd.DataFrame, window: int = WINDOW, unit: int = UNIT) -> pd.DataFrame:
+    """The pieces of one section, given in order with their ``length``, with ``sequence`` (from 0
+    in the section) and ``offset``."""
+    units = -(-rows["length"].to_numpy() // unit)
+    used = plan(np.bincount(units, minlength=-(-window // unit) + 1)[1:])
+    times = np.array([n for n, _ in used])
+    shape = np.repeat(np.arange(len(used)), times)
+    when = (np.arange(len(shape)) - np.repeat(np.cumsum(times) - times, times) + 0.5) / times[shape]
+    held = np.stack([counts for _, counts in used])[shape[np.argsort(when, kind="stable")]]  # sequence x length
+    sequence = np.zeros(len(rows), np.int64)
+    for size in np.unique(units):
+        sequence[units == size] = np.repeat(np.arange(len(held)), held[:, size - 1])
+    rows = rows.assign(sequence=sequence).sort_values("sequence", kind="stable")
+    return rows.assign(offset=rows.groupby("sequence")["length"].cumsum() - rows["length"])
+
+
+def pack_in_order(parts: DataFrame, order: DataFrame, window: int = WINDOW, unit: int = UNIT, section: int = SECTION) -> DataFrame:
+    """Like :func:`pack`, with sequences that follow ``order``: a ``position`` per ``doc_id``."""
+    spark = parts.sparkSession
+    parts = stored(parts, "packing")
+    keys = parts.select("doc_id", "start", "length").join(order.select("doc_id", "position"), "doc_id")
+    sections = -(-parts.count() // section) or 1
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [frame for frame in frames if len(frame)]
+        if frames:
+            rows = pd.concat(frames).sort_values(["position", "start"], ignore_index=True)
+            yield placed_in_order(rows, window, unit)[["doc_id", "start", "section", "sequence", "offset"]]
+
+    # a partition is a section: narrow rows, and as many in each whatever the corpus
+    dealt = keys.repartitionByRange(sections, "position", "start").withColumn("section", F.spark_partition_id())
+    places = stored(dealt.mapInPandas(place, "doc_id long, start long, section int, sequence long, offset long"), "places")
+    sizes = sorted(places.groupBy("section").agg(F.max("sequence") + 1).collect())  # one row per section
+    before = np.cumsum([0, *(size for _, size in sizes)]).tolist()
+    firsts = spark.createDataFrame([(at, first) for (at, _), first in zip(sizes, before)], "section int, first long")
+    places = places.join(F.broadcast(firsts), "section").select("doc_id", "start", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
+    return parts.join(broadcast_if_small(places), ["doc_id", "start"])
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = False, in_order: bool = False) -> DataFrame:
+    """Tokenises and packs whole documents; see :func:`tokenised` and :func:`pack`. With
+    ``in_order``, sequences follow the column ``position`` of ``docs``."""
+    parts = tokenised(docs, tokenizer, with_ids=with_ids)
+    return pack_in_order(parts, docs) if in_order else pack(parts)
