@@ -193,6 +193,14 @@ def test_secrets(spark):
     assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in sorted(rows)] == [(0, 0, 0), (1, 1, 1)]
 
 
+def test_secrets_that_only_begin_with_a_known_form_are_masked_whole():
+    # made up
+    pair = f"AKIA{'B2' * 8}/wJ4lrXUtnF9EMI7K2MDENGbPxRf1CYzEq8Lk0ZvT"
+    parts = "9f86d081884c7d659a2feaa0c55ad015-a3bf4f1b-2b0b822c"
+    assert masked(f"use {pair} or {parts} now") == "use [secret] or [secret] now"
+    assert [kind for _, kind, _ in spans(parts[:32])] == [2]
+
+
 @pytest.mark.parametrize("weights", [[5.0, 1.3, 0.2, 0.01], [0.5, *[0.0625] * 8], [0.5, *[0.5 / 12_000] * 12_000], [3.0], [0.9**i for i in range(60)]])
 def test_mix_stays_within_two_documents_of_its_exact_weights(weights):
     count, shares = 400_000, np.array(weights) / sum(weights)

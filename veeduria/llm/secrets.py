@@ -58,14 +58,23 @@ def looks_random(run: str) -> bool:
     return limit < math.inf and not any(form.fullmatch(run) for form in ALLOWED) and highest_entropy(run) >= limit
 
 
+def covered(start: int, end: int, known: list[tuple[int, int, int]]) -> bool:
+    """Whether the spans, in order, leave nothing of ``start`` to ``end``."""
+    for low, _, high in known:
+        if low <= start:
+            start = max(start, high)
+    return start >= end
+
+
 def spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of all secrets in order; ``kind`` is a position in ``KINDS``."""
+    """(start, kind, end) of all secrets in order; ``kind`` is a position in ``KINDS``. A random
+    run that a known form covers in part is a span of its own, so spans may overlap."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
     for m in CANDIDATE.finditer(text):
-        if looks_random(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in known):
+        if looks_random(m[0]) and not covered(m.start(), m.end(), known):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
