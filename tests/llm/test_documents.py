@@ -201,6 +201,16 @@ def test_secrets_that_only_begin_with_a_known_form_are_masked_whole():
     assert [kind for _, kind, _ in spans(parts[:32])] == [2]
 
 
+def test_random_keys_of_any_characters_are_secrets():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for characters in (letters, letters + letters.upper(), letters + letters.upper() + "/_-", "0123456789"):
+        keys = ["".join(rng.choices(characters, k=32)) for _ in range(300)]  # made up
+        assert sum(bool(spans(key)) for key in keys) >= 294
+    for plain in ("/usr/local/share/documentation/index", "internationalization_of_strings", "Donaudampfschifffahrtsgesellschaft",
+                  "averyveryverylongwordwithoutspaces", "home/users/settings/2024", "-" * 40, "12345678901234567890"):
+        assert spans(plain) == []
+
+
 @pytest.mark.parametrize("weights", [[5.0, 1.3, 0.2, 0.01], [0.5, *[0.0625] * 8], [0.5, *[0.5 / 12_000] * 12_000], [3.0], [0.9**i for i in range(60)]])
 def test_mix_stays_within_two_documents_of_its_exact_weights(weights):
     count, shares = 400_000, np.array(weights) / sum(weights)

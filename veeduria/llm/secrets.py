@@ -28,11 +28,18 @@ KINDS = ["assign", "access", "hex", "entropy"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Character classes with the entropy (bits a character) that a window of 20 must reach.
-CLASSES = [(re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9A-Fa-f-]+"), 2.9), (re.compile(r"[A-Za-z/_=-]+"), math.inf),
+CLASSES = [(re.compile(r"[0-9]+"), 2.7), (re.compile(r"[0-9A-Fa-f-]+"), 2.9), (re.compile(r"[A-Za-z/_=-]+"), 3.3),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7)]
-# Random-looking strings that are public: UUIDs, digests named as such, and paths of plain words.
+# Random-looking strings that are public: UUIDs, digests named as such, and digits that count up.
 ALLOWED = [re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), re.compile(r"sha(1|256|384|512)[-_=].*"),
-           re.compile(r"/?([A-Za-z]+[/_-])+[A-Za-z]+[0-9]{0,4}/?")]
+           re.compile(r"0?(1234567890)+[0-9]{0,9}")]
+# So are words and paths of words. Most letter pairs of words in European languages are among
+# these; of random letters one pair in six is.
+WORDY = re.compile(r"[A-Za-z/_=-]+[0-9]{0,4}/?")
+PAIRS = frozenset("""th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld
+    ur ro ri io ic ne me co ta ec el ll na ce ch li om us di ma ho ca la ac ge pe tr pr un em wi ss ee ly ul il mo po rs no ot so ct
+    im ol ir am ut ad ow ie wa ke id ig op ay ev fo ni ns ts rt ck ue pa be do lo ab ag ap fi ex ey up au da ei ff ft if sc""".split())
+LEAST_PAIRS = 0.42
 
 STEP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -53,9 +60,18 @@ def highest_entropy(run: str, window: int = WINDOW) -> float:
     return math.log2(window) - lowest / window
 
 
+def plain_words(run: str, window: int = WINDOW - 1) -> bool:
+    """Whether common letter pairs are frequent enough all along, so no random part hides among words."""
+    run = run.lower()
+    common = [a + b in PAIRS for a, b in zip(run, run[1:]) if a.isalpha() and b.isalpha()]
+    return all(sum(common[at:at + window]) >= LEAST_PAIRS * min(window, len(common)) for at in range(max(1, len(common) - window + 1)))
+
+
 def looks_random(run: str) -> bool:
     limit = next(limit for letters, limit in CLASSES if letters.fullmatch(run))
-    return limit < math.inf and not any(form.fullmatch(run) for form in ALLOWED) and highest_entropy(run) >= limit
+    if any(form.fullmatch(run) for form in ALLOWED) or highest_entropy(run) < limit:
+        return False
+    return not (WORDY.fullmatch(run) and plain_words(run))
 
 
 def covered(start: int, end: int, known: list[tuple[int, int, int]]) -> bool:
