@@ -22,6 +22,7 @@ from veeduria.llm.packing import pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
 from veeduria.llm.quality_rules import quality_rules
 from veeduria.llm.secrets import highest_entropy, masked, secret_spans, spans
+from veeduria.llm.tiles import dealt
 from veeduria.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
 from veeduria.llm.tokens import tokenizer_json
 
@@ -134,6 +135,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_no_task_loads_more_than_two_blocks_of_a_large_group(spark):
+    members = spark.range(4000).select("id", F.when(F.col("id") < 3900, 0).otherwise(F.col("id")).alias("group")).cache()
+    rows = dealt(members, ["group"], "id", block=100, rows_per_task=1000)
+    loaded = rows.groupBy("_task").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_tile").alias("tiles")).toPandas()
+    assert len(rows.where("group = 0").select("_tile").distinct().collect()) == 39 * 40 // 2
+    assert loaded["n"].max() < 300 and loaded["n"].sum() == 3900 * 39 + 100  # blocks are dealt by a hash
+
+
 def test_language_scores(docs, empty):
     rows = {row["doc_id"]: row for row in language_scores(docs, docs.where("doc_id % 2 = 0")).collect()}
     tokens = {3 * i + 1: [*(text or "").encode().lower().split(), None] for i, text in enumerate(TEXTS)}

@@ -1,8 +1,8 @@
 """Compares the members of groups with each other, whatever the size of a group.
 
 A group of up to ``block`` members is one tile. A larger group is split into blocks, and
-every pair of blocks is a tile of its own, so no task holds more than two blocks of it. A
-task gets several small tiles at once.
+every pair of blocks is a tile that is loaded alone, so no frame holds more than two blocks
+of it. Small groups are loaded several at once.
 """
 
 from __future__ import annotations
@@ -18,14 +18,9 @@ from veeduria.llm.texts import broadcast_if_small
 from veeduria.session import stored
 
 
-def compared(members: DataFrame, group: list[str], member: str, found: Callable[[pd.DataFrame, np.ndarray | None], pd.DataFrame | None],
-             schema: str, block: int, rows_per_task: int) -> DataFrame:
-    """Applies ``found`` to every tile of ``members``, distinct members per group (read three
-    times). Only groups of more than one block are looked up, so rows are shuffled once.
-
-    ``found(rows, side)`` gets the rows of one tile. ``side`` is None where all pairs are to
-    be compared, else 0 or 1 for each row: only pairs with different sides are new.
-    """
+def dealt(members: DataFrame, group: list[str], member: str, block: int, rows_per_task: int) -> DataFrame:
+    """A row per member and tile, with its ``_tile`` and ``_side`` there and the ``_task`` that
+    loads the tile. Only groups of more than one block are looked up, so rows are not shuffled."""
     large = stored(members.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block), "large-groups")
     rows = members.join(broadcast_if_small(large), group, "left").withColumn("_blocks", F.coalesce(F.ceil(F.col("_n") / block), F.lit(1).cast("long")))
     rows = rows.withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")))
@@ -33,8 +28,19 @@ def compared(members: DataFrame, group: list[str], member: str, found: Callable[
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
     tasks = -(-members.count() // rows_per_task) or 1
     tile = F.xxhash64(*group, low, high)
-    rows = (rows.withColumn("_tile", tile).withColumn("_side", F.when(low != high, (F.col("_own") == high).cast("int")))
-            .withColumn("_task", F.pmod(tile, F.lit(tasks))).drop("_n", "_blocks", "_own", "_other"))
+    task = F.when(F.col("_blocks") > 1, tile).otherwise(F.pmod(tile, F.lit(tasks)))
+    return (rows.withColumn("_tile", tile).withColumn("_side", F.when(low != high, (F.col("_own") == high).cast("int")))
+            .withColumn("_task", task).drop("_n", "_blocks", "_own", "_other"))
+
+
+def compared(members: DataFrame, group: list[str], member: str, found: Callable[[pd.DataFrame, np.ndarray | None], pd.DataFrame | None],
+             schema: str, block: int, rows_per_task: int) -> DataFrame:
+    """Applies ``found`` to every tile of ``members``, distinct members per group (read three
+    times and shuffled once).
+
+    ``found(rows, side)`` gets the rows of one tile. ``side`` is None where all pairs are to
+    be compared, else 0 or 1 for each row: only pairs with different sides are new.
+    """
 
     def each(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -45,7 +51,7 @@ def compared(members: DataFrame, group: list[str], member: str, found: Callable[
         out = [x for x in out if x is not None]
         return pd.concat(out) if out else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
 
-    return rows.groupBy("_task").applyInPandas(each, schema)
+    return dealt(members, group, member, block, rows_per_task).groupBy("_task").applyInPandas(each, schema)
 
 
 def smallest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
