@@ -20,7 +20,7 @@ from veeduria.llm.mixing import mixed_order, positions, weight_tree
 from veeduria.llm.near_duplicates import near_duplicates
 from veeduria.llm.packing import pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
-from veeduria.llm.quality_rules import quality_rules
+from veeduria.llm.quality_rules import measured, quality_rules
 from veeduria.llm.secrets import highest_entropy, masked, secret_spans, spans
 from veeduria.llm.tiles import dealt
 from veeduria.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
@@ -188,6 +188,11 @@ def test_quality_rules_measure_and_judge(docs, empty, spark):
     assert quality_rules(empty, empty).count() == 0
 
 
+def test_words_with_large_numbers_do_not_repeat_by_chance():
+    assert measured(b"", np.array([0, 1 << 21, 5, 1, 0, 5]))[4] == 0
+    assert measured(b"", np.array([7, 1 << 30, 5, 7, 1 << 30, 5]))[4] == 6
+
+
 def test_secrets(spark):
     key = "q7Zp0LmX2vB9sK4tR8wY1nC6"  # made up
     text = f"é token = 'abc123' secret=no AKIA{'A1' * 8} {'0f' * 12} {key} {'0' * 12}-not {WORDS[0] * 30}"

@@ -64,8 +64,8 @@ def measured(text: bytes, words: np.ndarray) -> tuple:
     lines = [line for line in text.split(b"\n") if line.strip(SPACES)]
     repeated = 0
     if count > 2:
-        windows = (words[:-2] << 42) | (words[1:-1] << 21) | words[2:]
-        _, same, times = np.unique(windows, return_inverse=True, return_counts=True)
+        pairs = np.unique((words[:-2] << 32) | words[1:-1], return_inverse=True)[1]  # numbered, so three words fit in 64 bits
+        _, same, times = np.unique((pairs << 32) | words[2:], return_inverse=True, return_counts=True)
         again = np.concatenate([times[same] > 1, [False, False]])
         repeated = int((again | np.roll(again, 1) | np.roll(again, 2)).sum())
     in_words = text.translate(None, SPACES)
