@@ -157,6 +157,14 @@ def test_language_scores(docs, empty):
     assert untrained[4] == pytest.approx(-math.log10(256))
 
 
+@pytest.mark.parametrize("most", [40, 1 << 20])
+def test_the_byte_model_keeps_every_gram_whatever_a_worker_holds(docs, most):
+    encoded = {3 * i + 1: (text or "").encode() for i, text in enumerate(TEXTS)}
+    trie = Trie(*np.unique(byte_grams([text for i, text in encoded.items() if i % 2 == 0])[0], return_counts=True))
+    for row in language_scores(docs, docs.where("doc_id % 2 = 0"), most_grams=most).collect():
+        assert row["score"] == pytest.approx(trie.by_levels(byte_grams([encoded[row["doc_id"]]])[0]).sum(), rel=1e-5)
+
+
 def test_next_byte_chances_sum_to_one():
     trie = Trie(*np.unique(byte_grams([(text or "").encode() for text in TEXTS[:12]])[0], return_counts=True))
     for context in (b"\xff" * ORDER, b"a b ", b"zzzz", b"zz a"):

@@ -7,9 +7,11 @@ the number of different bytes that followed it over that number plus its count.
 escaped context are excluded from the shorter ones, since they would have been coded there.
 What no context has seen is uniform over the bytes left.
 
-The trie is counted over all training texts and keeps the n-grams that occur most often, at
-most ``MOST_GRAMS`` per length, so that a worker can hold it. Texts begin and end with a
-byte that UTF-8 never uses; its end is predicted like any other byte.
+The trie is counted over all training texts and keeps every n-gram. While it has at most
+``MOST_GRAMS`` of the longest ones, each worker holds all of it. A larger one stays a stored
+table: workers hold the chances of its most common n-grams, and those of the others are worked
+out where their contexts are and joined, with the same result. Texts begin and end with a byte
+that UTF-8 never uses; its end is predicted like any other byte.
 
 The baseline is a unigram model over words with add-one smoothing. Its vocabulary grows
 with the corpus, so counts of all but the most common words stay distributed and are joined.
@@ -32,6 +34,7 @@ MOST_GRAMS = 1 << 20
 COMMON_WORDS = 1 << 16
 EDGE = b"\xff"
 SLOT_BITS = 22
+GRAMS_PER_TASK = 200_000
 
 
 def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,16 +59,43 @@ def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(times[order], first) if len(keys) else times
 
 
+class Common:
+    """Chances of common n-grams, each found in one step."""
+
+    def __init__(self, keys: np.ndarray, chances: np.ndarray):
+        """``keys`` are given with the most common last; of those that fall together it stays."""
+        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.chances = np.full(1 << SLOT_BITS, np.nan, np.float32)
+        slots = self.slots(keys)
+        self.keys[slots] = keys
+        held = self.keys[slots] == keys
+        self.chances[slots[held]] = chances[held]
+
+    @staticmethod
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The chance of each key, or NaN."""
+        slots = self.slots(keys)
+        return np.where(self.keys[slots] == keys, self.chances[slots], np.nan).astype(np.float64)
+
+
 class Trie:
-    """Next-byte chances from the counts of n-grams of ``ORDER + 1`` bytes."""
+    """Next-byte chances from the counts of n-grams of ``ORDER + 1`` bytes.
+
+    A part of the n-grams will do for keys whose last two context bytes are those of no other
+    n-gram, if ``short`` has the n-grams of two bytes, and their counts, of all of them.
+    """
 
-    def __init__(self, grams: np.ndarray, times: np.ndarray):
+    def __init__(self, grams: np.ndarray, times: np.ndarray, short: tuple[np.ndarray, np.ndarray] | None = None):
         self.levels = []
         lower = None
         grams, times = summed(grams.astype(np.uint64), times.astype(np.float64))
         by_length = [(grams, times)]
         for length in range(ORDER, 0, -1):
-            by_length.append(summed(by_length[-1][0] & np.uint64((1 << 8 * length) - 1), by_length[-1][1]))
+            shorter = summed(by_length[-1][0] & np.uint64((1 << 8 * length) - 1), by_length[-1][1])
+            by_length.append(short if short and length == 2 else shorter)
         for grams, times in reversed(by_length):
             contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
             total = np.add.reduceat(times, first) if len(first) else np.zeros(0)
@@ -76,17 +106,10 @@ class Trie:
                 barred = np.add.reduceat(lower[1][np.searchsorted(lower[0], grams & mask)], first)
             self.levels.append((grams, times, contexts, total, kinds, barred))
             lower = (grams, times)
-        common = np.argsort(self.levels[-1][1], kind="stable")
-        keys = self.levels[-1][0][common]
-        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.chances = np.full(1 << SLOT_BITS, np.nan, np.float32)
-        self.keys[self.slots(keys)] = keys  # of keys that fall together, the most common stays
-        held = self.keys[self.slots(keys)] == keys
-        self.chances[self.slots(keys[held])] = self.by_levels(keys[held])
 
-    @staticmethod
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    def common(self) -> Common:
+        keys = self.levels[-1][0][np.argsort(self.levels[-1][1], kind="stable")]
+        return Common(keys, self.by_levels(keys))
 
     def by_levels(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the chance of each key's last byte after its other ones."""
@@ -111,16 +134,6 @@ class Trie:
             barred_times, barred_kinds = np.where(met, barred[at], 0.0), np.where(met, kinds[at], 0.0)
         return chance - waiting * np.log10(np.maximum(1.0, 256 - barred_kinds))
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the chance of each whole text."""
-        keys, starts = byte_grams(texts)
-        slots = self.slots(keys)
-        chance = self.chances[slots].astype(np.float64)
-        rare = np.flatnonzero((self.keys[slots] != keys) | np.isnan(chance))
-        distinct, same = np.unique(keys[rare], return_inverse=True)
-        chance[rare] = self.by_levels(distinct)[same]
-        return np.add.reduceat(chance, starts)
-
 
 def counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
     """Counts of the keys that ``keys_of(texts)`` finds, summed in each task before the shuffle."""
@@ -135,11 +148,32 @@ def counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
     return docs.select(text_or_empty()).mapInPandas(counts, f"{name} long, times long").groupBy(name).agg(F.sum("times").alias("times"))
 
 
-def trained_trie(docs: DataFrame) -> Trie:
-    """A trie of all texts of ``docs``; n-grams rarer than the last of the most common ones are left out."""
-    grams = counted(docs, lambda texts: np.unique(byte_grams(texts)[0], return_counts=True), "gram")
-    kept = grams.orderBy(F.desc("times"), "gram").limit(MOST_GRAMS).toPandas()
-    return Trie(kept["gram"].to_numpy(np.int64).view(np.uint64), kept["times"].to_numpy(np.int64))
+def common_chances(grams: DataFrame, most: int) -> Common:
+    """Chances of the ``most`` common n-grams; each has followed its whole context, so none is escaped."""
+    context = F.shiftright("gram", 8)
+    contexts = grams.groupBy(context.alias("context")).agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    kept = grams.orderBy(F.desc("times"), "gram").limit(most).withColumn("context", context).join(contexts, "context").toPandas()
+    kept = kept.sort_values(["times", "gram"])
+    return Common(kept["gram"].to_numpy(np.int64).view(np.uint64), np.log10(kept["times"] / (kept["total"] + kept["kinds"])).to_numpy())
+
+
+def rare_chances(grams: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gram, chance`` for the distinct n-grams ``wanted``, met in training or not.
+
+    N-grams are dealt by the last two bytes of their contexts, so all longer contexts are
+    complete in one task; shorter ones have at most 65,536 n-grams and go to every task.
+    """
+    short = grams.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.sum("times").alias("times")).toPandas().sort_values("gram")
+    short = short["gram"].to_numpy(np.int64).view(np.uint64), short["times"].to_numpy(np.float64)
+    tasks = -(-(grams.count() + wanted.count()) // GRAMS_PER_TASK) or 1
+    task = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(tasks)).alias("task")
+
+    def chances(keys: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
+        trie = Trie(seen["gram"].to_numpy(np.int64).view(np.uint64), seen["times"].to_numpy(np.int64), short)
+        return pd.DataFrame({"gram": keys["gram"], "chance": trie.by_levels(keys["gram"].to_numpy(np.int64).view(np.uint64))})
+
+    return (wanted.select("gram", task).groupBy("task").cogroup(grams.select("gram", "times", task).groupBy("task"))
+            .applyInPandas(chances, "gram long, chance double"))
 
 
 def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,24 +182,31 @@ def word_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.append(hashes(words), hashes([b""])), np.append(np.bincount(ids, minlength=len(words)), len(texts))
 
 
-def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
+def language_scores(docs: DataFrame, training: DataFrame, most_grams: int = MOST_GRAMS) -> DataFrame:
     """One row per document of ``docs``, scored by models of all texts of ``training``.
 
     Returns ``doc_id, n_tokens`` (words and one end), ``n_known`` (tokens met in training),
     ``train_tokens, base_score`` (word baseline) and ``score`` (byte model), both the log10
     probability of the whole text. Null texts are empty, and have an end. With no training
-    text every byte is equally likely.
+    text every byte is equally likely. ``most_grams`` limits what a worker holds, not the model.
     """
     spark = docs.sparkSession
-    trie = spark.sparkContext.broadcast(trained_trie(training))  # bounded by MOST_GRAMS
+    grams = stored(counted(training, lambda texts: np.unique(byte_grams(texts)[0], return_counts=True), "gram"), "gram-counts")
+    trie = None
+    if grams.count() <= most_grams:
+        held = grams.toPandas()
+        trie = Trie(held["gram"].to_numpy(np.int64).view(np.uint64), held["times"].to_numpy(np.int64))
+    model = spark.sparkContext.broadcast((trie.common() if trie else common_chances(grams, most_grams), trie))
     counts = stored(counted(training, word_counts, "word"), "word-counts")
     seen, different = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     common_keys, common_times = common["word"].to_numpy(np.int64), common["times"].to_numpy(np.float64)
-    columns = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
+    columns = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score", "gram"]
+    whole = {name: "Int64" for name in ("word", "times", "n_tokens", "n_known", "gram")}
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row per document with what common words give, and a row per other word in it."""
+        """A row per document with what common words and n-grams give, and a row per other one in it."""
+        common, trie = model.value
         for frame in pieces(frames):
             texts = [text.encode() for text in frame["text"]]
             ids, ends, words = numbered_words([text.lower() for text in texts])
@@ -177,15 +218,30 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             lengths = np.diff(ends, prepend=0)
             starts = ends - lengths
             doc = np.repeat(np.arange(len(texts)), lengths)
+            grams, first = byte_grams(texts)
+            chance = common.look_up(grams)
+            other = np.flatnonzero(np.isnan(chance))
+            distinct, same = np.unique(grams[other], return_inverse=True)
+            chance[other] = trie.by_levels(distinct)[same] if trie else 0.0
             yield pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": lengths, "n_known": np.add.reduceat(known[ids].astype(np.int64), starts),
-                                "base": np.add.reduceat(gain[ids], starts), "score": trie.value.scores(texts)}).reindex(columns=columns).astype({"word": "Int64", "times": "Int64"})
+                                "base": np.add.reduceat(gain[ids], starts), "score": np.add.reduceat(chance, first)}).reindex(columns=columns).astype(whole)
             rare = ~known[ids]
             pair, times = np.unique(doc[rare] * len(words) + ids[rare], return_counts=True)
             yield (pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[pair // len(words)], "word": keys[pair % len(words)], "times": times})
-                   .reindex(columns=columns).astype({"n_tokens": "Int64", "n_known": "Int64"}))
+                   .reindex(columns=columns).astype(whole))
+            if not trie:
+                pair, times = np.unique((np.searchsorted(first, other, "right") - 1) * len(distinct) + same, return_counts=True)
+                yield (pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[pair // max(1, len(distinct))], "times": times,
+                                     "gram": distinct.view(np.int64)[pair % max(1, len(distinct))]}).reindex(columns=columns).astype(whole))
 
     rows = docs.select("doc_id", text_or_empty()).mapInPandas(
-        look_up, "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double")
+        look_up, "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double, gram long")
+    if not trie:
+        rows = stored(rows, "looked-up")
+        other = rows.where("gram is not null").select("doc_id", "gram", "times")
+        chances = stored(rare_chances(grams, other.select("gram").distinct()), "chances")
+        other = other.join(chances, "gram").groupBy("doc_id").agg(F.sum(F.col("times") * F.col("chance")).alias("score"))
+        rows = rows.where("gram is null").unionByName(other, allowMissingColumns=True)
     # a document's own row has no word: dealt by its id instead, and matched by nothing
     rows = rows.withColumn("key", F.coalesce("word", F.xxhash64("doc_id")))
     counts = counts.select(F.col("word").alias("key"), F.col("times").alias("seen"))
