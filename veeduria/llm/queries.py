@@ -1,17 +1,19 @@
 """Ready-to-run corpus jobs: each takes a session and the folder that holds the tables
-``documents``, ``labels``, ``embeddings`` and ``pages`` and returns a DataFrame."""
+``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark`` and returns a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veeduria.llm.byte_tokens import decode_documents, encode_documents, ranks_file
 from veeduria.llm.language_model import language_scores
 from veeduria.llm.mixing import balanced_weights, mixed_order
 from veeduria.llm.near_duplicates import near_duplicates
 from veeduria.llm.packing import pack_documents
 from veeduria.llm.quality_model import ACCEPTED, fitted, quality
 from veeduria.llm.quality_rules import quality_rules
+from veeduria.llm.ranked_search import ranked_documents
 from veeduria.llm.secrets import secret_spans
 from veeduria.llm.texts import crc32_remainder
 from veeduria.llm.token_files import read_token_files, write_token_files
@@ -85,3 +87,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in an order that holds each source to its target weight throughout."""
     docs = table(spark, folder, "documents").select("doc_id", "source")
     return mixed_order(docs, balanced_weights(docs))
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by a byte-level tokenizer and decoded again, as digests of both."""
+    ranks = ranks_file()
+    texts = decode_documents(encode_documents(table(spark, folder, "documents"), ranks), ranks)
+    return texts.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
