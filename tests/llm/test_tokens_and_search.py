@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from veeduria.llm import byte_tokens
-from veeduria.llm.byte_tokens import ByteTokenizer, class_runs, ranks_file
+from veeduria.llm.byte_tokens import Decoder, Encoder, class_runs, ranks_file
 from veeduria.llm.hard_negatives import Anchor, codes, hard_negatives
 from veeduria.llm.queries import byte_token_digests, documents_for_items
 from veeduria.llm.ranked_search import ranked_documents
@@ -28,7 +28,7 @@ TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SIGNS = ["'", "'", "s", "t", "re", "ve", "ll", "D", "m", " ", " ", "\n", "\t", " ", "　", "1", "²", "é", "ñ", "😀", "!", "\x1c", "\x00", "\r\n", "中", "the"]
 rng = random.Random(11)
 ODD = ["".join(rng.choices(SIGNS, k=rng.randint(0, 25))) for _ in range(4000)]
-LONG = [" " * 3000, "x" * 30_000, "ab" * 9000 + " 'tis", "'" * 999, "", "<|endoftext|>"]
+LONG = [" " * 3000, "x" * 30_000, "ab" * 9000 + " 'tis", "'" * 999, "", "<|endoftext|>", "ñu 'tis " * 300]
 
 
 def as_numbers(data):
@@ -36,20 +36,22 @@ def as_numbers(data):
 
 
 def test_ids_equal_the_library_and_decode_to_the_text():
-    tokenizer = ByteTokenizer(RANKS, class_runs().tobytes())
-    texts = ODD + LONG
-    for text, (ids, ends) in zip(texts, tokenizer.encoded(texts), strict=True):
+    texts, decoder = ODD + LONG, Decoder(RANKS)
+    for text, (ids, marks) in zip(texts, Encoder(RANKS, class_runs().tobytes()).encoded(texts), strict=True):
         assert as_numbers(ids) == LIBRARY.encode_ordinary(text)
-        assert tokenizer.decoded(ids, ends) == text.encode()
+        assert decoder.decoded(ids, marks) == text.encode()
+    for mark, place in enumerate(as_numbers(marks)):
+        assert decoder.decoded(ids, marks, mark) == text.encode()[place:]
 
 
 def test_forgetting_pieces_and_short_runs_change_nothing(monkeypatch):
     monkeypatch.setattr(byte_tokens, "KEPT_CHARS", 50)
-    monkeypatch.setattr(byte_tokens, "TOKENS_AT_ONCE", 3)
-    tokenizer = ByteTokenizer(RANKS, class_runs().tobytes())
+    monkeypatch.setattr(byte_tokens, "MARK_EVERY", 2)
+    monkeypatch.setattr(byte_tokens, "TOKENS_AT_ONCE", 4)
+    encoder, decoder = Encoder(RANKS, class_runs().tobytes()), Decoder(RANKS)
     for text in ODD[:300]:
-        (ids, ends), = tokenizer.encoded([text])
-        assert as_numbers(ids) == LIBRARY.encode_ordinary(text) and tokenizer.decoded(ids, ends) == text.encode()
+        (ids, marks), = encoder.encoded([text])
+        assert as_numbers(ids) == LIBRARY.encode_ordinary(text) and decoder.decoded(ids, marks) == text.encode()
 
 
 def test_digests_of_every_document(spark, tmp_path):

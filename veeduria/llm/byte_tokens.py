@@ -8,8 +8,8 @@ positions at once, until each position's combined function no longer depends on
 started. That takes a few array operations, however long the text is.
 
 Each piece is then merged by the ranks of a tokenizer file. Merging is costly, so pieces
-met lately are remembered. Next to the ids, the byte position at which each token ends is
-kept; decoding copies every token's bytes to its place.
+met lately are remembered. Next to the ids, the byte position of every 64th token is kept,
+so decoding can start at any of those, and copies every token's bytes to its place.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from veeduria.llm.texts import pieces, text_or_empty
 
 CODE_POINTS = 0x110000
 ENDS = np.array([CODE_POINTS], np.uint32)  # follows every text
-TOKENS_AT_ONCE = 1_000_000
+MARK_EVERY = 64  # tokens between those whose byte position is kept
+TOKENS_AT_ONCE = MARK_EVERY * 10_000
 CHARS_AT_ONCE = 1_000_000
-KEPT_CHARS = 6_000_000  # characters of remembered pieces, 20 more counted for each
+KEPT_CHARS = 4_000_000  # characters of remembered pieces, 20 more counted for each
 LONG_PIECE = 100  # bytes
 NO_RANK = 1 << 32
 
@@ -86,7 +87,9 @@ def states_before(kinds: np.ndarray) -> np.ndarray:
     while reach < len(total) and not SETTLED[total[reach:]].all():
         total[reach:] = TOGETHER[total[reach:], total[:-reach]]
         reach *= 2
-    return np.concatenate([[CLOSED], FUNCTIONS[total[:-1], CLOSED]])
+    states = np.full(len(kinds), CLOSED, np.uint8)
+    states[1:] = FUNCTIONS[total[:-1], CLOSED]
+    return states
 
 
 @lru_cache(maxsize=1)
@@ -158,21 +161,20 @@ def merged_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[at:end]] for at, end in enumerate(ends) if end]
 
 
-class ByteTokenizer:
-    """Encodes and decodes by a file of ranks; one per worker process."""
+def ranks_of(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines()) if token}
+
+
+class Encoder:
+    """Encodes by a file of ranks; one per worker process."""
 
     def __init__(self, ranks_file: bytes, runs: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines()) if token}
-        tokens = sorted(ranks, key=ranks.__getitem__)
-        numbers = np.array([ranks[t] for t in tokens])
-        self.ranks = ranks
-        self.lengths = np.zeros(numbers[-1] + 1, np.int64)
-        self.lengths[numbers] = [len(t) for t in tokens]
-        self.places = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ranks = ranks = ranks_of(ranks_file)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.kinds = kinds_of_all(np.frombuffer(runs, np.int64).reshape(-1, 3))
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], ranks[t]) for t in tokens for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], ranks[t]) for t in ranks for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
         self.pairs, self.joined = np.array([*pairs, (1 << 62, NO_RANK)]).T.copy()
         self.known, self.known_chars = {}, 0
 
@@ -222,7 +224,7 @@ class ByteTokenizer:
             self.known.update(zip([new[i] for i in rest], self.merged([data[i] for i in rest])))
 
     def encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """For each text its ids and the byte positions at which its tokens end, as unsigned
+        """For each text its ids and the byte positions of every 64th token, as unsigned
         little-endian 32-bit integers."""
         points = np.concatenate([x for text in texts for x in (np.frombuffer(text.encode("utf-32-le"), np.uint32), ENDS)])
         starts = piece_starts(points, self.kinds)
@@ -239,24 +241,41 @@ class ByteTokenizer:
         out = []
         for own in parts:
             ids = b"".join(map(self.known.__getitem__, own))
-            out.append((ids, np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()))
+            lengths = self.lengths[np.frombuffer(ids, "<u4")]
+            out.append((ids, (np.cumsum(lengths) - lengths)[::MARK_EVERY].astype("<u4").tobytes()))
         return out
 
-    def decoded(self, ids: bytes, ends: bytes) -> bytes:
-        """The bytes of a text from its ids and where its tokens end."""
-        ids, ends = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
-        text = np.empty(ends[-1] if len(ends) else 0, np.uint8)
-        for at in range(0, len(ids), TOKENS_AT_ONCE):
-            some, upto = ids[at:at + TOKENS_AT_ONCE], ends[at:at + TOKENS_AT_ONCE]
+
+class Decoder:
+    """Decodes by a file of ranks; one per worker process."""
+
+    def __init__(self, ranks_file: bytes):
+        tokens = {rank: token for token, rank in ranks_of(ranks_file).items()}
+        self.lengths = np.array([len(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)])
+        self.places = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(tokens[rank] for rank in sorted(tokens)), np.uint8)
+
+    def decoded(self, ids: bytes, marks: bytes, first: int = 0) -> bytes:
+        """The text's bytes from the mark number ``first`` on."""
+        ids, marks = np.frombuffer(ids, "<u4"), np.frombuffer(marks, "<u4")
+        parts = []
+        for at in range(first * MARK_EVERY, len(ids), TOKENS_AT_ONCE):
+            some = ids[at:at + TOKENS_AT_ONCE]
             lengths = self.lengths[some]
-            begin = upto[0] - lengths[0]
-            text[begin:upto[-1]] = self.data[np.arange(begin, upto[-1]) + np.repeat(self.places[some] - upto + lengths, lengths)]
-        return text.tobytes()
+            places = np.cumsum(lengths) - lengths
+            assert (places[::MARK_EVERY] + marks[at // MARK_EVERY] == marks[at // MARK_EVERY:][:-(-len(some) // MARK_EVERY)]).all(), "ids and marks differ"
+            parts.append(self.data[np.arange(lengths.sum()) + np.repeat(self.places[some] - places, lengths)].tobytes())
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=1)
-def byte_tokenizer(ranks_file: bytes, runs: bytes) -> ByteTokenizer:
-    return ByteTokenizer(ranks_file, runs)
+def encoder(ranks: bytes, runs: bytes) -> Encoder:
+    return Encoder(ranks, runs)
+
+
+@lru_cache(maxsize=1)
+def decoder(ranks: bytes) -> Decoder:
+    return Decoder(ranks)
 
 
 def ranks_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -266,29 +285,27 @@ def ranks_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id, ids, ends`` for every row of ``docs`` (``doc_id, text``; more columns are left out).
+    """``doc_id, ids, marks`` for every row of ``docs`` (``doc_id, text``; more columns are left out).
 
-    ``ids`` holds the text's token ids and ``ends`` the byte position at which each token ends,
-    both as unsigned little-endian 32-bit integers. Null and empty texts have none. Texts are
-    never cut, and no special tokens are added or recognised.
+    ``ids`` holds the text's token ids and ``marks`` the byte position of every 64th token, both
+    as unsigned little-endian 32-bit integers. Null and empty texts have none. Texts are never
+    cut, and no special tokens are added or recognised. An empty table gives an empty one.
     """
     runs = class_runs().tobytes()
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = byte_tokenizer(ranks, runs)
         for frame in pieces(frames, chars=CHARS_AT_ONCE):
-            ids, ends = zip(*tokenizer.encoded(frame["text"].to_list()))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids, "ends": ends})
+            ids, marks = zip(*encoder(ranks, runs).encoded(frame["text"].to_list()))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids, "marks": marks})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_or_empty()).mapInPandas(encode, f"doc_id {kind}, ids binary, ends binary")
+    return docs.select("doc_id", text_or_empty()).mapInPandas(encode, f"doc_id {kind}, ids binary, marks binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """The rows of :func:`encode_documents` with ``data``, the UTF-8 text that the ids stand for."""
-    runs = class_runs().tobytes()
 
-    def decode(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series(list(map(byte_tokenizer(ranks, runs).decoded, ids, ends)), dtype=object)
+    def decode(ids: pd.Series, marks: pd.Series) -> pd.Series:
+        return pd.Series(list(map(decoder(ranks).decoded, ids, marks)), dtype=object)
 
-    return encoded.withColumn("data", F.pandas_udf(decode, "binary")("ids", "ends"))
+    return encoded.withColumn("data", F.pandas_udf(decode, "binary")("ids", "marks"))
