@@ -26,6 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veeduria.llm.merges import Merges
 from veeduria.llm.texts import pieces, text_or_empty
 
 CODE_POINTS = 0x110000
@@ -35,7 +36,6 @@ TOKENS_AT_ONCE = MARK_EVERY * 10_000
 CHARS_AT_ONCE = 1_000_000
 KEPT_CHARS = 4_000_000  # characters of remembered pieces, 20 more counted for each
 LONG_PIECE = 100  # bytes
-NO_RANK = 1 << 32
 
 # What a code point is, seen with its neighbours. SHORT and LONG are apostrophes that can open
 # a contraction of one or two letters; LAST_SPACE and LAST_BLANK end a run of white space
@@ -174,44 +174,9 @@ class Encoder:
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.kinds = kinds_of_all(np.frombuffer(runs, np.int64).reshape(-1, 3))
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], ranks[t]) for t in ranks for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
-        self.pairs, self.joined = np.array([*pairs, (1 << 62, NO_RANK)]).T.copy()
+        self.merges = Merges([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks])
         self.known, self.known_chars = {}, 0
 
-    def rank(self, at: np.ndarray, ids: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """The rank of joining the ids at ``at`` with the next ones, where those belong to the same piece."""
-        after = np.minimum(at + 1, len(ids) - 1)
-        key = ids[at] << 32 | ids[after]
-        place = np.searchsorted(self.pairs, key)
-        return np.where((self.pairs[place] == key) & (piece[at] == piece[after]) & (after > at), self.joined[place], NO_RANK)
-
-    def merged(self, pieces_: list[bytes]) -> list[bytes]:
-        """Ids of short pieces, all at once: each round joins one pair of every piece, the lowest
-        rank first, the left one of equals."""
-        piece = np.repeat(np.arange(len(pieces_)), [len(p) for p in pieces_])
-        ids = self.of_byte[np.frombuffer(b"".join(pieces_), np.uint8)]
-        ranks, done = self.rank(np.arange(len(ids)), ids, piece), []
-        while len(ids):
-            starts = np.flatnonzero(np.diff(piece, prepend=-1))
-            lowest, count = np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids))
-            more = np.repeat(lowest < NO_RANK, count)
-            done.append((piece[~more], ids[~more]))
-            lowest = np.repeat(lowest, count)[more]
-            piece, ids, ranks = piece[more], ids[more], ranks[more]
-            at = np.flatnonzero(ranks == lowest)
-            at = at[np.flatnonzero(np.diff(piece[at], prepend=-1))]
-            ids[at] = ranks[at]
-            kept = np.ones(len(ids), bool)
-            kept[at + 1] = False
-            piece, ids, ranks = piece[kept], ids[kept], ranks[kept]
-            at -= np.arange(len(at))
-            changed = np.concatenate([at, at[at > 0] - 1])
-            ranks[changed] = self.rank(changed, ids, piece)
-        piece, ids = map(np.concatenate, zip(*done))
-        data = ids[np.argsort(piece, kind="stable")].astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(piece, minlength=len(pieces_)))).tolist()
-        return [data[a:b] for a, b in zip([0, *ends], ends)]
-
     def learn(self, new: list[str]) -> None:
         """Remembers the ids of pieces."""
         self.known_chars += sum(map(len, new)) + 20 * len(new)
@@ -221,7 +186,7 @@ class Encoder:
                           for text, piece, alone in zip(new, data, whole) if alone)
         rest = [i for i, alone in enumerate(whole) if not alone]
         if rest:
-            self.known.update(zip([new[i] for i in rest], self.merged([data[i] for i in rest])))
+            self.known.update(zip([new[i] for i in rest], self.merges.merged(self.of_byte[np.frombuffer(b"".join(data[i] for i in rest), np.uint8)], [len(data[i]) for i in rest])))
 
     def encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """For each text its ids and the byte positions of every 64th token, as unsigned

@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from veeduria.llm.texts import crc32, pieces, text_or_empty
-from veeduria.llm.tokens import as_bytes, encoder
+from veeduria.llm.tokens import encoder
 from veeduria.session import stored
 
 BLOCK = "shard long, start long, doc_ids array<long>, lengths array<long>, control binary, data binary"
@@ -57,23 +58,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
 
+    # two bytes hold an id of most vocabularies
+    width = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer), as_bytes([end_id])
+        encode, total = encoder(tokenizer), np.zeros(0, np.int64)
         for frame in pieces(frames):
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [encode(text) + end for text in frame["text"]]})
-
-    def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
-        for frame in frames:
-            for ids in frame["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"id": at, "times": total[at]})
-
-    plain = stored(docs.select("doc_id", text_or_empty()).mapInPandas(encoded, "doc_id long, ids binary"), "token-ids")
-    times = plain.select("ids").mapInPandas(occurrences, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
+            texts = list(map(encode, frame["text"]))
+            every = np.frombuffer(b"".join(texts), "<u4")
+            found = np.bincount(every, minlength=max(len(total), end_id + 1))
+            found[end_id] += len(texts)
+            found[:len(total)] += total
+            total = found
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [np.append(np.frombuffer(ids, "<u4"), end_id).astype(width).tobytes() for ids in texts], "times": None})
+        if len(total):  # one more row for the whole partition: how often each id occurs in it
+            yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "times": [total]})
+
+    plain = stored(docs.select("doc_id", text_or_empty()).mapInPandas(encoded, "doc_id long, ids binary, times array<long>"), "token-ids")
+    times = plain.where("times IS NOT NULL").select(F.posexplode("times").alias("id", "times")).groupBy("id").agg(F.sum("times").alias("times")).where("times > 0")
     by_rank = [row["id"] for row in times.orderBy(F.desc("times"), "id").collect()]  # at most the vocabulary
     spark.createDataFrame(pd.DataFrame({"rank": range(len(by_rank)), "id": by_rank}, dtype="int64"), "rank long, id long") \
         .coalesce(1).write.parquet(f"{path}/ids")
@@ -83,15 +85,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, start = TaskContext.get().partitionId(), 0
         for frame in frames:
-            lengths = frame["ids"].str.len().to_numpy() // 4
+            lengths = frame["ids"].str.len().to_numpy() // np.dtype(width).itemsize
             for _, rows in frame.groupby(lengths.cumsum() // TOKENS_AT_ONCE):
                 counts = lengths[rows.index]
-                control, data = pack_numbers(ranks[np.frombuffer(b"".join(rows["ids"]), "<u4")])
+                control, data = pack_numbers(ranks[np.frombuffer(b"".join(rows["ids"]), width)])
                 yield pd.DataFrame({"shard": [shard], "start": [start], "doc_ids": [rows["doc_id"].to_numpy()],
                                     "lengths": [counts], "control": [control], "data": [data]})
                 start += int(counts.sum())
 
-    (plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(blocks, BLOCK)
+    (plain.where("times IS NULL").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(blocks, BLOCK)
      .write.option("compression", "zstd").option("maxRecordsPerFile", 0).parquet(f"{path}/blocks"))
 
 

@@ -23,9 +23,9 @@ LONGEST_KEPT = 64
 
 
 class Words(dict):
-    """Ids of recently met words as bytes; holds at most ``2 * kept`` words."""
+    """Ids of recently met words as bytes; holds at most ``2 * kept`` words, some 100 MB."""
 
-    def __init__(self, tokenizer: Tokenizer, kept: int = 600_000):
+    def __init__(self, tokenizer: Tokenizer, kept: int = 300_000):
         self.tokenizer, self.kept, self.older = tokenizer, kept, {}
         letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(256))))
         split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda c: [(c, None)]
