@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 EXPORT_TABLES = ["procesos", "ofertas", "entregas", "eventos_contrato", "camara_comercio", "pep_registro",
                  "puestos_sensibles", "contratos_cancelados", "multas", "obras_inconclusas", "responsables_fiscales",
-                 "proveedores"]
+                 "proveedores", "pae_processes", "umbrales_modalidad", "store_orders"]
 
 
 def _norm(v):

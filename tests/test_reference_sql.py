@@ -45,6 +45,11 @@ CASES = {
     "delivery_shortfall_by_supplier": (q.delivery_shortfall_by_supplier, ref.DELIVERY_SHORTFALL_BY_SUPPLIER),
     "co_bidding_groups": (q.co_bidding_groups, ref.CO_BIDDING_GROUPS),
     "award_amount_quantiles": (q.award_amount_quantiles, ref.AWARD_AMOUNT_QUANTILES),
+    "misspelt_sanction_matches": (q.misspelt_sanction_matches, ref.MISSPELT_SANCTION_MATCHES),
+    "awards_while_listed": (q.awards_while_listed, ref.AWARDS_WHILE_LISTED),
+    "split_awards": (q.split_awards, ref.SPLIT_AWARDS),
+    "bid_rotation_patterns": (q.bid_rotation_patterns, ref.BID_ROTATION_PATTERNS),
+    "buyer_red_flags": (q.buyer_red_flags, ref.BUYER_RED_FLAGS),
 }
 
 

@@ -17,8 +17,8 @@ NOT_DEFINED = "No Definido"
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 # Thousands separators, exponents and words are not numbers here.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Years that only occur as typing mistakes in delivery timestamps.
 TYPO_YEARS = (18, 202, 218, 219, 221)
@@ -167,7 +167,7 @@ def event_time(date_col="event_date", time_col="event_time") -> Column:
     valid clock time); NULL otherwise."""
     d = _col(date_col)
     t = _col(time_col)
-    ok = t.rlike(r"^[0-9]{6}$")
+    ok = t.rlike(r"^[0-9]{4}[0-5][0-9]\z")
     return F.when(
         ok,
         F.try_make_timestamp_ntz(

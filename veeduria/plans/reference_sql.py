@@ -667,3 +667,90 @@ SELECT anio, procesos,
        CAST(v[CAST(greatest(1, ceil(CAST(0.9 AS DOUBLE) * procesos)) AS BIGINT)] AS DECIMAL(30,3)) AS p90,
        CAST(v[CAST(greatest(1, ceil(CAST(0.99 AS DOUBLE) * procesos)) AS BIGINT)] AS DECIMAL(30,3)) AS p99
 FROM G""")
+
+
+# ---------------------------------------------------------------- investigations
+
+def _bare(x):
+    return f"regexp_replace(upper(strip_accents({x})), '[^A-Z0-9]', '', 'g')"
+
+
+# All pairs of names are compared.
+MISSPELT_SANCTION_MATCHES = _with(f"""
+LN AS (SELECT 'multa' AS lista, k AS nombre_listado, {_bare('k')} AS a FROM FN UNION SELECT 'obra', k, {_bare('k')} FROM OB
+       UNION SELECT 'fiscal', k, {_bare('k')} FROM RF),
+SN AS (SELECT nombre_proveedor, {_bare('nombre_proveedor')} AS b, count(DISTINCT id_proceso) AS procesos FROM P
+       WHERE nombre_proveedor NOT IN ('NO ADJUDICADO', 'NO DEFINIDO') GROUP BY ALL)
+SELECT lista, nombre_listado, nombre_proveedor, CAST(levenshtein(a, b) AS INTEGER) AS distancia, procesos
+FROM LN JOIN SN ON abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 1 WHERE a <> '' AND b <> '' AND nombre_listado <> nombre_proveedor""")
+
+_US_24H, _US_12H = ("'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}" + end for end in ("'", " [AP]M'"))
+
+
+def _day(x):
+    """The calendar day of a month-first date with a 24- or 12-hour clock."""
+    return (f"CAST(CASE WHEN regexp_full_match({_t(x)}, {_US_24H}) THEN try_strptime({_t(x)}, '%m/%d/%Y %H:%M:%S') "
+            f"WHEN regexp_full_match({_t(x)}, {_US_12H}) THEN try_strptime({_t(x)}, '%m/%d/%Y %I:%M:%S %p') END AS DATE)")
+
+
+# Every award is compared with every listing of its supplier.
+AWARDS_WHILE_LISTED = f"""
+WITH A AS (SELECT DISTINCT {_t('id_del_proceso')} AS id_proceso, {_t('nit_del_proveedor_adjudicado')} AS id_nit_proveedor,
+                  {_name('nombre_del_proveedor')} AS nombre_proveedor, {_mdy('fecha_adjudicacion')} AS fecha_adjudicacion FROM procesos),
+C AS (SELECT {_t('numero_identificacion')} AS a, {_t('nit')} AS b, CASE WHEN {_t('fecha_cancelacion')} >= '1959' THEN
+             CAST(try_strptime({_t('fecha_cancelacion')}, '%Y%m%d') AS DATE) END AS desde FROM camara_comercio WHERE {_t('estado_matricula')} = 'CANCELADA'),
+L AS (SELECT 'pep' AS lista, {_t('numero_documento')} AS k, {_day('fecha_vinculacion')} AS desde, {_day('fecha_desvinculacion')} AS hasta FROM pep_registro
+      UNION ALL SELECT 'puesto', {_t('identificacion_funcionario')}, {_day('fecha_vinculacion')}, NULL FROM puestos_sensibles
+      UNION ALL SELECT 'multa', {_name('nombre_proveedor_objeto_de_la_multa')}, {_day('fecha_evento')}, NULL FROM multas
+      UNION ALL SELECT 'matricula', a, desde, NULL FROM C UNION ALL SELECT 'matricula', b, desde, NULL FROM C)
+SELECT id_proceso, id_nit_proveedor, nombre_proveedor, fecha_adjudicacion, lista, min(desde) AS desde,
+       CAST(fecha_adjudicacion - min(desde) AS INTEGER) AS dias
+FROM A JOIN L ON k = CASE WHEN lista = 'multa' THEN nombre_proveedor ELSE id_nit_proveedor END
+WHERE id_nit_proveedor NOT IN ('No Definido', 'No Adjudicado') AND desde <= fecha_adjudicacion AND (hasta IS NULL OR fecha_adjudicacion <= hasta)
+GROUP BY id_proceso, id_nit_proveedor, nombre_proveedor, fecha_adjudicacion, lista"""
+
+_TYPED_AWARD = f"""SELECT {_t('id_del_proceso')} AS id_proceso, {_t('id_del_portafolio')} AS id_portafolio, {_t('nit_entidad')} AS id_nit_entidad,
+    {_t('nit_del_proveedor_adjudicado')} AS id_nit_proveedor, {_name('nombre_del_proveedor')} AS nombre_proveedor,
+    {_t('nombre_del_procedimiento')} AS nombre_contrato, {_mdy('fecha_de_publicacion_del')} AS fecha_publicacion, {_money('precio_base')} AS monto_precio_base,
+    {_money('valor_total_adjudicacion')} AS monto_total_adjudicado, {_t('modalidad_de_contratacion')} AS tipo_contratacion FROM """
+
+SPLIT_AWARDS = f"""
+WITH A AS ({_TYPED_AWARD} procesos UNION ALL {_TYPED_AWARD} pae_processes),
+U AS (SELECT * FROM A QUALIFY row_number() OVER (PARTITION BY id_proceso ORDER BY monto_precio_base DESC NULLS LAST, id_portafolio NULLS LAST,
+        id_nit_entidad NULLS LAST, id_nit_proveedor NULLS LAST, nombre_proveedor NULLS LAST, fecha_publicacion NULLS LAST,
+        monto_total_adjudicado NULLS LAST, nombre_contrato NULLS LAST, tipo_contratacion NULLS LAST) = 1),
+X AS (SELECT {_t('nit_entidad')} AS e, {_t('modalidad_de_contratacion')} AS t, trim(CAST(anio AS VARCHAR)) AS y, min({_money('valor_maximo')}) AS limite
+      FROM umbrales_modalidad GROUP BY ALL),
+C AS (SELECT U.* FROM U JOIN X ON e = id_nit_entidad AND t = tipo_contratacion AND y = CAST(year(fecha_publicacion) AS VARCHAR)
+      WHERE id_nit_proveedor NOT IN ('No Definido', 'No Adjudicado') AND 10 * monto_precio_base >= 9 * limite AND monto_precio_base < limite),
+S AS (SELECT *, coalesce(fecha_publicacion - lag(fecha_publicacion) OVER w > 30, false) AS nuevo FROM C
+      WINDOW w AS (PARTITION BY id_nit_entidad, id_nit_proveedor, tipo_contratacion ORDER BY fecha_publicacion, id_proceso)),
+R AS (SELECT *, count(*) FILTER (WHERE nuevo) OVER w AS serie FROM S
+      WINDOW w AS (PARTITION BY id_nit_entidad, id_nit_proveedor, tipo_contratacion ORDER BY fecha_publicacion, id_proceso))
+SELECT id_nit_entidad, id_nit_proveedor, tipo_contratacion, min(fecha_publicacion) AS fecha_inicio, max(fecha_publicacion) AS fecha_fin,
+       count(*) AS adjudicaciones, CAST(sum(monto_precio_base) AS DECIMAL(38,3)) AS monto_total
+FROM R GROUP BY id_nit_entidad, id_nit_proveedor, tipo_contratacion, serie HAVING count(*) >= 3"""
+
+BID_ROTATION_PATTERNS = _with("""
+B AS (SELECT DISTINCT id_proceso_compra, id_nit_proveedor AS otro FROM O WHERE id_nit_proveedor NOT IN ('No Definido', 'No Adjudicado')),
+C AS (SELECT id_nit_entidad, least(id_nit_proveedor, otro) AS proveedor_a, greatest(id_nit_proveedor, otro) AS proveedor_b,
+             id_nit_proveedor AS ganador, fecha_publicacion, id_portafolio
+      FROM PF JOIN B ON id_proceso_compra = id_portafolio WHERE id_nit_proveedor NOT IN ('No Definido', 'No Adjudicado') AND id_nit_proveedor <> otro),
+T AS (SELECT *, lag(ganador) OVER (PARTITION BY id_nit_entidad, proveedor_a, proveedor_b ORDER BY fecha_publicacion NULLS LAST, id_portafolio) AS anterior FROM C)
+SELECT id_nit_entidad, proveedor_a, proveedor_b, count(*) AS disputados, count(*) FILTER (WHERE ganador = proveedor_a) AS ganados_a,
+       count(*) FILTER (WHERE ganador = proveedor_b) AS ganados_b, count(*) FILTER (WHERE ganador <> anterior) AS turnos
+FROM T GROUP BY ALL HAVING ganados_a > 0 AND ganados_b > 0""")
+
+BUYER_RED_FLAGS = f"""
+WITH {PRELUDE.strip()},
+G AS (SELECT id_nit_entidad FROM ({REPEAT_AWARD_GROUPS})),
+CO AS (SELECT id_proceso FROM ({COSTLY_OFFER_EVIDENCE})),
+SD AS (SELECT id_proceso FROM ({SHORT_DELIVERY_CONTRACTS})),
+LS AS (SELECT id_nit_proveedor FROM ({SUPPLIER_RISK_PROFILE}) WHERE listas >= 1),
+ON1 AS (SELECT id_proceso_compra FROM O GROUP BY 1 HAVING count(DISTINCT id_nit_proveedor) = 1)
+SELECT id_nit_entidad, count(*) AS adjudicaciones, CAST(sum(monto_precio_base) AS DECIMAL(38,3)) AS monto_total,
+       (SELECT count(*) FROM G WHERE G.id_nit_entidad = AW.id_nit_entidad) AS grupos_repetidos,
+       count(*) FILTER (WHERE id_proceso IN (FROM CO)) AS ofertas_costosas, count(*) FILTER (WHERE id_proceso IN (FROM SD)) AS entregas_incompletas,
+       count(*) FILTER (WHERE id_nit_proveedor IN (FROM LS)) AS proveedor_listado,
+       count(*) FILTER (WHERE id_portafolio IN (SELECT id_proceso_compra FROM ON1 WHERE id_proceso_compra IS NOT NULL)) AS oferente_unico
+FROM AW GROUP BY id_nit_entidad"""

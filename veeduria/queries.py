@@ -16,7 +16,8 @@ from veeduria.plans import alerts as al
 from veeduria.plans import audits
 from veeduria.plans import analytics as an
 from veeduria.plans import indicators as ind
-from veeduria.plans.datasets import EXPORT_TABLES
+from veeduria.plans import investigations as inv
+from veeduria.plans.datasets import EXPORT_TABLES, normalize
 from veeduria.plans import jobs
 from veeduria.session import scratch_dir
 from veeduria.sources import lake
@@ -210,6 +211,45 @@ def delivery_shortfall_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     return an.delivery_shortfall_by_supplier(short_delivery_contracts(spark, root))
 
 
+# ---------------------------------------------------------------- investigations
+
+def misspelt_sanction_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Sanctioned names that an awarded supplier bears in another spelling or with one typing error."""
+    return inv.misspelt_sanction_matches(_typed(spark, root, "processes", "fines", "unfinished_works", "fiscal_liability"))
+
+
+LISTING_DATES = {
+    "processes": ["id_proceso", "id_nit_proveedor", "nombre_proveedor", "fecha_adjudicacion"],
+    "pep": ["id_nit_pep", "fecha_vinculacion", "fecha_desvinculacion"],
+    "sensitive_posts": ["id_nit_identificacion", "fecha_vinculacion"],
+    "fines": ["nombre_contratista_sancionado", "fecha_registro_sanacion"],
+    "companies": ["id_empresa", "id_nit_empresa", "tipo_estado_matricula", "fecha_cancelacion"],
+}
+
+
+def awards_while_listed(spark: SparkSession, root: str) -> DataFrame:
+    """Awards made while the supplier was in public office, already fined or already struck off."""
+    return inv.awards_while_listed(typed_exports(spark, root, today(), list(LISTING_DATES), LISTING_DATES))
+
+
+def split_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of awards from one buyer to one supplier, each just below its modality's price limit."""
+    columns = [*ind.PROCESS_COLUMNS, "tipo_contratacion"]
+    own, meals = (normalize(read_export(spark, root, table), "processes", today(), columns) for table in ("procesos", "pae_processes"))
+    return inv.split_awards(own.unionByName(meals), read_export(spark, root, "umbrales_modalidad"))
+
+
+def bid_rotation_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of suppliers that bid on the same portfolios of one buyer and take turns winning."""
+    t = _typed(spark, root, "processes", "offers")
+    return inv.bid_rotation_patterns(t["processes"], t["offers"])
+
+
+def buyer_red_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer with the number of its awards that raise each red flag."""
+    return inv.buyer_red_flags(_typed(spark, root, "processes", "offers", "deliveries", *REGISTRIES))
+
+
 # ---------------------------------------------------------------- end-to-end jobs
 
 def weekly_indicator_run(spark: SparkSession, root: str) -> DataFrame:
