@@ -119,8 +119,13 @@ def test_rescreen_day_is_idempotent_and_local(spark, lake_root, tiny_dir):
     registries = lake.latest_snapshots(spark, lake_root, jobs.ALERT_REGISTRIES)
     expected = al.alert_feed(events.where(events.event_date == days[1]), registries).collect()
     assert same_rows(once, expected)
-    kept = spark.read.parquet(os.path.join(alerts_root, f"dia={days[0]}")).collect()
-    assert len(kept) == len(first)
+    table = lake.read_days(spark, alerts_root, jobs.DAILY_ALERT_SCHEMA)
+    assert same_rows(table.where(table.dia == days[0]).select(*al.ALERT_COLUMNS).collect(), first)
+    assert table.count() == len(first) + len(once)
+    # a day that has lost its events loses its alerts; without a day nothing changes
+    assert jobs.rescreen_day(spark, events.limit(0), lake_root, days[1], alerts_root).count() == 0
+    assert jobs.rescreen_day(spark, events, lake_root, None, alerts_root).count() == 0
+    assert same_rows(lake.read_days(spark, alerts_root, jobs.DAILY_ALERT_SCHEMA).select(*al.ALERT_COLUMNS).collect(), first)
 
 
 def test_routing_rerun_replaces_instead_of_appending(spark, lake_root, tiny_dir):

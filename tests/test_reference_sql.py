@@ -50,6 +50,7 @@ CASES = {
     "split_awards": (q.split_awards, ref.SPLIT_AWARDS),
     "bid_rotation_patterns": (q.bid_rotation_patterns, ref.BID_ROTATION_PATTERNS),
     "buyer_red_flags": (q.buyer_red_flags, ref.BUYER_RED_FLAGS),
+    "programme_purchase_screening": (q.programme_purchase_screening, ref.PROGRAMME_PURCHASE_SCREENING),
 }
 
 

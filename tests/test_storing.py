@@ -60,3 +60,34 @@ def test_broken_event_lines_are_kept(spark, tmp_path):
     assert {r["event_date"]: r["filas"] for r in routed.collect()} == {dt.date(2024, 2, 1): 1, None: 2}
     kept = spark.read.json(str(tmp_path / "errors")).where(F.col("raw_line").isNotNull())
     assert [r["raw_line"] for r in kept.collect()] == [lines[1]]
+
+
+def test_blank_categories_stay_apart_from_missing_ones(spark, tmp_path):
+    values = ["", None, " ", "x", "0"]
+    rows = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "id_oferta string, tipo_contratacion string")
+    lake.write_snapshot(rows, str(tmp_path), "offers", DAY)
+    stored = lake.read_snapshot(spark, str(tmp_path), "offers", DAY)
+    assert {r["id_oferta"]: r["tipo_contratacion"] for r in stored.collect()} == {str(i): v for i, v in enumerate(values)}
+    plan = stored.where("tipo_contratacion = 'x'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and stored.where("tipo_contratacion = ''").count() == 1
+
+
+def test_daily_alert_run_keeps_every_line(spark, tiny_dir, tmp_path):
+    jobs.load_snapshots(spark, tiny_dir, f"{tmp_path}/lake", DAY, jobs.ALERT_REGISTRIES)
+    (tmp_path / "in").mkdir()
+    # invented events; two lines are broken on purpose
+    sound = [f'{{"id_no_contrato": "{i}", "event_date": "2024-02-0{d}", "event_time": "{t}"}}' for i, d, t in
+             ((1, 1, "101500"), (1, 1, "101500"), (1, 2, "090000"), (2, 3, "101560"))]
+    rejected = ['{"id_no_contrato": "3", "event_date": "2024-02-01"', "no event", '{"id_no_contrato": "4"}']
+    (tmp_path / "in" / "events.json").write_text("\n".join(sound + rejected + [""]))
+    runs = [jobs.daily_alert_run(spark, f"{tmp_path}/in", f"{tmp_path}/lake", f"{tmp_path}/out").collect() for _ in range(2)]
+    assert sorted(runs[0]) == sorted(runs[1])
+    assert {(str(r["dia"]), r["id_no_contrato"]) for r in runs[0]} == {("2024-02-01", "1"), ("2024-02-02", "1")} and len(runs[0]) == 14
+    assert sorted(r["value"] for r in spark.read.text(f"{tmp_path}/out/rejected").collect()) == sorted(rejected)
+    assert spark.read.parquet(f"{tmp_path}/out/events").count() == len(sound)
+
+
+def test_days_of_events_without_dates_are_empty(spark, tmp_path):
+    events = spark.createDataFrame([], jobs.EVENT_SCHEMA)
+    assert jobs.newest_event_day(events) is None
+    assert jobs.rewrite_event_day(spark, events, f"{tmp_path}/typed", None).count() == 0

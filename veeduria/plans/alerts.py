@@ -57,9 +57,10 @@ def event_order() -> list[Column]:
         asc(c) for c in EVENT_COLUMNS if c not in ("id_no_contrato", "monto_contrato")]
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """One event per contract id, with ``hora_evento``."""
-    return keep_first(timed_events(events.select(*EVENT_COLUMNS)), ["id_no_contrato"], event_order())
+def dedup_events(events: DataFrame, by_day: bool = False) -> DataFrame:
+    """One event per contract id, or per contract id and event day, with ``hora_evento``."""
+    keys = ["id_no_contrato", "event_date"] if by_day else ["id_no_contrato"]
+    return keep_first(timed_events(events.select(*EVENT_COLUMNS)), keys, event_order())
 
 
 def repeat_pairs(processes: DataFrame, history: int = REPEAT_AWARD_HISTORY) -> DataFrame:
@@ -142,6 +143,13 @@ def alert_feed(events: DataFrame, t: dict) -> DataFrame:
     return screen(events, t)
 
 
+def alerts_by_day(events: DataFrame, t: dict) -> DataFrame:
+    """Every event day screened on its own: the alert feed with its day ``dia`` in front. A
+    contract sent on two days has rows under both."""
+    alerts = screen(dedup_events(events, by_day=True), t, deduplicate=False)
+    return alerts.select(F.to_date("fecha_ejecucion").alias("dia"), *ALERT_COLUMNS)
+
+
 def daily_summary(alerts: DataFrame) -> DataFrame:
     """Alerts per event day and indicator: rows, ``Si`` rows and the ``Si`` amount."""
     si = F.col("tipo_alerta_irregularidad") == "Si"

@@ -754,3 +754,17 @@ SELECT id_nit_entidad, count(*) AS adjudicaciones, CAST(sum(monto_precio_base) A
        count(*) FILTER (WHERE id_nit_proveedor IN (FROM LS)) AS proveedor_listado,
        count(*) FILTER (WHERE id_portafolio IN (SELECT id_proceso_compra FROM ON1 WHERE id_proceso_compra IS NOT NULL)) AS oferente_unico
 FROM AW GROUP BY id_nit_entidad"""
+
+PROGRAMME_PURCHASE_SCREENING = _with(f"""
+B AS (SELECT canal, id_registro, id_nit_proveedor, nombre_proveedor, max(monto) AS monto FROM (
+        SELECT 'pae' AS canal, {_t('id_del_proceso')} AS id_registro, {_t('nit_del_proveedor_adjudicado')} AS id_nit_proveedor,
+               {_name('nombre_del_proveedor')} AS nombre_proveedor, {_money('valor_total_adjudicacion')} AS monto FROM pae_processes
+        UNION ALL SELECT 'tienda', {_t('identificador_de_la_orden')}, {_t('nit_proveedor')}, {_name('proveedor')}, {_money('total')} FROM store_orders) GROUP BY ALL),
+L AS (SELECT 'contratos con proveedores inactivos' AS nombre_indicador, 'id' AS por, k FROM KC
+      UNION SELECT 'contratos con proveedores PEP', 'id', id_nit_pep FROM PEP
+      UNION SELECT 'contratos con proveedores con puestos sensibles', 'id', id_nit_identificacion FROM SP
+      UNION SELECT 'contratistas con contratos cancelados', 'id', k FROM CC UNION SELECT 'inhabilitados por multa', 'nombre', k FROM FN
+      UNION SELECT 'inhabilitados por obras inconclusas', 'nombre', k FROM OB UNION SELECT 'inhabilitados por responsabilidad fiscal', 'nombre', k FROM RF)
+SELECT canal, id_registro, id_nit_proveedor, nombre_proveedor, nombre_indicador, monto,
+       coalesce(id_nit_proveedor IN (SELECT {_t('nit')} FROM proveedores), false) AS registrado
+FROM B JOIN L ON k = CASE WHEN por = 'id' THEN id_nit_proveedor ELSE nombre_proveedor END""")

@@ -258,6 +258,12 @@ def weekly_indicator_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.weekly_run(spark, root, scratch_dir(spark, "weekly"), today())
 
 
+def programme_purchase_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Stores school-meal processes, online-store orders and suppliers, and screens the purchases
+    against the seven watchlists."""
+    return jobs.programme_purchase_screening(spark, root, scratch_dir(spark, "programmes"), today())
+
+
 def rescreen_day(spark: SparkSession, root: str) -> DataFrame:
     """Re-screens the newest event day against the newest registry snapshots."""
     lake_root = scratch_dir(spark, "rescreen")

@@ -8,6 +8,9 @@ Layout under a lake root::
 
 * A snapshot write replaces exactly one date folder (sub-partitions included, so a
   category that disappeared leaves nothing stale) and never touches other dates.
+* A blank category has a folder of its own, so it comes back blank and not as NULL.
+* Tables kept by day (``version=<n>/dia=<date>``) are written a version at a time. A version
+  holds whole days, and readers take each day from the newest complete version that covers it.
 * Result writes replace exactly the (date, indicator) partitions they carry.
 * Publishing writes a new immutable version of the serving table; readers take the
   newest version whose ``_SUCCESS`` marker exists, so they never see a half-written or
@@ -29,6 +32,9 @@ from pyspark.sql import types as T
 from veeduria.plans.datasets import DATASETS, SNAPSHOT_COLUMN, rule_type
 from veeduria.plans.indicators import SUMMARY_COLUMNS
 
+# Folder value of a blank category; a folder name cannot tell a blank from NULL.
+BLANK = "__BLANK__"
+
 RESULTS_SCHEMA = T.StructType([
     T.StructField("nombre_grupo_indicador", T.StringType()),
     T.StructField("nombre_indicador", T.StringType()),
@@ -78,6 +84,8 @@ def write_snapshot(df: DataFrame, root: str, dataset: str, as_of: dt.date) -> st
     for c in ds.partitions:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast(types.get(c, "string")))
+        if types.get(c, "string") == "string":
+            df = df.withColumn(c, F.when(F.col(c) == "", BLANK).otherwise(F.col(c)))
     # static: a session set to dynamic overwrite would keep categories that have disappeared
     (df.drop(SNAPSHOT_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*ds.partitions).parquet(path))
     return path
@@ -109,7 +117,10 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, as_of: dt.date |
             raise
         stored = set(types)  # an empty partitioned snapshot has no files
     names = [name for name in types if name in stored]
-    return reader.schema(", ".join(f"`{name}` {types[name]}" for name in names)).parquet(folder).select(names)
+    rows = reader.schema(", ".join(f"`{name}` {types[name]}" for name in names)).parquet(folder)
+    # filters on these expressions still choose folders, as they use partition columns only
+    return rows.select(*[F.when(F.col(n) != BLANK, F.col(n)).when(F.col(n) == BLANK, "").alias(n)
+                         if n in ds.partitions and types[n] == "string" else n for n in names])
 
 
 def latest_snapshots(spark: SparkSession, root: str, datasets) -> dict:
@@ -154,6 +165,38 @@ def result_dates(spark: SparkSession, root: str) -> list[dt.date]:
     return [dt.date.fromisoformat(v) for v in list_partitions(spark, results_path(root), "fecha_ejecucion")]
 
 
+# ---------------------------------------------------------------- tables kept by day
+
+def _new_version(spark: SparkSession, path: str) -> str:
+    existing = list_partitions(spark, path, "version")
+    return f"{max(time.time_ns(), int(existing[-1]) + 1 if existing else 0):020d}"
+
+
+def replace_days(rows: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Replaces the given days of the table under ``root`` by ``rows`` (with a column ``dia``),
+    all in one write. A day without rows becomes empty; other days stay as they are."""
+    spark = rows.sparkSession
+    version = _new_version(spark, f"{root}/rows")
+    # first the days that the version covers; nobody reads them before its rows are complete
+    (spark.createDataFrame([(day,) for day in days], "dia date").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{root}/days/version={version}"))
+    rows.where(F.col("dia").isin(days)).write.mode("errorifexists").partitionBy("dia").parquet(f"{root}/rows/version={version}")
+
+
+def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`replace_days` keeps under ``root``; ``schema`` is that of its rows,
+    ``dia`` included. Without any version it is empty."""
+    versions = list_partitions(spark, f"{root}/rows", "version", complete_only=True)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    part = T.StructField("version", T.StringType())
+    covered = spark.read.schema(T.StructType([T.StructField("dia", T.DateType()), part])).parquet(f"{root}/days")
+    newest = covered.where(F.col("version").isin(versions)).groupBy("dia").agg(F.max("version").alias("version"))
+    rows = spark.read.schema(T.StructType([*schema.fields, part])).parquet(f"{root}/rows")
+    # a row per calendar day; both columns are folders, so only the chosen folders are read
+    return rows.join(F.broadcast(newest), ["dia", "version"], "left_semi").select(schema.names)
+
+
 # ---------------------------------------------------------------- serving table
 
 def serving_path(root: str) -> str:
@@ -167,11 +210,8 @@ def publish(spark: SparkSession, root: str, as_of: dt.date | None = None) -> Dat
     if not dates:
         raise FileNotFoundError(f"no indicator results under {root}")
     rows = read_results(spark, root, as_of or dates[-1])
-    version = time.time_ns()
-    existing = list_partitions(spark, serving_path(root), "version")
-    if existing:
-        version = max(version, int(existing[-1]) + 1)
-    rows.coalesce(1).write.mode("errorifexists").parquet(f"{serving_path(root)}/version={version:020d}")
+    version = _new_version(spark, serving_path(root))
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{serving_path(root)}/version={version}")
     return read_serving(spark, root)
 
 
