@@ -47,6 +47,7 @@ from veeduria.operators.matching import (
     multiplicity,
     semi_join,
 )
+from veeduria.session import stored
 
 OTHERS = "otros indicadores"
 NON_COMPLIANCE = "indicadores incumplimiento"
@@ -439,8 +440,12 @@ def indicator(name: str, t: dict, as_of: dt.date, keys: dict | None = None) -> D
 
 
 def indicator_report(t: dict, as_of: dt.date) -> DataFrame:
-    """The ten summary rows of one run as one table (a union of the ten plans; shared
-    de-duplication stages are planned once and their shuffles reused)."""
+    """The ten summary rows of one run as one table: a union of the ten plans.
+
+    The process table is read and typed once; the indicators share the stored columns that
+    they need, and the shuffles of equal de-duplication stages.
+    """
+    t = t | {"processes": stored(process_facts(t["processes"]), "process-facts")}
     keys = watchlist_keys(t)
     return reduce(DataFrame.unionByName, [indicator(n, t, as_of, keys) for n in ORDER])
 
