@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import mixed_documents, packed_documents
 from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
-from veeduria.llm.mixing import mixed_order, positions, weight_tree
+from veeduria.llm.mixing import WHOLE, exact_shares, mixed_order, schedule
 from veeduria.llm.near_duplicates import near_duplicates
 from veeduria.llm.packing import pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
@@ -234,16 +234,25 @@ def test_random_keys_of_any_characters_are_secrets():
 
 
 @pytest.mark.parametrize("weights", [[5.0, 1.3, 0.2, 0.01], [0.5, *[0.0625] * 8], [0.5, *[0.5 / 12_000] * 12_000], [3.0], [0.9**i for i in range(60)]])
-def test_mix_stays_within_two_documents_of_its_exact_weights(weights):
-    count, shares = 400_000, np.array(weights) / sum(weights)
-    sizes = (count * shares).astype(int) + 3
-    source, number = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([np.arange(size) for size in sizes])
-    own, order = positions(source, number, weight_tree(np.array(weights))), np.full(count, -1)
-    assert len(np.unique(own)) == len(own) and (np.diff(own)[np.diff(source) == 0] > 0).all()
-    order[own[own < count]] = source[own < count]
-    assert (order >= 0).all()
-    for source in range(min(len(weights), 60)):
-        assert np.abs(np.cumsum(order == source) - np.arange(1, count + 1) * shares[source]).max() < 2
+def test_mix_stays_within_one_block_of_its_exact_weights(weights):
+    shares = exact_shares(weights)
+    assert sum(shares) == WHOLE and min(shares) > 0
+    order = schedule(shares, 50_000)
+    passed = np.arange(1, len(order) + 1)
+    for source in {*range(min(len(weights), 40)), len(weights) - 1}:
+        assert np.abs(np.cumsum(order == source) - passed * (weights[source] / sum(weights))).max() < 1 + 1e-6
+
+
+def test_blocks_keep_the_shares(spark):
+    rows = [(i, "a" if i % 10 < 6 else "b" if i % 10 < 9 else None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    weights = {"a": 0.6, "b": 0.3, None: 0.1}
+    order = [row["source"] for row in mixed_order(docs, weights, slots=300).orderBy("position").collect()]
+    for name, weight in weights.items():
+        held = np.cumsum([source == name for source in order])
+        assert held[-1] == 3000 * weight and np.abs(held - np.arange(1, 3001) * weight).max() <= 20  # blocks of ten
+    with pytest.raises(ValueError, match="without a weight"):
+        mixed_order(docs, {"a": 1, "b": 1})
 
 
 def test_mixed_order_keeps_every_document(docs, empty):
