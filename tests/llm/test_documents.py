@@ -18,7 +18,7 @@ from corpus_pipeline import mixed_documents, packed_documents
 from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
 from veeduria.llm.mixing import WHOLE, exact_shares, mixed_order, schedule
 from veeduria.llm.near_duplicates import near_duplicates
-from veeduria.llm.packing import pack_documents, pack_in_order, plan
+from veeduria.llm.packing import pack, pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
 from veeduria.llm.quality_rules import measured, quality_rules
 from veeduria.llm.secrets import highest_entropy, masked, secret_spans, spans
@@ -91,6 +91,18 @@ def test_packed_sequences_follow_the_mix(spark, empty):
     assert packed_documents(spark, mixed_documents(spark, empty, ""), "").count() == 0
 
 
+def test_very_short_texts_leave_little_padding(spark):
+    lengths = np.random.default_rng(4).integers(3, 20, 20_000)
+    parts = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, start long, length long").cache()
+    order = parts.select("doc_id", F.col("doc_id").alias("position"))
+    for packed in (pack(parts), pack_in_order(parts, order)):
+        rows = packed.toPandas().sort_values(["sequence_id", "offset"])
+        assert sorted(rows["doc_id"]) == list(range(len(lengths))) and (rows.set_index("doc_id")["length"].sort_index() == lengths).all()
+        assert (rows["offset"] == rows.groupby("sequence_id")["length"].cumsum() - rows["length"]).all()
+        sizes = rows.groupby("sequence_id")["length"].sum()
+        assert sizes.max() <= 4096 and sizes.sum() > 0.97 * 4096 * len(sizes)
+
+
 def test_plan_covers_the_histogram_with_little_padding():
     histogram = np.bincount(np.minimum(64, np.random.default_rng(2).geometric(0.08, 5000)), minlength=65)[1:]
     used = plan(histogram)
@@ -229,7 +241,7 @@ def test_random_keys_of_any_characters_are_secrets():
         keys = ["".join(rng.choices(characters, k=32)) for _ in range(300)]  # made up
         assert sum(bool(spans(key)) for key in keys) >= 294
     for plain in ("/usr/local/share/documentation/index", "internationalization_of_strings", "Donaudampfschifffahrtsgesellschaft",
-                  "averyveryverylongwordwithoutspaces", "home/users/settings/2024", "-" * 40, "12345678901234567890"):
+                  "978-3-16-148410-0-12345", "ProductID_2024-01-15_final_version3", "Krzysztof_Szczebrzeszynski", "averyveryverylongwordwithoutspaces", "home/users/settings/2024", "-" * 40, "12345678901234567890"):
         assert spans(plain) == []
 
 

@@ -1,8 +1,9 @@
 """Packs tokenised documents into fixed-length training sequences with little padding.
 
-Documents are cut into pieces of at most ``window`` tokens, and pieces are grouped by
-length (rounded up to ``unit``). What is to be packed is then one histogram of at most
-``window / unit`` counts, whatever the size of the corpus. The planner
+Documents are cut into pieces of at most ``window`` tokens. Lengths are counted in units of
+``unit`` tokens, and so that rounding up costs next to nothing, short pieces of one length are
+first bundled: 16 pieces of 7 tokens fill 7 units exactly. What is to be packed is then one
+histogram of at most ``window / unit`` counts, whatever the size of the corpus. The planner
 
 1. enumerates shallow patterns, i.e. combinations of lengths that fill a window exactly:
    up to three lengths, or one length repeated with another one to fill the rest;
@@ -15,7 +16,7 @@ no task or group ever holds more than a window's pieces.
 
 Documents that are in a given order are packed in sections instead: runs of about
 ``SECTION`` pieces in that order, each with a plan of its own. Sections follow each other,
-and inside one the repeats of each pattern are spread evenly and take pieces in order. What
+and inside one the repeats of each pattern are spread evenly and take bundles in order. What
 the order balances, such as the shares of sources, is then balanced in the sequences too.
 """
 
@@ -36,7 +37,9 @@ from veeduria.session import stored
 
 WINDOW = 4096
 UNIT = 16
+ROUNDING = 0.02  # most of a bundle that rounding up to whole units may add
 SECTION = 8192
+MOST_TASKS = 20_000  # larger corpora get several sections a task
 
 
 @lru_cache(2)
@@ -116,6 +119,34 @@ def plan(histogram: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return used
 
 
+@lru_cache(2)
+def bundle_sizes(window: int, unit: int) -> np.ndarray:
+    """For lengths 1..window: how many pieces of that length to place together."""
+    times, lengths = np.arange(1, unit + 1)[:, None], np.arange(1, window + 1)
+    total = times * lengths
+    fitting = (-total % unit <= ROUNDING * total) & (total <= window)
+    return np.where(fitting.any(0), fitting.argmax(0) + 1, 1)
+
+
+def bundles(counts: np.ndarray, unit: int) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    """The bundles for ``counts[i]`` pieces of length ``i + 1``, and their histogram in units.
+
+    Each row ``(length, since, until, held, units, first)`` says that pieces number ``since`` to
+    ``until`` of that length are placed ``held`` at a time, as the bundles of so many units from
+    number ``first``. Pieces that don't fill a last bundle form a smaller one.
+    """
+    rows, histogram = [], np.zeros(-(-len(counts) // unit), np.int64)
+    for at in np.flatnonzero(counts).tolist():
+        count, held = int(counts[at]), int(bundle_sizes(len(counts), unit)[at])
+        whole = count - count % held
+        for since, until, held in ((0, whole, held), (whole, count, count - whole)):
+            if since < until:
+                units = -(-held * (at + 1) // unit)
+                rows.append((at + 1, since, until, held, units, int(histogram[units - 1])))
+                histogram[units - 1] += (until - since) // held
+    return rows, histogram
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``window`` tokens: ``doc_id, start, length, ids_crc32, doc_tokens``
     and, on request, ``ids`` (array of int). Each document ends with ``end_id``; a null text
@@ -142,43 +173,49 @@ def pack(parts: DataFrame, window: int = WINDOW, unit: int = UNIT) -> DataFrame:
     ``length`` of 1 to ``window``. Offsets are gapless from 0 in each sequence. An empty table
     stays empty; pieces of equal length take places in a fixed pseudo-random order."""
     spark = parts.sparkSession
-    parts = stored(parts.withColumn("units", F.ceil(F.col("length") / unit).cast("int")), "packing")
-    size = -(-window // unit)
-    histogram = np.zeros(size, np.int64)
-    for row in parts.groupBy("units").count().collect():  # one row per length in units
-        histogram[row["units"] - 1] = row["count"]
-    places, taken, first = [], np.zeros(size, np.int64), 0
-    for times, counts in plan(histogram):
-        for at in np.flatnonzero(counts):
-            until = int(taken[at] + times * counts[at])
+    parts = stored(parts, "packing")
+    counts = np.zeros(window, np.int64)
+    for row in parts.groupBy("length").count().collect():  # at most one row per length
+        counts[row["length"] - 1] = row["count"]
+    together, histogram = bundles(counts, unit)
+    places, taken, first = [], np.zeros(len(histogram), np.int64), 0
+    for times, held in plan(histogram):
+        for at in np.flatnonzero(held):
+            until = int(taken[at] + times * held[at])
             places.append((int(at) + 1, int(taken[at]), until, first, times))
             taken[at] = until
         first += times
-    places = spark.createDataFrame(places, "at int, since long, until long, first long, times long")
-    rows = numbered(parts, "units", ["doc_id", "start"], "number")
-    # a few entries per length and pattern, whatever the corpus: safe to broadcast
+    # at most two entries per length, and a few per length and pattern, whatever the corpus: safe to broadcast
+    together = spark.createDataFrame(together, "size long, low long, high long, held long, units long, lead long")
+    places = spark.createDataFrame(places, "at long, since long, until long, first long, times long")
+    rows = numbered(parts, "length", ["doc_id", "start"], "number")
+    rows = rows.join(F.broadcast(together), (F.col("length") == F.col("size")) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high")))
+    rows = rows.withColumn("number", F.col("lead") + F.floor((F.col("number") - F.col("low")) / F.col("held")))
     dealt = rows.join(F.broadcast(places), (F.col("units") == F.col("at")) & (F.col("number") >= F.col("since"))
                       & (F.col("number") < F.col("until")))
     dealt = dealt.withColumn("sequence_id", F.col("first") + (F.col("number") - F.col("since")) % F.col("times"))
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (dealt.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .drop("units", "number", "at", "since", "until", "first", "times"))
+            .select(*parts.columns, "sequence_id", "offset"))
 
 
 def placed_in_order(rows: pd.DataFrame, window: int = WINDOW, unit: int = UNIT) -> pd.DataFrame:
     """The pieces of one section, given in order with their ``length``, with ``sequence`` (from 0
     in the section) and ``offset``."""
-    units = -(-rows["length"].to_numpy() // unit)
+    lengths = rows["length"].to_numpy()
+    number = rows.groupby("length").cumcount().to_numpy() // bundle_sizes(window, unit)[lengths - 1]
+    _, first, bundle, held = np.unique(lengths * len(rows) + number, return_index=True, return_inverse=True, return_counts=True)
+    units = -(-held * lengths[first] // unit)
     used = plan(np.bincount(units, minlength=-(-window // unit) + 1)[1:])
     times = np.array([n for n, _ in used])
     shape = np.repeat(np.arange(len(used)), times)
     when = (np.arange(len(shape)) - np.repeat(np.cumsum(times) - times, times) + 0.5) / times[shape]
-    held = np.stack([counts for _, counts in used])[shape[np.argsort(when, kind="stable")]]  # sequence x length
-    sequence = np.zeros(len(rows), np.int64)
+    room = np.stack([counts for _, counts in used])[shape[np.argsort(when, kind="stable")]]  # sequence x length
+    sequence, in_order = np.zeros(len(units), np.int64), np.argsort(first)
     for size in np.unique(units):
-        sequence[units == size] = np.repeat(np.arange(len(held)), held[:, size - 1])
-    rows = rows.assign(sequence=sequence).sort_values("sequence", kind="stable")
+        sequence[in_order[units[in_order] == size]] = np.repeat(np.arange(len(room)), room[:, size - 1])
+    rows = rows.assign(sequence=sequence[bundle]).sort_values("sequence", kind="stable")
     return rows.assign(offset=rows.groupby("sequence")["length"].cumsum() - rows["length"])
 
 
@@ -192,16 +229,20 @@ def pack_in_order(parts: DataFrame, order: DataFrame, window: int = WINDOW, unit
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [frame for frame in frames if len(frame)]
         if frames:
-            rows = pd.concat(frames).sort_values(["position", "start"], ignore_index=True)
-            yield placed_in_order(rows, window, unit)[["doc_id", "start", "section", "sequence", "offset"]]
-
-    # a partition is a section: narrow rows, and as many in each whatever the corpus
-    dealt = keys.repartitionByRange(sections, "position", "start").withColumn("section", F.spark_partition_id())
-    places = stored(dealt.mapInPandas(place, "doc_id long, start long, section int, sequence long, offset long"), "places")
-    sizes = sorted(places.groupBy("section").agg(F.max("sequence") + 1).collect())  # one row per section
+            rows, first = pd.concat(frames).sort_values(["position", "start"], ignore_index=True), 0
+            ends = np.linspace(0, len(rows), max(1, round(len(rows) / section)) + 1).astype(int).tolist()
+            for start, end in zip(ends, ends[1:]):
+                placed = placed_in_order(rows.iloc[start:end], window, unit)
+                placed["sequence"] += first
+                first = int(placed["sequence"].max()) + 1
+                yield placed[["doc_id", "start", "task", "sequence", "offset"]]
+
+    dealt = keys.repartitionByRange(min(sections, MOST_TASKS), "position", "start").withColumn("task", F.spark_partition_id())
+    places = stored(dealt.mapInPandas(place, "doc_id long, start long, task int, sequence long, offset long"), "places")
+    sizes = sorted(places.groupBy("task").agg(F.max("sequence") + 1).collect())  # at most MOST_TASKS rows
     before = np.cumsum([0, *(size for _, size in sizes)]).tolist()
-    firsts = spark.createDataFrame([(at, first) for (at, _), first in zip(sizes, before)], "section int, first long")
-    places = places.join(F.broadcast(firsts), "section").select("doc_id", "start", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
+    firsts = spark.createDataFrame([(at, first) for (at, _), first in zip(sizes, before)], "task int, first long")
+    places = places.join(F.broadcast(firsts), "task").select("doc_id", "start", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
     return parts.join(broadcast_if_small(places), ["doc_id", "start"])
 
 
