@@ -32,6 +32,7 @@ EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"  # magic number 0x184D2A50, length 0
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 * 1024
 SAMPLED_PAGES = 500
+SAMPLED_CHARS = 50_000  # of each of these
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -66,7 +67,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: date
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with the largest
     ``page_id`` is a response and the others revisit it. The dictionary is trained on at
-    most 500 pages, chosen by a hash of ``page_id``; every page is archived.
+    most 500 pages, chosen by a hash of ``page_id``, and on at most 50,000 characters of each;
+    every page is archived whole. Other columns are not read; an empty table gives archives
+    without records.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
@@ -76,8 +79,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: date
     rows = rows.join(shared, rows["digest"] == shared["same"], "left")
     refers_to = F.when((F.col("length") >= least_bytes) & (F.col("newest") != F.col("page_id")), F.col("newest"))
     rows = rows.select("page_id", "url", F.when(refers_to.isNull(), F.col("html")).alias("html"), refers_to.alias("refers_to"), "digest", "length")
-    sample = (pages.select("page_id", "url", "html", F.lit(None).cast("long"), F.sha1(html), F.octet_length(html))
-              .orderBy(F.xxhash64("page_id")).limit(SAMPLED_PAGES).collect())
+    chosen = [row[0] for row in pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLED_PAGES).collect()]  # numbers only
+    sample = (pages.where(F.col("page_id").isin(chosen))
+              .select("page_id", "url", F.substring(html, 1, SAMPLED_CHARS), F.lit(None).cast("long"), F.sha1(html), F.octet_length(html)).collect())
     dictionary = trained_dictionary([page_record(*row, stamp) for row in sample])
 
     def frames(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
