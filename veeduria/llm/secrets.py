@@ -30,12 +30,14 @@ WINDOW = 20
 # Character classes with the entropy (bits a character) that a window of 20 must reach.
 CLASSES = [(re.compile(r"[0-9]+"), 2.7), (re.compile(r"[0-9A-Fa-f-]+"), 2.9), (re.compile(r"[A-Za-z/_=-]+"), 3.3),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7)]
-# Random-looking strings that are public: UUIDs, digests named as such, and digits that count up.
+# Random-looking strings that are public: UUIDs, digests named as such, digits that count up, numbers
+# in groups (dates, phone and book numbers), and names: keys don't have a capital at every start and nowhere else.
 ALLOWED = [re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), re.compile(r"sha(1|256|384|512)[-_=].*"),
-           re.compile(r"0?(1234567890)+[0-9]{0,9}")]
-# So are words and paths of words. Most letter pairs of words in European languages are among
+           re.compile(r"0?(1234567890)+[0-9]{0,9}"), re.compile(r"[0-9]{1,12}([-_/=][0-9]{1,12})+"),
+           re.compile(r"[A-Z][a-z]+([-_/][A-Z][a-z]+)*")]
+# So are words, and paths and file names of words and numbers. Most letter pairs of words in European languages are among
 # these; of random letters one pair in six is.
-WORDY = re.compile(r"[A-Za-z/_=-]+[0-9]{0,4}/?")
+WORDY = re.compile(r"[/_=-]*(([A-Za-z]+[0-9]{0,4}|[0-9]{1,8})([/_=-]+|$))*")
 PAIRS = frozenset("""th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld
     ur ro ri io ic ne me co ta ec el ll na ce ch li om us di ma ho ca la ac ge pe tr pr un em wi ss ee ly ul il mo po rs no ot so ct
     im ol ir am ut ad ow ie wa ke id ig op ay ev fo ni ns ts rt ck ue pa be do lo ab ag ap fi ex ey up au da ei ff ft if sc""".split())
