@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import mixed_documents, packed_documents
 from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
 from veeduria.llm.mixing import WHOLE, exact_shares, mixed_order, schedule
-from veeduria.llm.near_duplicates import near_duplicates
+from veeduria.llm.near_duplicates import near_duplicates, shingle_sets, split_groups
 from veeduria.llm.packing import pack, pack_documents, pack_in_order, plan
 from veeduria.llm.quality_model import fitted, quality
 from veeduria.llm.quality_rules import measured, quality_rules
@@ -130,7 +130,8 @@ def test_numbers_of_every_width_round_trip():
         assert np.array_equal(unpack_numbers(*pack_numbers(numbers[:count]), count), numbers[:count])
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("block", [3, 512])
+def test_near_duplicates_match_all_pairs(docs, empty, block):
     sets, found = {}, {}
     for i, text in enumerate(TEXTS):
         words = (text or "").encode().lower().split()
@@ -141,10 +142,20 @@ def test_near_duplicates_match_all_pairs(docs, empty):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     component[a] = component[b] = min(component[a], component[b])
-    for row in near_duplicates(docs).collect():
+    for row in near_duplicates(docs, block).collect():
         found[row["doc_id"]] = (row["n_shingles"], row["component_id"])
     assert found == {i: (len(sets[i]), component[i]) for i in sets}
-    assert near_duplicates(empty).count() == 0
+    assert near_duplicates(empty, block).count() == 0
+
+
+def test_pages_that_share_only_a_template_part(spark):
+    template = " ".join(rng.choices(WORDS, k=80))
+    texts = [f"{template} {' '.join(rng.choices(WORDS, k=80))}" for _ in range(3000)]
+    texts += [text + " more" for text in texts[:20]]
+    rows = [(at, 0, grams.tobytes()) for at, grams in shingle_sets(texts)] + [(9000, 9000, b"12345678"), (9001, 9000, b"87654321")]
+    full = spark.createDataFrame(rows, "doc_id long, group long, grams binary").cache()
+    groups = split_groups(full, 512).groupBy("group").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).collect()
+    assert sorted(row["ids"] for row in groups) == [*([at, 3000 + at] for at in range(20)), [9000, 9001]]
 
 
 def test_no_task_loads_more_than_two_blocks_of_a_large_group(spark):

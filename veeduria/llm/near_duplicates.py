@@ -8,7 +8,10 @@ Candidates must agree under several global orders of the tokens at once:
    are seventy such filters, so a pair at the limit is missed once in a million, and a closer
    one far more rarely. Documents that pass a filter together are tied to one of them, not
    to each other, and connected ties form groups.
-2. Inside a group, tokens are ordered by how few of the group's documents hold them, with
+2. Groups too large for one comparison are split by a further order over all their members:
+   rare tokens first. Documents stay together only if they share a token of their prefix (see
+   below), so pages that have a template in common, but no text of their own, part here.
+3. Inside a group, tokens are ordered by how few of the group's documents hold them, with
    ties broken by two different hashes. Similar sets of sizes n and m share a token among
    the first ``n - ceil(0.75 n) + 1`` and ``m - ceil(0.75 m) + 1`` tokens under any order,
    so pairs must share such a prefix token under both.
@@ -37,6 +40,7 @@ WORDS = 5
 SIMILAR = 75  # hundredths
 FILTERS, ORDERS = 70, 6
 BLOCK = 512
+COUNTERS = 1 << 20
 
 ORDER_FACTORS = np.random.default_rng(0).integers(0, 1 << 31, FILTERS * ORDERS, np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads bits
@@ -93,8 +97,9 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_or_empty()).mapInPandas(sign, "doc_id long, n_shingles long, shape long, keys array<long>")
 
 
-def tied_groups(signed: DataFrame) -> DataFrame:
-    """``node, component`` for all documents that agree with another one in some filter."""
+def tied_groups(keys: DataFrame) -> DataFrame:
+    """``node, component`` for all documents that have a key in common with another one, where
+    ``keys`` holds ``key, doc_id``."""
 
     def tie(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Ties documents with the same key to the smallest; only that one keeps the key.
@@ -110,12 +115,54 @@ def tied_groups(signed: DataFrame) -> DataFrame:
         yield pd.concat([done, pairs.assign(key=pairs["doc_id"])])
 
     schema = "key long, doc_id long, peer long"
-    keys = signed.select(F.explode("keys").alias("key"), "doc_id", F.col("doc_id").alias("peer"))
-    ties = keys.mapInPandas(tie, schema).repartition("key").mapInPandas(tie, schema)
+    own = keys.select("key", "doc_id", F.col("doc_id").alias("peer"))
+    ties = own.mapInPandas(tie, schema).repartition("key").mapInPandas(tie, schema)
     groups = connected_components(ties.where("doc_id != peer").select("doc_id", "peer"))
     return groups.unionAll(groups.select("component", "component")).distinct()
 
 
+def split_groups(full: DataFrame, block: int) -> DataFrame:
+    """``full`` (``doc_id, group, grams``) with every group of more than ``block`` documents
+    split into those that share a token of their prefixes, rare tokens first. A group is named
+    by its smallest document, before and after.
+
+    Similar documents always share such a token, so no link is lost. Tokens are counted in a
+    fixed number of counters; those that fall into the same one only look more common.
+    """
+    large = stored(full.groupBy("group").count().where(F.col("count") > block).select("group"), "large-groups")
+    if large.isEmpty():
+        return full
+    members = full.join(broadcast_if_small(large), "group")
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for frame in frames:
+            for grams in frame["grams"]:
+                total += np.bincount(np.frombuffer(grams, np.uint64) % np.uint64(COUNTERS), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    counted = (members.select("grams").mapInPandas(count, "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # at most COUNTERS rows
+    holders = np.zeros(COUNTERS, np.int64)
+    holders[counted["counter"]] = counted["n"]
+
+    def prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys = []
+            for group, grams in zip(frame["group"], frame["grams"]):
+                tokens = np.frombuffer(grams, np.uint64)
+                held = holders[tokens % np.uint64(COUNTERS)]
+                first = np.lexsort((mixed(tokens, 5), held))[:prefix_length(len(tokens))]
+                keys.append(mixed(tokens[first[held[first] > 1]], group).view(np.int64))
+            yield pd.DataFrame({"key": np.concatenate(keys), "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(k) for k in keys])})
+
+    parts = stored(tied_groups(members.mapInPandas(prefixes, "key long, doc_id long"))
+                   .select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "groups")
+    return (full.join(broadcast_if_small(large), "group", "left_anti").select("doc_id", "group", "grams")
+            .unionByName(full.drop("group").join(broadcast_if_small(parts), "doc_id")))
+
+
 def similar_pairs(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     """Of the pairs in a square matrix, those whose sets are similar enough."""
     sizes = np.array([len(s) for s in sets])
@@ -152,18 +199,19 @@ def shared(token: np.ndarray, owner: np.ndarray, holders: np.ndarray, count: int
     return total.astype(np.int64)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own
     included. Texts without words (or null) have no shingles and link with nothing; fewer than
     five words are one shingle. ``doc_id`` must be unique and not null; other columns of
-    ``docs`` are not read.
+    ``docs`` are not read. At most two times ``block`` documents are compared at once.
     """
     signed = stored(signatures(docs), "signatures")
     distinct = stored(signed.where("shape is not null").groupBy("shape").agg(F.min(F.struct("doc_id", "keys")).alias("of"))
                       .select("shape", F.col("of.doc_id").alias("doc_id"), F.col("of.keys").alias("keys")), "signatures")
-    members = stored(tied_groups(distinct).select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "groups")
+    members = stored(tied_groups(distinct.select(F.explode("keys").alias("key"), "doc_id"))
+                     .select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "groups")
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
@@ -177,7 +225,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(members), "doc_id")
     full = stored(texts.mapInPandas(sets, "doc_id long, group long, grams binary"), "shingles")
-    linked = connected_components(compared(full, ["group"], "doc_id", links, "a long, b long", BLOCK, rows_per_task=1000))
+    close = split_groups(full, block)
+    linked = connected_components(compared(close, ["group"], "doc_id", links, "a long, b long", block, rows_per_task=1000))
     classes = stored(distinct.join(linked, distinct["doc_id"] == linked["node"], "left")
                      .select(F.col("shape").alias("same"), F.coalesce("component", "doc_id").alias("component_id")), "classes")
     return (signed.join(classes, signed["shape"] == classes["same"], "left")
