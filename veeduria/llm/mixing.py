@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veeduria.operators.ranking import numbered
+from veeduria.llm.ranking import numbered
 from veeduria.session import stored
 
 WHOLE = 1 << 40

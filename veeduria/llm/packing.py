@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from veeduria.llm.texts import broadcast_if_small, crc32, pieces, text_or_empty
 from veeduria.llm.tokens import as_bytes, encoder
-from veeduria.operators.ranking import numbered
+from veeduria.llm.ranking import numbered
 from veeduria.session import stored
 
 WINDOW = 4096
