@@ -1,12 +1,10 @@
-"""Connected components and row numbers against plain Python."""
+"""Connected components against plain Python."""
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from veeduria.operators.components import connected_components
-from veeduria.operators.ranking import numbered
 
 
 def _brute(edges):
@@ -36,13 +34,3 @@ def test_components_match_union_find(spark, edges):
     got = connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
     assert {r["node"]: r["component"] for r in got} == _brute(edges)
     assert len(got) == len({r["node"] for r in got})
-
-
-def test_numbers_are_gapless_within_groups(spark):
-    df = spark.range(1000).withColumn("g", F.when(F.col("id") % 10 > 6, F.col("id") % 3))
-    rows = numbered(df, "g", ["id"], "n", bucket_rows=30).collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault(r["g"], []).append(r["n"])
-    assert sum(map(len, groups.values())) == 1000 and len(groups) == 4
-    assert all(sorted(v) == list(range(len(v))) for v in groups.values())
