@@ -6,9 +6,11 @@ Hand-written events and ids in these tests are made up.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from veeduria import queries as q
@@ -237,3 +239,24 @@ def test_new_registry_snapshot_is_used_by_the_next_batch(spark, tiny_dir):
     got = ev.read_alerts(spark, f"{base}/out", f"{base}/ck").where(
         "nombre_indicador = 'contratos con proveedores PEP'").collect()
     assert {(r.id_no_contrato, r.tipo_alerta_irregularidad) for r in got} == {("CO1.REQ.1", "No"), ("CO1.REQ.2", "Si")}
+
+
+@pytest.fixture(scope="module")
+def events_in_files(spark, tiny_dir):
+    """The tiny exports, with the event table as a folder of several files."""
+    root = tempfile.mkdtemp(prefix="run-event-files-")
+    for name in os.listdir(tiny_dir):
+        if name != "eventos_contrato.parquet":
+            os.symlink(f"{tiny_dir}/{name}", f"{root}/{name}")
+    read_export(spark, tiny_dir, "eventos_contrato").repartition(3).write.parquet(f"{root}/eventos_contrato.parquet")
+    return root
+
+
+def test_alert_stream_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
+    expected = q.alert_feed(spark, tiny_dir).collect()
+    assert expected and same_rows(q.stream_alerts(spark, events_in_files).collect(), expected)
+
+
+def test_ingest_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
+    expected = read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS).collect()
+    assert expected and same_rows(q.stream_ingest(spark, events_in_files).collect(), expected)
