@@ -260,3 +260,8 @@ def test_alert_stream_reads_an_event_table_of_several_files(spark, tiny_dir, eve
 def test_ingest_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
     expected = read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS).collect()
     assert expected and same_rows(q.stream_ingest(spark, events_in_files).collect(), expected)
+
+
+def test_alerts_with_fresh_registries_read_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
+    expected = q.alert_feed(spark, tiny_dir).collect()
+    assert expected and same_rows(q.alerts_with_fresh_registries(spark, events_in_files).collect(), expected)
