@@ -265,3 +265,8 @@ def test_ingest_reads_an_event_table_of_several_files(spark, tiny_dir, events_in
 def test_alerts_with_fresh_registries_read_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
     expected = q.alert_feed(spark, tiny_dir).collect()
     assert expected and same_rows(q.alerts_with_fresh_registries(spark, events_in_files).collect(), expected)
+
+
+def test_dedup_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
+    expected = al.dedup_events(read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)).collect()
+    assert expected and same_rows(q.stream_dedup_events(spark, events_in_files).collect(), expected)
