@@ -270,3 +270,8 @@ def test_alerts_with_fresh_registries_read_an_event_table_of_several_files(spark
 def test_dedup_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
     expected = al.dedup_events(read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)).collect()
     assert expected and same_rows(q.stream_dedup_events(spark, events_in_files).collect(), expected)
+
+
+def test_window_totals_read_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
+    expected = ev.window_totals(read_export(spark, tiny_dir, "eventos_contrato")).collect()
+    assert expected and same_rows(q.stream_window_totals(spark, events_in_files).collect(), expected)
