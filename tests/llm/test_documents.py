@@ -6,6 +6,7 @@ All texts are made up for the tests, credentials included.
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import mixed_documents, packed_documents
-from veeduria.llm.language_model import ORDER, Trie, byte_grams, language_scores
+from veeduria.llm.language_model import CHARS_AT_ONCE, ORDER, Trie, byte_grams, language_scores
 from veeduria.llm.mixing import WHOLE, exact_shares, mixed_order, schedule
 from veeduria.llm.near_duplicates import near_duplicates, shingle_sets, split_groups
 from veeduria.llm.packing import pack, pack_documents, pack_in_order, plan
@@ -103,6 +104,14 @@ def test_very_short_texts_leave_little_padding(spark):
         assert sizes.max() <= 4096 and sizes.sum() > 0.97 * 4096 * len(sizes)
 
 
+def test_counting_a_batch_of_texts_takes_little_memory():
+    tracemalloc.start()
+    byte_grams([b"x" * CHARS_AT_ONCE])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64_000_000
+
+
 def test_plan_covers_the_histogram_with_little_padding():
     histogram = np.bincount(np.minimum(64, np.random.default_rng(2).geometric(0.08, 5000)), minlength=65)[1:]
     used = plan(histogram)

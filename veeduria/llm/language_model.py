@@ -35,6 +35,7 @@ COMMON_WORDS = 1 << 16
 EDGE = b"\xff"
 SLOT_BITS = 22
 GRAMS_PER_TASK = 200_000
+CHARS_AT_ONCE = 1_000_000  # scoring takes over a hundred bytes of memory per character
 
 
 def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +141,7 @@ def counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
 
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for frame in pieces(frames):
+        for frame in pieces(frames, chars=CHARS_AT_ONCE):
             more, more_times = keys_of([text.encode() for text in frame["text"]])
             keys, times = summed(np.concatenate([keys, more]), np.concatenate([times, more_times]))
         yield pd.DataFrame({name: keys.view(np.int64), "times": times})
@@ -207,7 +208,7 @@ def language_scores(docs: DataFrame, training: DataFrame, most_grams: int = MOST
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row per document with what common words and n-grams give, and a row per other one in it."""
         common, trie = model.value
-        for frame in pieces(frames):
+        for frame in pieces(frames, chars=CHARS_AT_ONCE):
             texts = [text.encode() for text in frame["text"]]
             ids, ends, words = numbered_words([text.lower() for text in texts])
             ids, ends, words = np.insert(ids, ends, len(words)), ends + np.arange(1, len(texts) + 1), [*words, b""]
