@@ -104,6 +104,13 @@ def test_very_short_texts_leave_little_padding(spark):
         assert sizes.max() <= 4096 and sizes.sum() > 0.97 * 4096 * len(sizes)
 
 
+def test_short_texts_in_order_share_a_section(spark):
+    # in sections of 8192 pieces, each would end in a sequence of its own that is nearly empty
+    parts = spark.range(20_480).selectExpr("id AS doc_id", "0L AS start", "2L AS length")
+    packed = pack_in_order(parts, parts.selectExpr("doc_id", "doc_id AS position"))
+    assert packed.select("sequence_id").distinct().count() == 10
+
+
 def test_counting_a_batch_of_texts_takes_little_memory():
     tracemalloc.start()
     byte_grams([b"x" * CHARS_AT_ONCE])

@@ -15,7 +15,8 @@ Spark then numbers the pieces of each length and deals them to the places of the
 no task or group ever holds more than a window's pieces.
 
 Documents that are in a given order are packed in sections instead: runs of about
-``SECTION`` pieces in that order, each with a plan of its own. Sections follow each other,
+``SECTION`` pieces in that order, each with a plan of its own. As each may leave its last
+sequence nearly empty, sections of very short pieces are longer and fill ``SECTION_WINDOWS``. Sections follow each other,
 and inside one the repeats of each pattern are spread evenly and take bundles in order. What
 the order balances, such as the shares of sources, is then balanced in the sequences too.
 """
@@ -39,6 +40,7 @@ WINDOW = 4096
 UNIT = 16
 ROUNDING = 0.02  # most of a bundle that rounding up to whole units may add
 SECTION = 8192
+SECTION_WINDOWS = 64
 MOST_TASKS = 20_000  # larger corpora get several sections a task
 
 
@@ -219,12 +221,15 @@ def placed_in_order(rows: pd.DataFrame, window: int = WINDOW, unit: int = UNIT)
     return rows.assign(offset=rows.groupby("sequence")["length"].cumsum() - rows["length"])
 
 
-def pack_in_order(parts: DataFrame, order: DataFrame, window: int = WINDOW, unit: int = UNIT, section: int = SECTION) -> DataFrame:
-    """Like :func:`pack`, with sequences that follow ``order``: a ``position`` per ``doc_id``."""
+def pack_in_order(parts: DataFrame, order: DataFrame, window: int = WINDOW, unit: int = UNIT, section: int | None = None) -> DataFrame:
+    """Like :func:`pack`, with sequences that follow ``order``: a ``position`` per ``doc_id``.
+    ``section`` sets how many pieces are planned together."""
     spark = parts.sparkSession
     parts = stored(parts, "packing")
     keys = parts.select("doc_id", "start", "length").join(order.select("doc_id", "position"), "doc_id")
-    sections = -(-parts.count() // section) or 1
+    count, tokens = parts.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    section = section or max(SECTION, -(-SECTION_WINDOWS * window * count // max(1, tokens)))
+    sections = -(-count // section) or 1
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [frame for frame in frames if len(frame)]
