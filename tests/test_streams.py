@@ -275,3 +275,9 @@ def test_dedup_reads_an_event_table_of_several_files(spark, tiny_dir, events_in_
 def test_window_totals_read_an_event_table_of_several_files(spark, tiny_dir, events_in_files):
     expected = ev.window_totals(read_export(spark, tiny_dir, "eventos_contrato")).collect()
     assert expected and same_rows(q.stream_window_totals(spark, events_in_files).collect(), expected)
+
+
+def test_window_totals_are_empty_without_a_dated_event(spark):
+    root = tempfile.mkdtemp(prefix="run-undated-")
+    events(spark, [event("CO1.REQ.1", time=None)]).write.parquet(f"{root}/eventos_contrato.parquet")
+    assert q.stream_window_totals(spark, root).collect() == []

@@ -50,6 +50,13 @@ ALERT_SCHEMA = T.StructType([
                                           T.StructField("end", T.TimestampNTZType())])),
     T.StructField("fecha_ejecucion", T.TimestampNTZType()),
 ])
+WINDOW_TOTALS_SCHEMA = T.StructType([
+    T.StructField("id_no_contrato", T.StringType()),
+    T.StructField("window", ALERT_SCHEMA["window"].dataType),
+    T.StructField("eventos", T.LongType()),
+    T.StructField("monto_total", T.DecimalType(38, 3)),
+    T.StructField("ultima_hora", T.TimestampNTZType()),
+])
 
 
 def read_event_stream(spark: SparkSession, path: str, fmt: str = "json", **options) -> DataFrame:
@@ -223,7 +230,7 @@ def start_window_updates(events: DataFrame, out_dir: str, checkpoint: str, once:
 
 def read_window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The totals of each contract and window over all batches."""
-    return (spark.read.parquet(out_dir).groupBy("id_no_contrato", "window")
+    return (spark.read.schema(WINDOW_TOTALS_SCHEMA).parquet(out_dir).groupBy("id_no_contrato", "window")
             .agg(F.sum("eventos").alias("eventos"), F.sum("monto_total").cast("decimal(38,3)").alias("monto_total"),
                  F.max("ultima_hora").alias("ultima_hora")))
 
