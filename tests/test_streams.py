@@ -281,3 +281,19 @@ def test_window_totals_are_empty_without_a_dated_event(spark):
     root = tempfile.mkdtemp(prefix="run-undated-")
     events(spark, [event("CO1.REQ.1", time=None)]).write.parquet(f"{root}/eventos_contrato.parquet")
     assert q.stream_window_totals(spark, root).collect() == []
+
+
+@pytest.fixture(scope="module")
+def events_by_day(spark, tiny_dir):
+    """The tiny exports, with the event table in one folder per day."""
+    root = tempfile.mkdtemp(prefix="run-event-days-")
+    for name in os.listdir(tiny_dir):
+        if name != "eventos_contrato.parquet":
+            os.symlink(f"{tiny_dir}/{name}", f"{root}/{name}")
+    read_export(spark, tiny_dir, "eventos_contrato").write.partitionBy("event_date").parquet(f"{root}/eventos_contrato.parquet")
+    return root
+
+
+def test_alerts_with_fresh_registries_read_events_by_day(spark, tiny_dir, events_by_day):
+    expected = q.alert_feed(spark, tiny_dir).collect()
+    assert expected and same_rows(q.alerts_with_fresh_registries(spark, events_by_day).collect(), expected)
