@@ -297,3 +297,8 @@ def events_by_day(spark, tiny_dir):
 def test_alerts_with_fresh_registries_read_events_by_day(spark, tiny_dir, events_by_day):
     expected = q.alert_feed(spark, tiny_dir).collect()
     assert expected and same_rows(q.alerts_with_fresh_registries(spark, events_by_day).collect(), expected)
+
+
+def test_dedup_reads_events_by_day(spark, tiny_dir, events_by_day):
+    expected = al.dedup_events(read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)).collect()
+    assert expected and same_rows(q.stream_dedup_events(spark, events_by_day).collect(), expected)
