@@ -7,6 +7,7 @@ import math
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
@@ -25,7 +26,7 @@ from veeduria.llm.quality_rules import measured, quality_rules
 from veeduria.llm.secrets import highest_entropy, masked, secret_spans, spans
 from veeduria.llm.tiles import dealt
 from veeduria.llm.token_files import pack_numbers, read_token_files, unpack_numbers, write_token_files
-from veeduria.llm.tokens import tokenizer_json
+from veeduria.llm.tokens import encoder, tokenizer_json
 
 TOKENIZER = tokenizer_json()
 SCHEMA = "doc_id long, text string, source string, score double, word string, position string"
@@ -104,6 +105,14 @@ def test_very_short_texts_leave_little_padding(spark):
         assert sizes.max() <= 4096 and sizes.sum() > 0.97 * 4096 * len(sizes)
 
 
+def test_remembered_words_are_freed_after_a_task():
+    encode = encoder(TOKENIZER)
+    encode("one two")
+    words = weakref.ref(encode.words)
+    del encode
+    assert words() is None
+
+
 def test_short_texts_in_order_share_a_section(spark):
     # in sections of 8192 pieces, each would end in a sequence of its own that is nearly empty
     parts = spark.range(20_480).selectExpr("id AS doc_id", "0L AS start", "2L AS length")

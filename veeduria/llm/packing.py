@@ -28,10 +28,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veeduria.llm.texts import broadcast_if_small, crc32, pieces, text_or_empty
+from veeduria.llm.texts import broadcast_if_small, crc32, text_or_empty
 from veeduria.llm.tokens import as_bytes, encoder
 from veeduria.llm.ranking import numbered
 from veeduria.session import stored
@@ -41,6 +42,7 @@ UNIT = 16
 ROUNDING = 0.02  # most of a bundle that rounding up to whole units may add
 SECTION = 8192
 SECTION_WINDOWS = 64
+TOKENS_AT_ONCE = 500_000
 MOST_TASKS = 20_000  # larger corpora get several sections a task
 
 
@@ -154,20 +156,35 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = WI
     and, on request, ``ids`` (array of int). Each document ends with ``end_id``; a null text
     is empty. Only ``doc_id`` and ``text`` are read; other columns may have any name."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + (", ids array<int>" if with_ids else "")
+    names = [column.split()[0] for column in schema.split(", ")]
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batch(rows: list[tuple[int, ...]], held: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
+        if with_ids:
+            ends = np.cumsum([0, *(len(part) // 4 for part in held)], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(held), "<i4")))
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turns one text at a time into a Python string, and sends pieces on once they hold enough tokens."""
         encode, end = encoder(tokenizer), as_bytes([end_id])
-        for frame in pieces(frames):
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = encode(text) + end
+        rows, held, tokens = [], [], 0
+        for texts in batches:
+            for doc_id, text in zip(texts["doc_id"], texts["text"]):
+                ids = encode(text.as_py()) + end
                 for at in range(0, len(ids), 4 * window):
                     part = ids[at:at + 4 * window]
-                    row = (doc_id, at // 4, len(part) // 4, crc32(part), len(ids) // 4)
-                    rows.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-
-    return docs.select("doc_id", text_or_empty()).mapInPandas(cut, schema)
+                    rows.append((doc_id.as_py(), at // 4, len(part) // 4, crc32(part), len(ids) // 4))
+                    if with_ids:
+                        held.append(part)
+                    tokens += len(part) // 4
+                    if tokens >= TOKENS_AT_ONCE:
+                        yield batch(rows, held)
+                        rows, held, tokens = [], [], 0
+        if rows:
+            yield batch(rows, held)
+
+    return docs.select("doc_id", text_or_empty()).mapInArrow(cut, schema)
 
 
 def pack(parts: DataFrame, window: int = WINDOW, unit: int = UNIT) -> DataFrame:

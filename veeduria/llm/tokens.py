@@ -56,8 +56,8 @@ def as_bytes(ids: list[int]) -> bytes:
 
 
 class Encoder:
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         self.words = Words(self.tokenizer)
         self.by_word = self._joined(SAMPLE) == self._whole(SAMPLE)
 
@@ -73,10 +73,16 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> Encoder:
-    """One encoder per worker process and tokenizer."""
+def loaded(tokenizer_json: str) -> Tokenizer:
+    """One tokenizer per worker process and file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(tokenizer_json)
+    return Tokenizer.from_str(tokenizer_json)
+
+
+def encoder(tokenizer_json: str) -> Encoder:
+    """An encoder for one task. The words it remembers go with it, as worker processes outlive
+    their tasks and an executor may keep more of them than it runs tasks."""
+    return Encoder(loaded(tokenizer_json))
 
 
 def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
