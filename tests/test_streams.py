@@ -302,3 +302,12 @@ def test_alerts_with_fresh_registries_read_events_by_day(spark, tiny_dir, events
 def test_dedup_reads_events_by_day(spark, tiny_dir, events_by_day):
     expected = al.dedup_events(read_export(spark, tiny_dir, "eventos_contrato").select(*al.EVENT_COLUMNS)).collect()
     assert expected and same_rows(q.stream_dedup_events(spark, events_by_day).collect(), expected)
+
+
+def test_dedup_reads_amounts_stored_with_more_digits(spark):
+    root = tempfile.mkdtemp(prefix="run-wide-amounts-")
+    rows = events(spark, [event("CO1.REQ.1", amount="50"), event("CO1.REQ.1", amount="70"), event("CO1.REQ.2", amount=None)])
+    rows.withColumn("monto_contrato", F.col("monto_contrato").cast("decimal(38,6)")).write.parquet(f"{root}/eventos_contrato.parquet")
+    got = q.stream_dedup_events(spark, root)
+    assert got.schema["monto_contrato"].dataType.simpleString() == "decimal(30,3)"
+    assert same_rows(got.collect(), al.dedup_events(rows.where("monto_contrato IS NULL OR monto_contrato = 70")).collect())

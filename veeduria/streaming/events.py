@@ -59,14 +59,18 @@ WINDOW_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def read_event_stream(spark: SparkSession, path: str, fmt: str = "json", **options) -> DataFrame:
+def read_event_stream(spark: SparkSession, path: str, fmt: str = "json", stored: T.StructType | None = None, **options) -> DataFrame:
     """Landed events as a stream under the fixed event schema. From JSON, a line that is not
-    a valid event keeps its text in ``raw_line``, which is null for all others."""
+    a valid event keeps its text in ``raw_line``, which is null for all others. Files whose
+    columns have other types, such as wider amounts, are read by their own schema ``stored``."""
     schema = EVENT_SCHEMA
     if fmt == "json":
         schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField(RAW_LINE, T.StringType())])
         options = {"columnNameOfCorruptRecord": RAW_LINE} | options
-    return spark.readStream.schema(schema).format(fmt).options(**options).load(path)
+    types = {f.name: f.dataType for f in stored or []}
+    as_stored = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in schema])
+    rows = spark.readStream.schema(as_stored).format(fmt).options(**options).load(path)
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def _trigger(writer, once: bool, interval: str):
