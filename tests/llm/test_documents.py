@@ -10,13 +10,16 @@ import tracemalloc
 import weakref
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import mixed_documents, packed_documents
+from veeduria.llm import packing
 from veeduria.llm.language_model import CHARS_AT_ONCE, ORDER, Trie, byte_grams, language_scores
 from veeduria.llm.mixing import WHOLE, exact_shares, mixed_order, schedule
 from veeduria.llm.near_duplicates import near_duplicates, shingle_sets, split_groups
@@ -93,6 +96,24 @@ def test_packed_sequences_follow_the_mix(spark, empty):
     assert packed_documents(spark, mixed_documents(spark, empty, ""), "").count() == 0
 
 
+def test_stored_pieces_are_read_a_few_rows_at_a_time(spark, monkeypatch):
+    kept = []
+
+    def keep(*args, plain=packing.stored, **options):
+        kept.append(plain(*args, **options))
+        return kept[-1]
+
+    monkeypatch.setattr(packing, "stored", keep)
+    parts = spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "0L start", "id % 9 + 1 length")
+    for packed in (pack(parts), pack_in_order(parts, parts.selectExpr("doc_id", "doc_id position"))):
+        assert packed.count() == 3000
+    pieces = [table for table in kept if table.columns == parts.columns]
+    assert len(pieces) == 2
+    for table in pieces:
+        stored = pq.ParquetFile(urlparse(table.inputFiles()[0]).path).metadata
+        assert stored.num_rows == 3000 and max(stored.row_group(at).num_rows for at in range(stored.num_row_groups)) <= 256
+
+
 def test_very_short_texts_leave_little_padding(spark):
     lengths = np.random.default_rng(4).integers(3, 20, 20_000)
     parts = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, start long, length long").cache()

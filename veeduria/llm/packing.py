@@ -44,6 +44,8 @@ SECTION = 8192
 SECTION_WINDOWS = 64
 TOKENS_AT_ONCE = 500_000
 MOST_TASKS = 20_000  # larger corpora get several sections a task
+# Readers load up to 4096 rows of a row group at once, which with token ids may be 64 MB and more.
+FEW_ROWS = {"parquet.block.row.count.limit": 256}
 
 
 @lru_cache(2)
@@ -192,7 +194,7 @@ def pack(parts: DataFrame, window: int = WINDOW, unit: int = UNIT) -> DataFrame:
     ``length`` of 1 to ``window``. Offsets are gapless from 0 in each sequence. An empty table
     stays empty; pieces of equal length take places in a fixed pseudo-random order."""
     spark = parts.sparkSession
-    parts = stored(parts, "packing")
+    parts = stored(parts, "packing", **FEW_ROWS)
     counts = np.zeros(window, np.int64)
     for row in parts.groupBy("length").count().collect():  # at most one row per length
         counts[row["length"] - 1] = row["count"]
@@ -242,7 +244,7 @@ def pack_in_order(parts: DataFrame, order: DataFrame, window: int = WINDOW, unit
     """Like :func:`pack`, with sequences that follow ``order``: a ``position`` per ``doc_id``.
     ``section`` sets how many pieces are planned together."""
     spark = parts.sparkSession
-    parts = stored(parts, "packing")
+    parts = stored(parts, "packing", **FEW_ROWS)
     keys = parts.select("doc_id", "start", "length").join(order.select("doc_id", "position"), "doc_id")
     count, tokens = parts.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     section = section or max(SECTION, -(-SECTION_WINDOWS * window * count // max(1, tokens)))
