@@ -3,6 +3,7 @@
 All texts are made up for the tests, credentials included.
 """
 
+import json
 import math
 import random
 import re
@@ -134,6 +135,29 @@ def test_remembered_words_are_freed_after_a_task():
     assert words() is None
 
 
+def test_many_texts_get_the_ids_of_the_library():
+    # made up for the test: accents apart from their letters, special tokens, other scripts and blanks
+    odd = ["", " ", "\n\n", "A\u030a H\u0331 e\u0301t\u00e9", "a<|endoftext|>b <|ENDOFTEXT|>", "don't, WE'LL! (x).", "\u0395\u03a3 \u0130I \u01c5", "a\tb\r\u00a0c\u2028d", "7up, 3.14", "x" * 500, "``\u00c9T\u00c9'' \u00d7\u00f7", "\U0001f600.", "one" * 30 + " one."]
+    plain = json.loads(TOKENIZER) | {"normalizer": None}  # tells upper from lower case, so words are no longer enough
+    for tokenizer, by_word in ((TOKENIZER, True), (json.dumps(plain), False)):
+        encode, library = encoder(tokenizer), Tokenizer.from_str(tokenizer)
+        assert encode.by_word == by_word
+        for texts in ([*TEXTS, *odd], odd[:1], []):
+            texts = [text or "" for text in texts]
+            ids, ends = encode.all(texts)
+            own = [library.encode(text, add_special_tokens=False).ids for text in texts]
+            assert ids.tolist() == [i for part in own for i in part] and ends.tolist() == np.cumsum([len(part) for part in own], dtype=int).tolist()
+
+
+def test_words_of_many_texts_are_encoded_once():
+    encode, calls = encoder(TOKENIZER), []
+    encode.words.clear()
+    encode.words.tokenize = lambda word, plain=encode.words.tokenize: calls.append(word) or plain(word)
+    for _ in range(2):
+        encode.all(["Harbour lantern, harbour", "LANTERN! (harbour) harbour.", "Harbour... lantern; lantern"])
+    assert sorted(calls) == ["harbour", "lantern"]
+
+
 def test_short_texts_in_order_share_a_section(spark):
     # in sections of 8192 pieces, each would end in a sequence of its own that is nearly empty
     parts = spark.range(20_480).selectExpr("id AS doc_id", "0L AS start", "2L AS length")

@@ -64,13 +64,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, total = encoder(tokenizer), np.zeros(0, np.int64)
         for frame in pieces(frames):
-            texts = list(map(encode, frame["text"]))
-            every = np.frombuffer(b"".join(texts), "<u4")
-            found = np.bincount(every, minlength=max(len(total), end_id + 1))
-            found[end_id] += len(texts)
+            ids, ends = encode.all(frame["text"])
+            ids = np.insert(ids.astype(width), ends, end_id)
+            found = np.bincount(ids, minlength=len(total))
             found[:len(total)] += total
             total = found
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [np.append(np.frombuffer(ids, "<u4"), end_id).astype(width).tobytes() for ids in texts], "times": None})
+            data, ends = ids.tobytes(), (ends + np.arange(1, len(ends) + 1)) * ids.itemsize
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [data[a:b] for a, b in zip([0, *ends], ends)], "times": None})
         if len(total):  # one more row for the whole partition: how often each id occurs in it
             yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "times": [total]})
 
